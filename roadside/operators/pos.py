@@ -38,10 +38,13 @@ def dimension_frames(
     franchise: DataFrame,
     locations: DataFrame,
     menu: DataFrame,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = MAX_BROADCAST_ROWS,
+    row_counts: list[int] | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Project the dimensions to the columns the view needs and mark the ones
-    within the row bound for broadcast."""
+    within the row bound for broadcast (no check and no hint when the bound
+    is None).  ``row_counts``, when the caller knows them (for example from a
+    load log), replace the counting job."""
     truck_d = truck.select(
         "truck_id", "primary_city", "region", "country", "franchise_flag", "franchise_id"
     )
@@ -52,6 +55,13 @@ def dimension_frames(
     )
     locations_d = locations.select("location_id")
     menu_d = menu.select("menu_item_id", "truck_brand_name", "menu_type", "menu_item_name")
+    if max_broadcast_rows is None:
+        return truck_d, franchise_d, locations_d, menu_d
+    if row_counts is not None:
+        return tuple(
+            F.broadcast(d) if n <= max_broadcast_rows else d
+            for d, n in zip((truck_d, franchise_d, locations_d, menu_d), row_counts)
+        )
     return tuple(
         broadcast_small(truck_d, franchise_d, locations_d, menu_d, max_rows=max_broadcast_rows)
     )
