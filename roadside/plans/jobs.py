@@ -216,49 +216,73 @@ def recompute_metrics(orders: DataFrame, readings: DataFrame, keys: DataFrame) -
     return metrics.daily_city_metrics(metrics.daily_sales(lines), weather)
 
 
-def _merge_metrics(lake: Lake, keys: DataFrame, fresh: DataFrame, stamp, batch: int,
-                   extra: dict, only_existing: bool = False) -> str:
-    """Replace the rows of ``keys`` with ``fresh`` rows and commit."""
-    name = lake.name(*METRICS)
+def replace_groups(
+    lake: Lake,
+    layer: str,
+    table: str,
+    log: str,
+    key_cols: list[str],
+    date_col: str,
+    keys: DataFrame | None,
+    fresh: DataFrame | None,
+    stamp,
+    batch: int,
+    extra: dict,
+    only_existing: bool = False,
+) -> None:
+    """Replace the rows of the groups in ``keys`` with ``fresh`` rows,
+    stamped, in a table partitioned by the month of ``date_col``; commit
+    record ``batch`` of ``log``.
+
+    Groups in ``keys`` without a fresh row disappear (a group can lose all
+    its rows when they move to another day).  With ``only_existing`` no group
+    is added.  Output is staged under the batch first, so a retry reuses it.
+    """
     label = f"batch-{batch}"
-    staged = lake.staged_complete(*METRICS, label)
+    staged = lake.staged_complete(layer, table, label)
     if staged is None:
-        target = lake.table(*METRICS)
-        keys_path = lake.staging_path(*METRICS, label) + "/_keys"
-        keys.select(*METRICS_KEYS).distinct().write.mode("overwrite").parquet(keys_path)
+        target = lake.table(layer, table)
+        keys_path = lake.staging_path(layer, table, label) + "/_keys"
+        keys.select(*key_cols).distinct().write.mode("overwrite").parquet(keys_path)
         keys = lake.spark.read.parquet(keys_path)
         if only_existing:
-            fresh = fresh.join(keys, METRICS_KEYS, "left_semi")
+            fresh = fresh.join(keys, key_cols, "left_semi")
+        data_cols = [c for c in target.columns if c not in (STAMP, PART)]
         stamped = fresh.select(
-            *metrics.METRICS_COLUMNS,
+            *data_cols,
             F.lit(stamp).cast("timestamp_ntz").alias(STAMP),
-            F.trunc("date", "month").alias(PART),
-        )
-        touched = sorted({r[0] for r in keys.select(F.trunc("date", "month")).distinct().collect()
+            F.trunc(date_col, "month").alias(PART),
+        ).select(*target.columns)
+        touched = sorted({r[0] for r in keys.select(F.trunc(date_col, "month")).distinct().collect()
                           if r[0] is not None})
-        kept = target.where(F.col(PART).isin(touched)).join(
-            keys.select(F.col("date").alias("_d"), F.col("city_name").alias("_c"),
-                        F.col("country_desc").alias("_k")).alias("k"),
-            target["date"].eqNullSafe(F.col("_d")) & target["city_name"].eqNullSafe(F.col("_c"))
-            & target["country_desc"].eqNullSafe(F.col("_k")),
-            "left_anti",
-        )
+        renamed = keys.select(*[F.col(c).alias(f"_k_{c}") for c in key_cols])
+        cond = None
+        for c in key_cols:
+            part = target[c].eqNullSafe(renamed[f"_k_{c}"])
+            cond = part if cond is None else cond & part
+        kept = target.where(F.col(PART).isin(touched)).join(renamed, cond, "left_anti")
         merged_path = lake.stage(
-            kept.unionByName(stamped).sortWithinPartitions(*METRICS_KEYS), *METRICS, label, PART
+            kept.unionByName(stamped).sortWithinPartitions(*key_cols), layer, table, label, PART
         )
         present = {r[0] for r in lake.spark.read.parquet(merged_path).select(PART).distinct().collect()}
         staged = dict(extra, batch=batch, as_of=stamp, merged_path=merged_path,
                       partitions=[v.isoformat() for v in sorted(present)],
                       dropped=[v.isoformat() for v in touched if v not in present])
-        lake.mark_staged(*METRICS, label, staged)
+        lake.mark_staged(layer, table, label, staged)
     lake.publish(
-        *METRICS, PART, staged["merged_path"],
+        layer, table, PART, staged["merged_path"],
         [dt.date.fromisoformat(v) for v in staged["partitions"]],
         [dt.date.fromisoformat(v) for v in staged["dropped"]],
     )
     record = {k: v for k, v in staged.items() if k not in ("merged_path", "partitions", "dropped")}
-    lake.commit(METRICS_LOG, batch, record)
-    return f"Successfully processed {name} (batch {batch})."
+    lake.commit(log, batch, record)
+
+
+def _merge_metrics(lake: Lake, keys, fresh, stamp, batch: int, extra: dict,
+                   only_existing: bool = False) -> str:
+    replace_groups(lake, *METRICS, METRICS_LOG, METRICS_KEYS, "date", keys, fresh, stamp,
+                   batch, extra, only_existing)
+    return f"Successfully processed {lake.name(*METRICS)} (batch {batch})."
 
 
 def daily_city_metrics_update(lake: Lake, weather_root: str, as_of=None,
@@ -361,3 +385,128 @@ def incremental_refresh(lake: Lake, source_root: str, as_of=None,
         if status["ran"] or orders_feed(lake).pending_count() > 0:
             refresh_if_changed(lake, "daily_city_metrics_update", source_root, as_of)
     return metrics_table(lake).drop(STAMP)
+
+
+# -- other consumers of the view feed -------------------------------------------
+
+VIEW_CHANGES = ("harmonized", "pos_flattened_changes")
+VIEW_CHANGES_LOG = "view_changes"
+POS_LINES = ("harmonized", "pos_lines")
+POS_LINES_LOG = "pos_lines"
+
+
+def archive_view_changes(lake: Lake) -> int:
+    """Consume the view feed into ``harmonized.pos_flattened_changes``, one
+    ``_batch_id`` partition per consumed read; returns rows archived."""
+    last = _last(lake, VIEW_CHANGES_LOG)
+    seq = int(last.get("seq", 0)) + 1
+    rows, upto = ViewChangeFeed(lake, last.get("view_position", 0)).pending()
+    if rows is None:
+        return 0
+    schema = StructType([f for f in rows.schema.fields if f.name != "_batch_id"])
+    lake.create_table(*VIEW_CHANGES, schema, "_batch_id", "bigint")
+    obs_rows = rows.select(*[f.name for f in schema.fields], "_batch_id")
+    staged = lake.stage(obs_rows, *VIEW_CHANGES, f"batch-{seq}", "_batch_id")
+    n = lake.spark.read.parquet(staged).count()
+    lake.publish(*VIEW_CHANGES, "_batch_id", staged, [upto] if n else [])
+    lake.commit(VIEW_CHANGES_LOG, seq, {"seq": seq, "view_position": upto, "rows": n})
+    return n
+
+
+def view_changes_table(lake: Lake) -> DataFrame:
+    return lake.table(*VIEW_CHANGES).select(*POS_COLUMNS, "_action", "_is_update", "_batch_id")
+
+
+def emit_new_lines(lake: Lake) -> DataFrame | None:
+    """Consume the view feed and append each order line not emitted before to
+    ``harmonized.pos_lines``; returns the newly emitted lines (or None).
+
+    A line is emitted once its header (and dimensions) are present, however
+    late either arrives; a redelivered copy is not emitted again.
+    """
+    last = _last(lake, POS_LINES_LOG)
+    seq = int(last.get("seq", 0)) + 1
+    label = f"batch-{seq}"
+    staged = lake.staged_complete(*POS_LINES, label)
+    if staged is None:
+        rows, upto = ViewChangeFeed(lake, last.get("view_position", 0)).pending()
+        if rows is None:
+            return None
+        schema = StructType([f for f in rows.schema.fields if f.name in POS_COLUMNS])
+        lake.create_table(*POS_LINES, schema, "_batch_id", "bigint")
+        emitted = lake.table(*POS_LINES).select("order_detail_id")
+        new = (
+            rows.select(*POS_COLUMNS)
+            .dropDuplicates(["order_detail_id"])
+            .join(emitted, "order_detail_id", "left_anti")
+            .select(*POS_COLUMNS, F.lit(seq).cast("bigint").alias("_batch_id"))
+        )
+        path = lake.stage(new, *POS_LINES, label, "_batch_id")
+        n = lake.spark.read.parquet(path).count()
+        staged = {"seq": seq, "view_position": upto, "path": path, "rows": n}
+        lake.mark_staged(*POS_LINES, label, staged)
+    lake.publish(*POS_LINES, "_batch_id", staged["path"], [seq] if staged["rows"] else [])
+    lake.commit(POS_LINES_LOG, seq, {k: staged[k] for k in ("seq", "view_position", "rows")})
+    if not staged["rows"]:
+        return None
+    return lake.table(*POS_LINES).where(F.col("_batch_id") == seq).select(*POS_COLUMNS)
+
+
+def pos_lines_table(lake: Lake) -> DataFrame:
+    return lake.table(*POS_LINES).select(*POS_COLUMNS)
+
+
+# -- replaying history month by month ------------------------------------------------
+
+BACKFILL_DIMENSIONS = ["country", "franchise", "locations", "menu", "truck", "customer_loyalty"]
+
+
+def backfill_by_month(lake: Lake, source_root: str, as_of=None) -> DataFrame:
+    """Replay all orders one calendar month of ``order_ts`` at a time.
+
+    Dimensions load whole first.  A single pass assigns every header its
+    month and every line its order's month (lines without a header go to a
+    final step) and writes that plan partitioned by step, so each step reads
+    one partition instead of rescanning the sources.  Both refresh jobs run
+    after each step.  Returns the final metrics table without its stamp.
+    """
+    from roadside.sources.raw import read_source
+
+    spark = lake.spark
+    loading.load_tables(
+        lake, source_root, [(t, None) for t in BACKFILL_DIMENSIONS], job="backfill_dimensions"
+    )
+    plan_root = f"{lake.root}/_backfill"
+    plan = lake.last_record("backfill_plan")
+    if plan is None:
+        header = read_source(spark, source_root, "order_header").withColumn(
+            "_step", F.trunc("order_ts", "month")
+        )
+        steps_of_orders = header.groupBy("order_id").agg(F.min("_step").alias("_step"))
+        detail = read_source(spark, source_root, "order_detail").join(
+            steps_of_orders, "order_id", "left"
+        )
+        header.write.mode("overwrite").partitionBy("_step").parquet(f"{plan_root}/order_header")
+        detail.write.mode("overwrite").partitionBy("_step").parquet(f"{plan_root}/order_detail")
+        months = sorted(
+            r[0] for r in spark.read.parquet(f"{plan_root}/order_header")
+            .select("_step").distinct().collect() if r[0] is not None
+        )
+        plan = {"steps": [m.isoformat() for m in months]}
+        lake.commit("backfill_plan", 0, plan)
+    steps = [dt.date.fromisoformat(m) for m in plan["steps"]] + [None]
+    for step in steps:
+        frames = {}
+        for table in ("order_header", "order_detail"):
+            df = spark.read.parquet(f"{plan_root}/{table}")
+            df = df.where(F.col("_step").isNull() if step is None else F.col("_step") == step)
+            frames[table] = df.drop("_step").withColumn(
+                loading.FILE_COL, F.lit(f"{plan_root}/{table}#{step or 'unmatched'}")
+            )
+        loading.load_tables(
+            lake, source_root, [("order_header", None), ("order_detail", None)],
+            job="backfill_month", frames=frames,
+        )
+        orders_update(lake, as_of)
+        daily_city_metrics_update(lake, source_root, as_of)
+    return metrics_table(lake).drop(STAMP)
