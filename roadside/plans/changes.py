@@ -97,6 +97,13 @@ def view_delta(lake: Lake, after: int, upto: int) -> DataFrame | None:
     return reduce(DataFrame.unionAll, terms) if terms else None
 
 
+def view_inputs_ready(lake: Lake) -> bool:
+    """Whether every input of the view has a raw table yet."""
+    from roadside.sources.loading import _layer_of
+
+    return all(lake.exists(_layer_of(t), t) for t in VIEW_INPUTS)
+
+
 class ViewChangeFeed:
     """Change feed of the flattened view for one reader.
 
@@ -111,6 +118,8 @@ class ViewChangeFeed:
 
     def pending(self) -> tuple[DataFrame | None, int]:
         """(rows with INSERT images, position after consuming them)."""
+        if not view_inputs_ready(self.lake):
+            return None, self.position
         upto = committed_load_id(self.lake)
         delta = view_delta(self.lake, self.position, upto)
         if delta is None:

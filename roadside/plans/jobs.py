@@ -33,7 +33,12 @@ from pyspark.sql.types import (
 
 from roadside.operators import metrics
 from roadside.operators.pos import POS_COLUMNS, dimension_frames, flatten_orders
-from roadside.plans.changes import VIEW_INPUTS, TableChangeFeed, ViewChangeFeed
+from roadside.plans.changes import (
+    VIEW_INPUTS,
+    TableChangeFeed,
+    ViewChangeFeed,
+    view_inputs_ready,
+)
 from roadside.plans.lake import Lake
 from roadside.plans.upsert import plan_upsert
 from roadside.sources import loading
@@ -142,6 +147,8 @@ def orders_feed(lake: Lake) -> TableChangeFeed:
 
 def orders_update(lake: Lake, as_of=None) -> str:
     """Upsert the view's pending changes into the orders table."""
+    if not view_inputs_ready(lake):
+        return f"No changes pending for {lake.name(*ORDERS)}: inputs not loaded yet."
     create_orders_table(lake)
     last = _last(lake, ORDERS_LOG)
     batch = int(last.get("batch", 0)) + 1
@@ -159,20 +166,20 @@ def orders_update(lake: Lake, as_of=None) -> str:
         source = lake.spark.read.parquet(src_path).withColumn(PART, F.trunc("order_ts_date", "month"))
         target = lake.table(*ORDERS)
         plan = plan_upsert(target, source, ORDER_KEYS, PART, STAMP, stamp, batch)
-        merged_path = lake.stage(
+        merged_path, _, present = lake.stage(
             plan["merged"].sortWithinPartitions(*ORDER_KEYS), *ORDERS, f"batch-{batch}/merged", PART
         )
-        images_path = lake.stage(plan["images"], *ORDERS_CHANGES, f"batch-{batch}", "_batch_id")
+        images_path, n_images, _ = lake.stage(
+            plan["images"], *ORDERS_CHANGES, f"batch-{batch}", "_batch_id"
+        )
         plan["old"].unpersist()
-        present = {
-            r[0] for r in lake.spark.read.parquet(merged_path).select(PART).distinct().collect()
-        }
         staged = {
             "batch": batch,
             "view_position": position,
             "as_of": stamp,
             "merged_path": merged_path,
             "images_path": images_path,
+            "images": n_images,
             "partitions": [v.isoformat() for v in sorted(present)],
             "dropped": [v.isoformat() for v in plan["touched"] if v not in present],
         }
@@ -182,7 +189,8 @@ def orders_update(lake: Lake, as_of=None) -> str:
         [dt.date.fromisoformat(v) for v in staged["partitions"]],
         [dt.date.fromisoformat(v) for v in staged["dropped"]],
     )
-    lake.publish(*ORDERS_CHANGES, "_batch_id", staged["images_path"], [batch])
+    lake.publish(*ORDERS_CHANGES, "_batch_id", staged["images_path"],
+                 [batch] if staged.get("images", 1) else [])
     lake.commit(ORDERS_LOG, batch, {"batch": batch, "view_position": staged["view_position"],
                                     "as_of": staged["as_of"]})
     return f"Successfully processed {name} (batch {batch})."
@@ -261,10 +269,9 @@ def replace_groups(
             part = target[c].eqNullSafe(renamed[f"_k_{c}"])
             cond = part if cond is None else cond & part
         kept = target.where(F.col(PART).isin(touched)).join(renamed, cond, "left_anti")
-        merged_path = lake.stage(
+        merged_path, _, present = lake.stage(
             kept.unionByName(stamped).sortWithinPartitions(*key_cols), layer, table, label, PART
         )
-        present = {r[0] for r in lake.spark.read.parquet(merged_path).select(PART).distinct().collect()}
         staged = dict(extra, batch=batch, as_of=stamp, merged_path=merged_path,
                       partitions=[v.isoformat() for v in sorted(present)],
                       dropped=[v.isoformat() for v in touched if v not in present])
@@ -351,7 +358,7 @@ def refresh_if_changed(lake: Lake, job: str, weather_root: str, as_of=None) -> D
 
     Returns one row: job_name, has_data, ran, rows_pending.
     """
-    if job == "orders_update":
+    if job == "orders_update" and view_inputs_ready(lake):
         create_orders_table(lake)
     pending = JOB_FEEDS[job](lake).pending_count()
     ran = False
@@ -406,8 +413,7 @@ def archive_view_changes(lake: Lake) -> int:
     schema = StructType([f for f in rows.schema.fields if f.name != "_batch_id"])
     lake.create_table(*VIEW_CHANGES, schema, "_batch_id", "bigint")
     obs_rows = rows.select(*[f.name for f in schema.fields], "_batch_id")
-    staged = lake.stage(obs_rows, *VIEW_CHANGES, f"batch-{seq}", "_batch_id")
-    n = lake.spark.read.parquet(staged).count()
+    staged, n, _ = lake.stage(obs_rows, *VIEW_CHANGES, f"batch-{seq}", "_batch_id")
     lake.publish(*VIEW_CHANGES, "_batch_id", staged, [upto] if n else [])
     lake.commit(VIEW_CHANGES_LOG, seq, {"seq": seq, "view_position": upto, "rows": n})
     return n
@@ -441,8 +447,7 @@ def emit_new_lines(lake: Lake) -> DataFrame | None:
             .join(emitted, "order_detail_id", "left_anti")
             .select(*POS_COLUMNS, F.lit(seq).cast("bigint").alias("_batch_id"))
         )
-        path = lake.stage(new, *POS_LINES, label, "_batch_id")
-        n = lake.spark.read.parquet(path).count()
+        path, n, _ = lake.stage(new, *POS_LINES, label, "_batch_id")
         staged = {"seq": seq, "view_position": upto, "path": path, "rows": n}
         lake.mark_staged(*POS_LINES, label, staged)
     lake.publish(*POS_LINES, "_batch_id", staged["path"], [seq] if staged["rows"] else [])

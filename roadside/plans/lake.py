@@ -19,7 +19,7 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -126,12 +126,22 @@ class Lake:
 
     # -- publishing partitions ---------------------------------------------
 
-    def stage(self, df: DataFrame, layer: str, table: str, batch: str, partition_col: str) -> str:
+    def stage(
+        self, df: DataFrame, layer: str, table: str, batch: str, partition_col: str
+    ) -> tuple[str, int, set]:
         """Write ``df`` partitioned by ``partition_col`` to the batch's
-        staging folder, replacing any partial output of an earlier attempt."""
+        staging folder, replacing any partial output of an earlier attempt.
+
+        Returns (path, rows written, partition values written), observed
+        during the write itself, so nothing is read back.
+        """
         path = self.staging_path(layer, table, batch)
-        df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-        return path
+        obs = Observation(f"stage_{uuid.uuid4().hex}")
+        df.observe(
+            obs, F.count(F.lit(1)).alias("n"), F.collect_set(partition_col).alias("parts")
+        ).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        stats = obs.get
+        return path, int(stats.get("n", 0)), set(stats.get("parts") or [])
 
     def publish(
         self,
