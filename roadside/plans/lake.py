@@ -220,7 +220,7 @@ class Lake:
         text = json.dumps(payload, default=_json_default, sort_keys=True)
         self.spark.createDataFrame(
             [(log, int(seq), text)], "log string, seq bigint, payload string"
-        ).coalesce(1).write.insertInto(name)
+        ).write.insertInto(name)
         self._records.setdefault(log, {})[int(seq)] = json.loads(text)
 
 
