@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from roadside.functions.joins import broadcast_small
-from roadside.functions.units import fahrenheit_to_celsius, inch_to_millimeter_exact
+from roadside.functions.units import (
+    FAHRENHEIT_FREEZING,
+    FAHRENHEIT_PER_CELSIUS,
+    inch_to_millimeter_exact,
+)
 
 SALES_TYPE = DecimalType(38, 4)
 METRIC_TYPE = DecimalType(18, 2)
@@ -81,9 +85,7 @@ def daily_weather(readings: DataFrame) -> DataFrame:
         F.col("date_valid_std").alias("date"), "city_name", "country_desc"
     ).agg(
         rounded_avg(F.col("avg_temperature_air_2m_f")).alias("avg_temperature_fahrenheit"),
-        rounded_avg(fahrenheit_to_celsius("avg_temperature_air_2m_f")).alias(
-            "avg_temperature_celsius"
-        ),
+        _exact_celsius_avg("avg_temperature_air_2m_f").alias("avg_temperature_celsius"),
         rounded_avg(F.col("tot_precipitation_in")).alias("avg_precipitation_inches"),
         rounded_avg(inch_to_millimeter_exact("tot_precipitation_in")).alias(
             "avg_precipitation_millimeters"
@@ -92,6 +94,17 @@ def daily_weather(readings: DataFrame) -> DataFrame:
     )
 
 
+def _exact_celsius_avg(temp_f: str):
+    """Average of (°F − 32) / 1.8 over non-NULL readings, computed exactly as
+    (ΣF − 32n) / (1.8n) in decimals and rounded half away from zero to 2
+    places.  Averaging per-reading doubles instead can miss a tie (an average
+    that lands exactly on a half cent) by one unit in the last place."""
+    n = F.count(temp_f)
+    num = (F.sum(temp_f) - F.lit(FAHRENHEIT_FREEZING) * n).cast("decimal(28,10)")
+    den = (F.lit(FAHRENHEIT_PER_CELSIUS).cast("decimal(2,1)") * n).cast("decimal(24,1)")
+    return F.round(F.try_divide(num, den), 2).cast(METRIC_TYPE)
+
+
 def readings_for_dates(readings: DataFrame, dates: DataFrame, date_col: str = "date") -> DataFrame:
     """Readings whose date is among ``dates``, each kept as often as it occurs.
 
