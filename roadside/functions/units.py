@@ -8,6 +8,7 @@ callers that need a Python function.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -74,13 +75,11 @@ def register_sql_functions(spark: SparkSession, database: str | None = None) ->
     return list(statements)
 
 
-def fahrenheit_to_celsius_udf():
-    """A vectorized (Arrow-batched) Python UDF form of the conversion."""
-    import pandas as pd
-    from pyspark.sql.functions import pandas_udf
+def _celsius_batch(temp_f: pd.Series) -> pd.Series:
+    return (temp_f.astype("float64") - FAHRENHEIT_FREEZING) / FAHRENHEIT_PER_CELSIUS
 
-    @pandas_udf("double")
-    def to_celsius(temp_f: pd.Series) -> pd.Series:
-        return (temp_f.astype("float64") - FAHRENHEIT_FREEZING) / FAHRENHEIT_PER_CELSIUS
 
-    return to_celsius
+def fahrenheit_to_celsius_udf():
+    """A vectorized (Arrow-batched) Python UDF form of the conversion, for
+    callers that need a Python function; NULL stays NULL."""
+    return F.pandas_udf(_celsius_batch, "double")
