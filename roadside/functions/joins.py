@@ -34,10 +34,37 @@ def bounded_row_counts(frames: list[DataFrame], max_rows: int) -> list[int]:
     return [int(counts.get(i, 0)) for i in range(len(frames))]
 
 
+# Verdicts already measured in this process, keyed by the frame's input files
+# and the semantic hash of its plan.  Spark's writers give every data file a
+# new name, so rewritten data never reuses a key.
+_measured: dict[tuple, int] = {}
+
+
+def _key(df: DataFrame, max_rows: int) -> tuple | None:
+    try:
+        files = tuple(sorted(df.inputFiles()))
+    except Exception:
+        return None
+    if not files:
+        return None
+    return files, df.semanticHash(), max_rows
+
+
 def broadcast_small(*frames: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> list[DataFrame]:
     """Mark each frame for broadcast when its row count is within ``max_rows``.
 
-    Frames over the bound are returned unchanged and joined by shuffle.
+    Frames over the bound are returned unchanged and joined by shuffle.  The
+    count runs once per plan and set of input files.
     """
-    counts = bounded_row_counts(list(frames), max_rows)
-    return [F.broadcast(df) if n <= max_rows else df for df, n in zip(frames, counts)]
+    keys = [_key(df, max_rows) for df in frames]
+    todo = [i for i, k in enumerate(keys) if k is None or k not in _measured]
+    fresh = bounded_row_counts([frames[i] for i in todo], max_rows)
+    counts = {i: n for i, n in zip(todo, fresh)}
+    for i, n in counts.items():
+        if keys[i] is not None:
+            _measured[keys[i]] = n
+    result = []
+    for i, df in enumerate(frames):
+        n = counts[i] if i in counts else _measured[keys[i]]
+        result.append(F.broadcast(df) if n <= max_rows else df)
+    return result
