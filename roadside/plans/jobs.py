@@ -72,7 +72,7 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def _as_of(value) -> dt.datetime:
+def as_of_time(value) -> dt.datetime:
     if value is None:
         return _now()
     if isinstance(value, str):
@@ -123,6 +123,33 @@ def orders_changes_table(lake: Lake) -> DataFrame:
     )
 
 
+def create_pos_view(lake: Lake) -> str:
+    """Publish the flattened view as a persistent catalog view over the raw
+    tables, so SQL users can query ``harmonized.pos_flattened_v``."""
+    from roadside.sources.loading import _layer_of
+
+    lake.ensure_database("harmonized")
+    t = {name: lake.name(_layer_of(name), name) for name in VIEW_INPUTS}
+    name = lake.name("harmonized", "pos_flattened_v")
+    lake.spark.sql(f"""
+        CREATE OR REPLACE VIEW {name} AS
+        SELECT h.order_id, h.truck_id, h.order_ts, to_date(h.order_ts) AS order_ts_date,
+               d.order_detail_id, d.line_number, m.truck_brand_name, m.menu_type,
+               t.primary_city, t.region, t.country, t.franchise_flag, t.franchise_id,
+               f.first_name AS franchisee_first_name, f.last_name AS franchisee_last_name,
+               h.location_id, d.menu_item_id, m.menu_item_name, d.quantity, d.unit_price,
+               d.price, h.order_amount, h.order_tax_amount, h.order_discount_amount,
+               h.order_total
+        FROM {t['order_detail']} d
+        JOIN {t['order_header']} h ON d.order_id = h.order_id
+        JOIN {t['truck']} t ON h.truck_id = t.truck_id
+        JOIN {t['franchise']} f ON t.franchise_id = f.franchise_id
+        JOIN {t['locations']} l ON h.location_id = l.location_id
+        JOIN {t['menu']} m ON d.menu_item_id = m.menu_item_id
+    """)
+    return name
+
+
 # -- feeds and positions -------------------------------------------------------
 
 
@@ -158,14 +185,15 @@ def orders_update(lake: Lake, as_of=None) -> str:
         rows, position = ViewChangeFeed(lake, last.get("view_position", 0)).pending()
         if rows is None:
             return f"No changes pending for {name}."
-        stamp = _as_of(as_of)
+        stamp = as_of_time(as_of)
         src_path = lake.staging_path(*ORDERS, f"batch-{batch}") + "/_source"
-        rows.where(F.col("_action") == "INSERT").select(*POS_COLUMNS).write.mode(
+        rows.where(F.col("_action") == "INSERT").select(*POS_COLUMNS).distinct().write.mode(
             "overwrite"
         ).parquet(src_path)
         source = lake.spark.read.parquet(src_path).withColumn(PART, F.trunc("order_ts_date", "month"))
         target = lake.table(*ORDERS)
-        plan = plan_upsert(target, source, ORDER_KEYS, PART, STAMP, stamp, batch)
+        plan = plan_upsert(target, source, ORDER_KEYS, PART, STAMP, stamp, batch,
+                           source_is_distinct=True)
         merged_path, _, present = lake.stage(
             plan["merged"].sortWithinPartitions(*ORDER_KEYS), *ORDERS, f"batch-{batch}/merged", PART
         )
@@ -322,7 +350,7 @@ def daily_city_metrics_update(lake: Lake, weather_root: str, as_of=None,
             lake.table(*METRICS).where(F.col("date").isin(extra)).select(*METRICS_KEYS)
         )
     fresh = recompute_metrics(lake.table(*ORDERS), _readings(lake, weather_root), keys)
-    return _merge_metrics(lake, keys, fresh, _as_of(as_of), batch,
+    return _merge_metrics(lake, keys, fresh, as_of_time(as_of), batch,
                           {"orders_position": position})
 
 
@@ -339,7 +367,7 @@ def refresh_metrics_for_dates(lake: Lake, weather_root: str, dates: Iterable[dt.
     dates = [d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in dates]
     keys = lake.table(*METRICS).where(F.col("date").isin(dates)).select(*METRICS_KEYS)
     fresh = recompute_metrics(lake.table(*ORDERS), _readings(lake, weather_root), keys)
-    return _merge_metrics(lake, keys, fresh, _as_of(as_of), batch,
+    return _merge_metrics(lake, keys, fresh, as_of_time(as_of), batch,
                           {"orders_position": last.get("orders_position", 0)},
                           only_existing=True)
 

@@ -57,15 +57,18 @@ def plan_upsert(
     stamp_col: str,
     as_of,
     batch_id: int,
+    source_is_distinct: bool = False,
 ) -> dict:
     """Plan one upsert.
 
     ``target`` holds the table's rows with ``partition_col``; ``source`` the
-    new rows with the same columns except the stamp.  Returns the merged rows
+    new rows with the same columns except the stamp (exact repeats count
+    once; pass ``source_is_distinct`` when they are already removed).  Returns the merged rows
     of the touched partitions, the change images, the touched partition
     values and those left empty.
     """
-    source = source.distinct()
+    if not source_is_distinct:
+        source = source.distinct()
     profile = source_profile(source, keys, partition_col)
     if profile["duplicates"]:
         raise DuplicateSourceKeyError(f"different source rows share a key {keys}")

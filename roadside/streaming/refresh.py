@@ -103,7 +103,7 @@ def lines_consumer(weather_root: str | None = None, daily: bool = False, hourly:
         new = jobs.emit_new_lines(lake)
         if new is None:
             return None
-        stamp = jobs._as_of(as_of)
+        stamp = jobs.as_of_time(as_of)
         all_lines = jobs.pos_lines_table(lake)
         if daily:
             _refresh_daily_sales(lake, new, all_lines, stamp)

@@ -161,3 +161,14 @@ def test_refresh_metrics_for_dates_updates_in_place(spark, data_root):
     stamped = after.where(F.col("meta_updated_at") == dt.datetime(2024, 2, 1))
     assert {r["date"] for r in stamped.select("date").distinct().collect()} == {day}
     _same_bag(after.drop("meta_updated_at"), before.drop("meta_updated_at"))
+
+
+def test_persistent_view_equals_flattened_view(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    lake = Lake.fresh(spark, "test-view")
+    loading.load_raw_tables(lake, root)
+    name = jobs.create_pos_view(lake)
+    initial = reports.pos_flattened(spark, root).where(F.year("order_ts") > 0)
+    expected = jobs.view_feed(lake).pending()[0].drop("_action", "_is_update", "_batch_id")
+    _same_bag(spark.table(name), expected)
+    assert initial.count() >= expected.count()
