@@ -18,9 +18,10 @@ output, so no batch is applied twice.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -259,8 +260,8 @@ def replace_groups(
     log: str,
     key_cols: list[str],
     date_col: str,
-    keys: DataFrame | None,
-    fresh: DataFrame | None,
+    keys: DataFrame,
+    fresh: DataFrame,
     stamp,
     batch: int,
     extra: dict,
@@ -272,45 +273,39 @@ def replace_groups(
 
     Groups in ``keys`` without a fresh row disappear (a group can lose all
     its rows when they move to another day).  With ``only_existing`` no group
-    is added.  Output is staged under the batch first, so a retry reuses it.
+    is added.  The fresh rows are a pure recomputation, so a retry after a
+    failure simply recomputes them; each attempt stages into its own folder,
+    so a folder that readers may already see is never rewritten.
     """
-    label = f"batch-{batch}"
-    staged = lake.staged_complete(layer, table, label)
-    if staged is None:
-        target = lake.table(layer, table)
-        keys_path = lake.staging_path(layer, table, label) + "/_keys"
-        keys.select(*key_cols).distinct().write.mode("overwrite").parquet(keys_path)
-        keys = lake.spark.read.parquet(keys_path)
-        if only_existing:
-            fresh = fresh.join(keys, key_cols, "left_semi")
-        data_cols = [c for c in target.columns if c not in (STAMP, PART)]
-        stamped = fresh.select(
-            *data_cols,
-            F.lit(stamp).cast("timestamp_ntz").alias(STAMP),
-            F.trunc(date_col, "month").alias(PART),
-        ).select(*target.columns)
-        touched = sorted({r[0] for r in keys.select(F.trunc(date_col, "month")).distinct().collect()
-                          if r[0] is not None})
-        renamed = keys.select(*[F.col(c).alias(f"_k_{c}") for c in key_cols])
-        cond = None
-        for c in key_cols:
-            part = target[c].eqNullSafe(renamed[f"_k_{c}"])
-            cond = part if cond is None else cond & part
-        kept = target.where(F.col(PART).isin(touched)).join(renamed, cond, "left_anti")
-        merged_path, _, present = lake.stage(
-            kept.unionByName(stamped).sortWithinPartitions(*key_cols), layer, table, label, PART
-        )
-        staged = dict(extra, batch=batch, as_of=stamp, merged_path=merged_path,
-                      partitions=[v.isoformat() for v in sorted(present)],
-                      dropped=[v.isoformat() for v in touched if v not in present])
-        lake.mark_staged(layer, table, label, staged)
-    lake.publish(
-        layer, table, PART, staged["merged_path"],
-        [dt.date.fromisoformat(v) for v in staged["partitions"]],
-        [dt.date.fromisoformat(v) for v in staged["dropped"]],
+    label = f"batch-{batch}-{uuid.uuid4().hex[:8]}"
+    target = lake.table(layer, table)
+    keys_path = lake.staging_path(layer, table, label) + "/_keys"
+    months = Observation(f"months_{uuid.uuid4().hex}")
+    keys.select(*key_cols).distinct().observe(
+        months, F.collect_set(F.trunc(date_col, "month")).alias("m")
+    ).write.mode("overwrite").parquet(keys_path)
+    touched = sorted(m for m in (months.get.get("m") or []) if m is not None)
+    keys = lake.spark.read.parquet(keys_path)
+    if only_existing:
+        fresh = fresh.join(keys, key_cols, "left_semi")
+    data_cols = [c for c in target.columns if c not in (STAMP, PART)]
+    stamped = fresh.select(
+        *data_cols,
+        F.lit(stamp).cast("timestamp_ntz").alias(STAMP),
+        F.trunc(date_col, "month").alias(PART),
+    ).select(*target.columns)
+    renamed = keys.select(*[F.col(c).alias(f"_k_{c}") for c in key_cols])
+    cond = None
+    for c in key_cols:
+        part = target[c].eqNullSafe(renamed[f"_k_{c}"])
+        cond = part if cond is None else cond & part
+    kept = target.where(F.col(PART).isin(touched)).join(renamed, cond, "left_anti")
+    merged_path, _, present = lake.stage(
+        kept.unionByName(stamped).sortWithinPartitions(*key_cols), layer, table, label, PART
     )
-    record = {k: v for k, v in staged.items() if k not in ("merged_path", "partitions", "dropped")}
-    lake.commit(log, batch, record)
+    lake.publish(layer, table, PART, merged_path, sorted(present),
+                 [v for v in touched if v not in present])
+    lake.commit(log, batch, dict(extra, batch=batch, as_of=stamp))
 
 
 def _merge_metrics(lake: Lake, keys, fresh, stamp, batch: int, extra: dict,
@@ -332,9 +327,6 @@ def daily_city_metrics_update(lake: Lake, weather_root: str, as_of=None,
     last = _last(lake, METRICS_LOG)
     batch = int(last.get("batch", 0)) + 1
     name = lake.name(*METRICS)
-    staged = lake.staged_complete(*METRICS, f"batch-{batch}")
-    if staged is not None:
-        return _merge_metrics(lake, None, None, staged["as_of"], batch, {})
     feed = orders_feed(lake)
     images, position = feed.pending()
     if images is None:
@@ -361,9 +353,6 @@ def refresh_metrics_for_dates(lake: Lake, weather_root: str, dates: Iterable[dt.
     create_metrics_table(lake)
     last = _last(lake, METRICS_LOG)
     batch = int(last.get("batch", 0)) + 1
-    staged = lake.staged_complete(*METRICS, f"batch-{batch}")
-    if staged is not None:
-        return _merge_metrics(lake, None, None, staged["as_of"], batch, {})
     dates = [d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in dates]
     keys = lake.table(*METRICS).where(F.col("date").isin(dates)).select(*METRICS_KEYS)
     fresh = recompute_metrics(lake.table(*ORDERS), _readings(lake, weather_root), keys)
