@@ -30,6 +30,7 @@ from roadside.sources.loading import (
 # Inputs of the flattened view, in the order of the telescoping sum.
 VIEW_INPUTS = ["order_detail", "order_header", "truck", "franchise", "locations", "menu"]
 CHANGE_COLUMNS = ["_action", "_is_update", "_batch_id"]
+FACT_TABLES = {"order_detail": "order_header", "order_header": "order_detail"}
 
 
 def _changed_tables(lake: Lake, after: int, upto: int) -> set[str]:
@@ -84,7 +85,18 @@ def view_delta(lake: Lake, after: int, upto: int) -> DataFrame | None:
         frames = {
             t: (snap(after)[t] if j < i else snap(upto)[t]) for j, t in enumerate(VIEW_INPUTS)
         }
-        frames[table] = raw_rows(lake, table, upto=upto, after=after)
+        delta = raw_rows(lake, table, upto=upto, after=after)
+        frames[table] = delta
+        if table in FACT_TABLES:
+            # Lines and headers join on order_id, so the other fact table only
+            # needs the delta's id range.  Loads are written sorted by
+            # order_id and ids grow over time, so this skips old files.
+            lo, hi = delta.agg(F.min("order_id"), F.max("order_id")).first()
+            other = FACT_TABLES[table]
+            frames[other] = (
+                frames[other].where(F.col("order_id").between(lo, hi))
+                if lo is not None else frames[other].limit(0)
+            )
         # Dimension tables come from one version when only fact tables
         # changed; otherwise each dimension's version follows the term.
         if i < 2:

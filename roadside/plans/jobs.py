@@ -196,7 +196,7 @@ def orders_update(lake: Lake, as_of=None) -> str:
         plan = plan_upsert(target, source, ORDER_KEYS, PART, STAMP, stamp, batch,
                            source_is_distinct=True)
         merged_path, _, present = lake.stage(
-            plan["merged"].sortWithinPartitions(*ORDER_KEYS), *ORDERS, f"batch-{batch}/merged", PART
+            plan["merged"].sortWithinPartitions(PART, *ORDER_KEYS), *ORDERS, f"batch-{batch}/merged", PART
         )
         images_path, n_images, _ = lake.stage(
             plan["images"], *ORDERS_CHANGES, f"batch-{batch}", "_batch_id"
@@ -301,7 +301,7 @@ def replace_groups(
         cond = part if cond is None else cond & part
     kept = target.where(F.col(PART).isin(touched)).join(renamed, cond, "left_anti")
     merged_path, _, present = lake.stage(
-        kept.unionByName(stamped).sortWithinPartitions(*key_cols), layer, table, label, PART
+        kept.unionByName(stamped).sortWithinPartitions(PART, *key_cols), layer, table, label, PART
     )
     lake.publish(layer, table, PART, merged_path, sorted(present),
                  [v for v in touched if v not in present])

@@ -156,9 +156,12 @@ def load_tables(
         obs = Observation(f"{job}_{table}_{load_id}")
         rows = rows.observe(obs, F.count(F.lit(1)).alias("n"))
         staged = lake.staging_path(layer, table, f"load-{load_id}")
-        rows.withColumn(LOAD_COL, F.lit(load_id).cast("bigint")).write.mode("overwrite").partitionBy(
-            LOAD_COL
-        ).parquet(staged)
+        rows = rows.withColumn(LOAD_COL, F.lit(load_id).cast("bigint"))
+        if "order_id" in rows.columns:
+            # Sorted by order id, each file covers a narrow id range, so a
+            # later delta join can skip old files by row-group statistics.
+            rows = rows.sortWithinPartitions(LOAD_COL, "order_id")
+        rows.write.mode("overwrite").partitionBy(LOAD_COL).parquet(staged)
         n = int(obs.get.get("n", 0))
         lake.publish(layer, table, LOAD_COL, staged, [load_id] if n else [])
         return table, n, {"rows": n, "units": [list(u) for u in new_units]}
