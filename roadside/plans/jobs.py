@@ -463,6 +463,7 @@ def emit_new_lines(lake: Lake) -> DataFrame | None:
             .dropDuplicates(["order_detail_id"])
             .join(emitted, "order_detail_id", "left_anti")
             .select(*POS_COLUMNS, F.lit(seq).cast("bigint").alias("_batch_id"))
+            .sortWithinPartitions("_batch_id", "order_ts_date")
         )
         path, n, _ = lake.stage(new, *POS_LINES, label, "_batch_id")
         staged = {"seq": seq, "view_position": upto, "path": path, "rows": n}

@@ -104,7 +104,10 @@ def lines_consumer(weather_root: str | None = None, daily: bool = False, hourly:
         if new is None:
             return None
         stamp = jobs.as_of_time(as_of)
-        all_lines = jobs.pos_lines_table(lake)
+        # Emitted batches are written sorted by date, so limiting the scan to
+        # the new lines' date range skips most row groups of older batches.
+        lo, hi = new.agg(F.min("order_ts_date"), F.max("order_ts_date")).first()
+        all_lines = jobs.pos_lines_table(lake).where(F.col("order_ts_date").between(lo, hi))
         if daily:
             _refresh_daily_sales(lake, new, all_lines, stamp)
         if hourly:
