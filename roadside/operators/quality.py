@@ -109,8 +109,10 @@ def header_line_reconciliation(header: DataFrame, detail: DataFrame) -> DataFram
 
     Lines are reduced to one row per order before the join.
     """
-    headers = header.select("order_id", "order_amount").distinct()
-    per_order = detail.distinct().groupBy("order_id").agg(
+    # Hash-partitioning both inputs on order_id satisfies the deduplication,
+    # the per-order aggregate and the join at once: one shuffle per input.
+    headers = header.select("order_id", "order_amount").repartition("order_id").distinct()
+    per_order = detail.repartition("order_id").distinct().groupBy("order_id").agg(
         F.zeroifnull(F.sum("price")).cast(SALES_TYPE).alias("line_total"),
         F.count(F.lit(1)).alias("line_count"),
         F.count(F.when(F.col("price").isNull(), 1)).alias("null_price_lines"),
