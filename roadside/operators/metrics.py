@@ -72,12 +72,21 @@ def city_weather_readings(
     ).select(*READING_COLUMNS, "country_desc")
 
 
-def daily_weather(readings: DataFrame) -> DataFrame:
+def daily_weather(readings: DataFrame, functions_db: str | None = None) -> DataFrame:
     """Average weather per date, city and country over the city's postal codes.
 
     Units convert per reading, before averaging.  Averages skip NULLs and are
     rounded half away from zero to 2 places; the wind is the unrounded maximum.
+    With ``functions_db`` the millimetre conversion calls the SQL function
+    registered there by ``register_sql_functions``, by qualified name; Spark
+    inlines SQL functions, so the plan is the same as with the native column.
     """
+    if functions_db is not None:
+        millimeters = F.call_function(
+            f"{functions_db}.inch_to_millimeter_udf", F.col("tot_precipitation_in")
+        )
+    else:
+        millimeters = inch_to_millimeter_exact("tot_precipitation_in")
     def rounded_avg(c):
         return F.round(F.avg(c), 2).cast(METRIC_TYPE)
 
@@ -87,9 +96,7 @@ def daily_weather(readings: DataFrame) -> DataFrame:
         rounded_avg(F.col("avg_temperature_air_2m_f")).alias("avg_temperature_fahrenheit"),
         _exact_celsius_avg("avg_temperature_air_2m_f").alias("avg_temperature_celsius"),
         rounded_avg(F.col("tot_precipitation_in")).alias("avg_precipitation_inches"),
-        rounded_avg(inch_to_millimeter_exact("tot_precipitation_in")).alias(
-            "avg_precipitation_millimeters"
-        ),
+        rounded_avg(millimeters).alias("avg_precipitation_millimeters"),
         F.max("max_wind_speed_100m_mph").cast(METRIC_TYPE).alias("max_wind_speed_100m_mph"),
     )
 

@@ -91,3 +91,16 @@ def test_statement_fingerprint(spark):
     assert got[0] == got[1] == "SELECT * FROM T WHERE A = ? AND B = ?"
     assert got[2] == "SELECT COL2, T_3 FROM X9 LIMIT ?"
     assert df.select(F.count_distinct(text.statement_fingerprint("q"))).first()[0] == 2
+
+
+def test_registered_function_called_by_name_in_an_aggregate(spark, data_root):
+    from roadside.operators import metrics
+    from roadside.sources.raw import Sources
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS conversions")
+    units.register_sql_functions(spark, "conversions")
+    src = Sources(spark, f"{data_root}/sf0.001")
+    readings = metrics.city_weather_readings(src.history_day, src.postal_codes, src.country)
+    native = metrics.daily_weather(readings)
+    by_name = metrics.daily_weather(readings, functions_db="conversions")
+    assert native.exceptAll(by_name).count() == 0 and by_name.exceptAll(native).count() == 0
