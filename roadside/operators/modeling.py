@@ -90,11 +90,12 @@ def daily_sales_forecast(
 ) -> DataFrame:
     """Forecast each city's sales for the days after its last day of sales.
 
-    The base is the city's average sales on the same weekday over the last
-    ``history_weeks`` weeks; it is adjusted by the city's weather regression
-    for the forecast day's weather (from ``weather``) against the average
-    weather of that history.  Without a usable fit or forecast weather the
-    adjustment is 0.
+    The base is the city's average daily sales over the last
+    ``history_weeks`` weeks, scaled by the forecast weekday's factor (that
+    weekday's average over the whole history against the overall average);
+    it is adjusted by the city's weather regression for the forecast day's
+    weather (from ``weather``) against the average weather of those weeks.
+    Without a usable fit or forecast weather the adjustment is 0.
     """
     sales = city_metrics.select(*CITY, "date", F.col("daily_sales").cast("double").alias("s"),
                                 F.col("avg_temperature_fahrenheit").cast("double").alias("t"),
@@ -103,10 +104,22 @@ def daily_sales_forecast(
     recent = sales.join(last, CITY).where(
         F.col("date") > F.date_sub("origin", 7 * history_weeks)
     )
-    by_weekday = recent.groupBy(*CITY, F.dayofweek("date").alias("dow")).agg(
-        F.avg("s").alias("base"), F.count(F.lit(1)).alias("basis_days")
+    level = recent.groupBy(*CITY).agg(
+        F.avg("s").alias("level"), F.count(F.lit(1)).alias("basis_days"),
+        F.avg("t").alias("mt"), F.avg("p").alias("mp"),
     )
-    recent_weather = recent.groupBy(*CITY).agg(F.avg("t").alias("mt"), F.avg("p").alias("mp"))
+    # Weekday factors come from the city's whole history, where each weekday
+    # has many samples; the level comes from the recent weeks only.
+    overall = sales.groupBy(*CITY).agg(F.avg("s").alias("_all"))
+    by_weekday = (
+        sales.groupBy(*CITY, F.dayofweek("date").alias("dow"))
+        .agg(F.avg("s").alias("_dow"))
+        .join(overall, CITY)
+        .select(*CITY, "dow",
+                F.when(F.col("_all") != 0, F.col("_dow") / F.col("_all")).otherwise(1.0)
+                .alias("factor"))
+    )
+    recent_weather = level.select(*CITY, "mt", "mp")
     fit = sales_weather_regression(city_metrics).select(*CITY, "b_temp", "b_precip")
     horizon = F.sequence(F.lit(1), F.lit(int(horizon_days)))
     days = last.select(*CITY, "origin", F.explode(horizon).alias("horizon")).withColumn(
@@ -121,6 +134,7 @@ def daily_sales_forecast(
     joined = (
         days.withColumn("dow", F.dayofweek("forecast_date"))
         .join(by_weekday, CITY + ["dow"], "left")
+        .join(level.select(*CITY, "level", "basis_days"), CITY, "left")
         .join(recent_weather, CITY, "left")
         .join(fit, CITY, "left")
         .join(future_weather, CITY + ["forecast_date"], "left")
@@ -132,9 +146,11 @@ def daily_sales_forecast(
         *CITY,
         "forecast_date",
         F.col("horizon").cast("int").alias("horizon"),
-        F.greatest(F.coalesce(F.col("base"), F.lit(0.0)) + adjust, F.lit(0.0)).alias(
-            "forecast_sales"
-        ),
+        F.greatest(
+            F.coalesce(F.col("level") * F.coalesce(F.col("factor"), F.lit(1.0)), F.lit(0.0))
+            + adjust,
+            F.lit(0.0),
+        ).alias("forecast_sales"),
         F.coalesce(F.col("basis_days"), F.lit(0)).cast("bigint").alias("basis_days"),
         F.col("ft").alias("forecast_temperature_fahrenheit"),
         F.col("fp").alias("forecast_precipitation_inches"),

@@ -137,7 +137,7 @@ def test_forecast_repeats_a_weekly_pattern(spark):
     out = modeling.daily_sales_forecast(metrics, weather).orderBy("horizon").collect()
     assert [r["horizon"] for r in out] == list(range(1, 8))
     for r in out:
-        assert r["forecast_sales"] == 100 + 10 * r["forecast_date"].weekday()
+        assert abs(r["forecast_sales"] - (100 + 10 * r["forecast_date"].weekday())) < 1e-9
 
 
 def test_clusters_separate_distinct_profiles(spark):
@@ -166,3 +166,26 @@ def test_flagship_plan_prunes_and_stays_native(spark, data_root):
     history_scan = [line for line in plan.splitlines() if "history_day" in line]
     assert history_scan and all("doy_std" not in line and "tot_snowfall_in" not in line
                                 for line in history_scan)
+
+
+def test_forecast_holds_up_on_held_out_days(spark, data_root):
+    """Forecast the week after a cut-off from the data before it; the error is
+    no worse than a trailing eight-week mean's (within 5%)."""
+    root = f"{data_root}/sf0.01"
+    metrics_all = reports.daily_city_metrics(spark, root)
+    cut = dt.date(2024, 11, 30)
+    train = metrics_all.where(F.col("date") <= F.lit(cut))
+    forecast = modeling.daily_sales_forecast(train, reports.daily_weather(spark, root))
+    actual = metrics_all.where(F.col("date") > F.lit(cut)).select(
+        "city_name", "country_desc", F.col("date").alias("forecast_date"),
+        F.col("daily_sales").cast("double").alias("actual"))
+    mean = train.where(F.col("date") > F.date_sub(F.lit(cut), 56)).groupBy(
+        "city_name", "country_desc").agg(F.avg(F.col("daily_sales").cast("double")).alias("mean"))
+    scored = forecast.join(actual, ["city_name", "country_desc", "forecast_date"]).join(
+        mean, ["city_name", "country_desc"])
+    r = scored.agg(
+        F.avg(F.abs(F.col("forecast_sales") - F.col("actual"))).alias("mae"),
+        F.avg(F.abs(F.col("mean") - F.col("actual"))).alias("baseline"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    assert r["n"] > 0 and r["mae"] <= 1.05 * r["baseline"]
