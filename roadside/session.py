@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings the library assumes.  UTC keeps timestamp_ntz arithmetic and date
-# extraction independent of the machine's zone; AQE re-plans joins and
-# coalesces shuffle partitions from runtime sizes and splits skewed partitions.
+# Settings the jobs are written for.  UTC keeps "now" stamps and any
+# zone-aware conversion independent of the machine; AQE re-plans joins and
+# coalesces shuffle partitions from runtime sizes and splits skewed
+# partitions; the runtime Bloom filter lets a small join side prune the scan
+# of a large one.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.parquet.compression.codec": "snappy",
 }
 

@@ -104,3 +104,19 @@ def test_registered_function_called_by_name_in_an_aggregate(spark, data_root):
     native = metrics.daily_weather(readings)
     by_name = metrics.daily_weather(readings, functions_db="conversions")
     assert native.exceptAll(by_name).count() == 0 and by_name.exceptAll(native).count() == 0
+
+
+def test_recommended_session_settings_apply(spark):
+    from roadside import session
+
+    before = {k: spark.conf.get(k, None) for k in session.RECOMMENDED_CONF}
+    session.apply_recommended_conf(spark)
+    try:
+        assert all(spark.conf.get(k) == v for k, v in session.RECOMMENDED_CONF.items())
+        assert session.checkpoint_root(spark)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
