@@ -373,10 +373,10 @@ JOB_FEEDS = {
 def refresh_if_changed(lake: Lake, job: str, weather_root: str, as_of=None) -> DataFrame:
     """Run ``job`` only when its input feed has pending rows.
 
-    Returns one row: job_name, has_data, ran, rows_pending.
+    Returns one row: job_name, has_data, ran, rows_pending.  Counting reads
+    the feed without consuming it; with nothing pending no table, stamp or
+    feed position changes.
     """
-    if job == "orders_update" and view_inputs_ready(lake):
-        create_orders_table(lake)
     pending = JOB_FEEDS[job](lake).pending_count()
     ran = False
     if pending > 0:

@@ -172,3 +172,18 @@ def test_persistent_view_equals_flattened_view(spark, data_root):
     expected = jobs.view_feed(lake).pending()[0].drop("_action", "_is_update", "_batch_id")
     _same_bag(spark.table(name), expected)
     assert initial.count() >= expected.count()
+
+
+def test_guarded_refresh_changes_nothing_without_data(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    lake = Lake.fresh(spark, "test-guard")
+    loading.load_raw_tables(lake, root)
+    first = jobs.refresh_if_changed(lake, "orders_update", root).first()
+    assert first["has_data"] and first["ran"] and first["rows_pending"] > 0
+    commits = len(lake.log_records(jobs.ORDERS_LOG))
+    second = jobs.refresh_if_changed(lake, "orders_update", root).first()
+    assert (second["has_data"], second["ran"], second["rows_pending"]) == (False, False, 0)
+    assert len(lake.log_records(jobs.ORDERS_LOG)) == commits
+    empty = Lake.fresh(spark, "test-guard-empty")
+    status = jobs.refresh_if_changed(empty, "orders_update", root).first()
+    assert not status["has_data"] and not empty.exists("harmonized", "orders")
