@@ -130,10 +130,6 @@ def header_line_reconciliation(header: DataFrame, detail: DataFrame) -> DataFram
     return out.where((F.col("difference") != 0) | (F.col("null_price_lines") > 0))
 
 
-# Text columns of order headers, in the order bad_fields lists them.
-HEADER_TEXT_FIELDS = ["order_tax_amount", "order_discount_amount", "served_ts"]
-
-
 def parse_order_text_fields(header: DataFrame) -> DataFrame:
     """Typed amounts and service time of each header row, with unparsable
     source columns listed in ``bad_fields``."""

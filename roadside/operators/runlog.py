@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 
 from roadside.functions.text import statement_fingerprint
 
-TASK_HISTORY_COLUMNS = [
-    "task_run_id", "graph_run_id", "name", "state", "scheduled_time", "query_start_time",
-    "completed_time", "attempt_number", "condition_text", "query_id", "error_code",
-    "error_message", "return_value",
-]
 
 
 def _ts(value: dt.datetime | str):

@@ -29,7 +29,6 @@ from roadside.sources.loading import (
 
 # Inputs of the flattened view, in the order of the telescoping sum.
 VIEW_INPUTS = ["order_detail", "order_header", "truck", "franchise", "locations", "menu"]
-CHANGE_COLUMNS = ["_action", "_is_update", "_batch_id"]
 FACT_TABLES = {"order_detail": "order_header", "order_header": "order_detail"}
 
 

@@ -27,7 +27,6 @@ RAW_TABLES = [
     ("customer_loyalty", "raw_customer", False),
 ]
 
-YEARLY_TABLES = [name for name, _, yearly in RAW_TABLES if yearly]
 
 
 def source_path(root: str, name: str) -> str:

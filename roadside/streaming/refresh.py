@@ -89,10 +89,6 @@ def orders_consumer(as_of=None) -> Callable[[Lake], object]:
     return lambda lake: jobs.orders_update(lake, as_of)
 
 
-def _daily_sales_of(lines: DataFrame) -> DataFrame:
-    return metric_ops.daily_sales(lines)
-
-
 def lines_consumer(weather_root: str | None = None, daily: bool = False, hourly: bool = False,
                    as_of=None) -> Callable[[Lake], object]:
     """Emit newly complete lines, then refresh the streaming aggregates for
