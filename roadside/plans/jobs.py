@@ -93,6 +93,8 @@ def _view_schema(lake: Lake) -> StructType:
 def create_orders_table(lake: Lake) -> bool:
     """Create ``harmonized.orders`` (the view's columns plus the update
     stamp) and its change table when absent; returns whether it created."""
+    if lake.exists(*ORDERS) and lake.exists(*ORDERS_CHANGES):
+        return False
     view = _view_schema(lake)
     orders_schema = StructType(view.fields + [StructField(STAMP, TimestampNTZType())])
     created = lake.create_table(*ORDERS, orders_schema, PART, "date")
