@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -41,10 +43,17 @@ def parse_timestamp(c: str) -> tuple[Column, Column]:
     return value, bad
 
 
+def timestamp_literal(value: dt.datetime | str) -> Column:
+    """A timestamp without time zone with exactly the given wall-clock time,
+    whatever the time zones of this machine and of the session."""
+    text = value.replace(tzinfo=None).isoformat(" ") if isinstance(value, dt.datetime) else value
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def statement_fingerprint(c: str) -> Column:
     """Statement text with literals removed: quoted strings and free-standing
     digit runs become ``?``, white space collapses, and the text is upper-cased."""
-    no_strings = F.regexp_replace(F.col(c), r"'(?:[^']|'')*'", "?")
+    no_strings = F.regexp_replace(F.col(c), r"(?:'[^']*+')++", "?")
     no_numbers = F.regexp_replace(no_strings, r"(?<![\p{L}\p{Nd}_])[0-9]+", "?")
     collapsed = F.regexp_replace(no_numbers, r"\s+", " ")
     return F.upper(F.trim(collapsed))

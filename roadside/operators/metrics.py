@@ -88,7 +88,9 @@ def daily_weather(readings: DataFrame, functions_db: str | None = None) -> DataF
     else:
         millimeters = inch_to_millimeter_exact("tot_precipitation_in")
     def rounded_avg(c):
-        return F.round(F.avg(c), 2).cast(METRIC_TYPE)
+        # Spark's own average of decimals is rounded once before this rounding.
+        total, n = F.sum(c).cast("decimal(28,10)"), F.count(c).cast("decimal(24,1)")
+        return F.round(F.try_divide(total, n), 2).cast(METRIC_TYPE)
 
     return readings.groupBy(
         F.col("date_valid_std").alias("date"), "city_name", "country_desc"

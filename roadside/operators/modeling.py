@@ -63,9 +63,16 @@ def sales_weather_regression(
     unique = det > F.lit(COLLINEAR_TOLERANCE) * F.col("s11") * F.col("s22")
     b1 = F.when(unique, (F.col("s1y") * F.col("s22") - F.col("s2y") * F.col("s12")) / det)
     b2 = F.when(unique, (F.col("s2y") * F.col("s11") - F.col("s1y") * F.col("s12")) / det)
-    fitted = s.select(*CITY, "n", "my", "m1", "m2", "s1y", "s2y", "syy",
+    fitted = s.select(*CITY, "n", "my", "m1", "m2", "s11", "s22", "s1y", "s2y", "syy",
                       b1.alias("b_temp"), b2.alias("b_precip"))
-    sse = F.col("syy") - F.col("b_temp") * F.col("s1y") - F.col("b_precip") * F.col("s2y")
+    # Without a unique fit, the one regressor that varies explains as much.
+    single = (
+        F.when(F.col("s11") > 0, F.col("s1y") * F.col("s1y") / F.col("s11"))
+        .when(F.col("s22") > 0, F.col("s2y") * F.col("s2y") / F.col("s22"))
+        .otherwise(0.0)
+    )
+    explained = F.coalesce(F.col("b_temp") * F.col("s1y") + F.col("b_precip") * F.col("s2y"), single)
+    sse = F.col("syy") - explained
     return fitted.select(
         *CITY,
         "n",

@@ -8,22 +8,15 @@ with a large share of the log ships only k rows per map task.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadside.functions.text import statement_fingerprint
-
-
-
-def _ts(value: dt.datetime | str):
-    return F.lit(value).cast("timestamp_ntz")
+from roadside.functions.text import statement_fingerprint, timestamp_literal
 
 
 def runs_recent(task_history: DataFrame, as_of, limit: int = 100) -> DataFrame:
     """Runs scheduled within the day before ``as_of``, newest first."""
-    t = _ts(as_of)
+    t = timestamp_literal(as_of)
     window = F.col("scheduled_time").between(F.timestamp_add("DAY", F.lit(-1), t), t)
     return (
         task_history.where(window)
@@ -34,7 +27,7 @@ def runs_recent(task_history: DataFrame, as_of, limit: int = 100) -> DataFrame:
 
 def runs_upcoming(task_history: DataFrame, as_of) -> DataFrame:
     """Runs scheduled but not started, with whole seconds until each is due."""
-    t = F.date_trunc("second", _ts(as_of)).cast("timestamp_ntz")
+    t = F.date_trunc("second", timestamp_literal(as_of)).cast("timestamp_ntz")
     due = F.date_trunc("second", F.col("scheduled_time")).cast("timestamp_ntz")
     return task_history.where(F.col("state") == "SCHEDULED").select(
         F.timestamp_diff("SECOND", t, due).cast("bigint").alias("next_run"),
@@ -77,7 +70,7 @@ def run_graphs(task_history: DataFrame) -> DataFrame:
 
 def queries_recent(query_history: DataFrame, as_of, limit: int = 100) -> DataFrame:
     """Statements started in the hour before ``as_of``, newest first."""
-    t = _ts(as_of)
+    t = timestamp_literal(as_of)
     window = F.col("start_time").between(F.timestamp_add("HOUR", F.lit(-1), t), t)
     return (
         query_history.where(window)

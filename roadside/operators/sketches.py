@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from roadside.functions.joins import broadcast_small
 
-# Relative standard deviation of the distinct-count sketch (about 1%).
-DISTINCT_RSD = 0.01
+# Registers of the distinct-count sketch, as a power of two: an error of about 0.8%.
+DISTINCT_LOG_REGISTERS = 14
 # Accuracy of the percentile sketch: rank error is about 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -30,10 +30,10 @@ def approx_distinct_customers(header: DataFrame, truck: DataFrame) -> DataFrame:
     return orders.groupBy(
         "primary_city", "country", F.trunc("order_ts", "month").alias("month")
     ).agg(
-        F.countDistinct("order_id").alias("orders"),
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias(
-            "customers_estimate"
-        ),
+        F.count("order_id").alias("orders"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", DISTINCT_LOG_REGISTERS))
+        .cast("double")
+        .alias("customers_estimate"),
     )
 
 

@@ -32,6 +32,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from roadside.functions.text import timestamp_literal
 from roadside.operators import metrics
 from roadside.operators.pos import POS_COLUMNS, dimension_frames, flatten_orders
 from roadside.plans.changes import (
@@ -129,10 +130,8 @@ def orders_changes_table(lake: Lake) -> DataFrame:
 def create_pos_view(lake: Lake) -> str:
     """Publish the flattened view as a persistent catalog view over the raw
     tables, so SQL users can query ``harmonized.pos_flattened_v``."""
-    from roadside.sources.loading import _layer_of
-
     lake.ensure_database("harmonized")
-    t = {name: lake.name(_layer_of(name), name) for name in VIEW_INPUTS}
+    t = {name: f"({loading.committed_rows_sql(lake, name)})" for name in VIEW_INPUTS}
     name = lake.name("harmonized", "pos_flattened_v")
     lake.spark.sql(f"""
         CREATE OR REPLACE VIEW {name} AS
@@ -293,7 +292,7 @@ def replace_groups(
     data_cols = [c for c in target.columns if c not in (STAMP, PART)]
     stamped = fresh.select(
         *data_cols,
-        F.lit(stamp).cast("timestamp_ntz").alias(STAMP),
+        timestamp_literal(stamp).alias(STAMP),
         F.trunc(date_col, "month").alias(PART),
     ).select(*target.columns)
     renamed = keys.select(*[F.col(c).alias(f"_k_{c}") for c in key_cols])
@@ -405,7 +404,7 @@ def incremental_refresh(lake: Lake, source_root: str, as_of=None,
     loading.load_raw_tables(lake, source_root, initial_years)
     orders_update(lake, as_of)
     daily_city_metrics_update(lake, source_root, as_of)
-    for year in loading.delivery_years(lake.spark, source_root, max(initial_years)):
+    for year in loading.delivery_years(lake.spark, source_root, initial_years):
         loading.load_next_year(lake, source_root, year)
         status = refresh_if_changed(lake, "orders_update", source_root, as_of).first()
         if status["ran"] or orders_feed(lake).pending_count() > 0:
@@ -477,8 +476,9 @@ def emit_new_lines(lake: Lake) -> DataFrame | None:
     return lake.table(*POS_LINES).where(F.col("_batch_id") == seq).select(*POS_COLUMNS)
 
 
-def pos_lines_table(lake: Lake) -> DataFrame:
-    return lake.table(*POS_LINES).select(*POS_COLUMNS)
+def pos_lines_table(lake: Lake, after: int = 0) -> DataFrame:
+    """Emitted lines, optionally only those of the batches after ``after``."""
+    return lake.table(*POS_LINES).where(F.col("_batch_id") > after).select(*POS_COLUMNS)
 
 
 # -- replaying history month by month ------------------------------------------------

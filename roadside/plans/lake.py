@@ -184,7 +184,8 @@ class Lake:
     # writer, so the records are read once per Lake object and then kept in
     # step with this object's own commits.
 
-    def _log_table(self) -> str:
+    def log_table(self) -> str:
+        """Name of the commit log's table, created and read when first asked for."""
         name = f"{self.database('lake_meta')}.commits"
         if self._records is None:
             if not self.spark.catalog.tableExists(name):
@@ -205,7 +206,7 @@ class Lake:
 
     def log_records(self, log: str) -> list[dict]:
         """Committed records of a log, oldest first."""
-        self._log_table()
+        self.log_table()
         entries = self._records.get(log, {})
         return [entries[k] for k in sorted(entries)]
 
@@ -216,7 +217,7 @@ class Lake:
     def commit(self, log: str, seq: int, payload: dict) -> None:
         """Commit record ``seq`` of ``log``.  Committing the same record
         again is harmless: readers keep one record per sequence number."""
-        name = self._log_table()
+        name = self.log_table()
         text = json.dumps(payload, default=_json_default, sort_keys=True)
         self.spark.createDataFrame(
             [(log, int(seq), text)], "log string, seq bigint, payload string"

@@ -24,7 +24,7 @@ REFRESH_DATES = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(31)]
 
 
 def _later_years(spark: SparkSession, root: str) -> list[int]:
-    return loading.delivery_years(spark, root, max(loading.INITIAL_YEARS))
+    return loading.delivery_years(spark, root)
 
 
 def _chain(lake: Lake, root: str, metrics_too: bool) -> None:

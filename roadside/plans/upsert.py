@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from roadside.functions.text import timestamp_literal
+
 
 class DuplicateSourceKeyError(ValueError):
     """Two different source rows share a non-NULL key."""
@@ -72,7 +74,7 @@ def plan_upsert(
     profile = source_profile(source, keys, partition_col)
     if profile["duplicates"]:
         raise DuplicateSourceKeyError(f"different source rows share a key {keys}")
-    stamped = source.withColumn(stamp_col, F.lit(as_of).cast("timestamp_ntz")).select(
+    stamped = source.withColumn(stamp_col, timestamp_literal(as_of)).select(
         *target.columns
     )
     src_keys = stamped.where(_all_keys_present(keys)).select(*keys).distinct()

@@ -13,6 +13,8 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -79,12 +81,28 @@ def committed_row_counts(lake: Lake, upto: int | None = None) -> dict[str, int]:
 def raw_table(lake: Lake, table: str, upto: int | None = None, after: int | None = None) -> DataFrame:
     """Rows of committed loads of a raw table, optionally those with
     ``after < _load_id <= upto``; the bookkeeping columns are kept."""
-    layer = _layer_of(table)
-    upto = committed_load_id(lake) if upto is None else upto
-    df = lake.table(layer, table).where(F.col(LOAD_COL) <= upto)
-    if after is not None:
-        df = df.where(F.col(LOAD_COL) > after)
-    return df
+    loads = [
+        load_id
+        for load_id in _loads_of(lake, table)
+        if (upto is None or load_id <= upto) and (after is None or load_id > after)
+    ]
+    return lake.table(_layer_of(table), table).where(F.col(LOAD_COL).isin(loads))
+
+
+def _loads_of(lake: Lake, table: str) -> list[int]:
+    """Committed loads that added to ``table``.  A load that stopped early may
+    have left a partition under an id that a later load of other tables used."""
+    return [int(rec["load_id"]) for rec in lake.log_records(LOAD_LOG) if table in rec["tables"]]
+
+
+def committed_rows_sql(lake: Lake, table: str) -> str:
+    """A query for the rows of a raw table's committed loads.  It looks the
+    loads up in the commit log, so a view over it follows later loads."""
+    return (
+        f"SELECT * FROM {lake.name(_layer_of(table), table)} WHERE {LOAD_COL} IN "
+        f"(SELECT seq FROM {lake.log_table()} WHERE log = '{LOAD_LOG}' "
+        f"AND get_json_object(payload, '$.tables.{table}') IS NOT NULL)"
+    )
 
 
 def raw_rows(lake: Lake, table: str, upto: int | None = None, after: int | None = None) -> DataFrame:
@@ -126,7 +144,8 @@ def load_tables(
         src = frames[table] if frames and table in frames else read_source(spark, source_root, table)
         src = src.withColumn(FILE_COL, F.col("_metadata.file_path")) if FILE_COL not in src.columns else src
         if years is not None:
-            src = src.where(F.col("year").isin([int(y) for y in years]))
+            wanted = F.col("year").isin([int(y) for y in years if y is not None])
+            src = src.where(wanted | F.col("year").isNull() if None in years else wanted)
         unit_cols = [FILE_COL, "year"] if _is_yearly(table) else [FILE_COL]
         candidates = {tuple(r) for r in src.select(*unit_cols).distinct().collect()}
         new_units = sorted(candidates - done.get(table, set()), key=repr)
@@ -152,7 +171,8 @@ def load_tables(
             f"{c} {'string' if c == FILE_COL else 'int'}" for c in unit_cols
         ))
         (units_df,) = broadcast_small(units_df)
-        rows = align_by_name(src.join(units_df, unit_cols, "left_semi"), target_schema)
+        same_unit = reduce(and_, (src[c].eqNullSafe(units_df[c]) for c in unit_cols))
+        rows = align_by_name(src.join(units_df, same_unit, "left_semi"), target_schema)
         obs = Observation(f"{job}_{table}_{load_id}")
         rows = rows.observe(obs, F.count(F.lit(1)).alias("n"))
         staged = lake.staging_path(layer, table, f"load-{load_id}")
@@ -186,23 +206,26 @@ def load_raw_tables(lake: Lake, source_root: str, years: Iterable[int] = INITIAL
     return load_tables(lake, source_root, selection, job="load_raw_tables")
 
 
-def load_next_year(lake: Lake, source_root: str, year: int) -> DataFrame:
+def load_next_year(lake: Lake, source_root: str, year: int | None) -> DataFrame:
     """Append one more delivery year of order headers and lines, binding
-    columns by exact name to the existing raw tables."""
+    columns by exact name to the existing raw tables.  None stands for the
+    rows without a year."""
     selection = [(name, [year]) for name, _, yearly in RAW_TABLES if yearly]
     return load_tables(lake, source_root, selection, job=f"load_next_year_{year}")
 
 
-def delivery_years(spark: SparkSession, source_root: str, after: int) -> list[int]:
-    """Delivery years later than ``after`` present in the order sources."""
+def delivery_years(
+    spark: SparkSession, source_root: str, loaded: Iterable[int] = INITIAL_YEARS
+) -> list[int | None]:
+    """Delivery years in the order sources beside those in ``loaded``, earlier
+    ones too, in order; None comes last and stands for rows without a year."""
+    loaded = list(loaded)
     years = set()
     for name, _, yearly in RAW_TABLES:
         if yearly:
             df = read_source(spark, source_root, name)
-            years |= {
-                r[0] for r in df.where(F.col("year") > after).select("year").distinct().collect()
-            }
-    return sorted(years)
+            years |= {r[0] for r in df.select("year").distinct().collect()} - set(loaded)
+    return sorted(years, key=lambda year: (year is None, year))
 
 
 def validate_raw_tables(lake: Lake) -> DataFrame:

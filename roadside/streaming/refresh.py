@@ -33,6 +33,8 @@ from roadside.sources import loading
 STREAMED_TABLES = ("order_header", "order_detail")
 DAILY_SALES = ("analytics", "daily_city_sales")
 HOURLY_SALES = ("analytics", "hourly_truck_sales")
+DAILY_LOG = "daily_city_sales"
+HOURLY_LOG = "hourly_truck_sales"
 
 
 def load_dimensions(lake: Lake, source_root: str) -> DataFrame:
@@ -93,32 +95,50 @@ def lines_consumer(weather_root: str | None = None, daily: bool = False, hourly:
                    as_of=None) -> Callable[[Lake], object]:
     """Emit newly complete lines, then refresh the streaming aggregates for
     the groups those lines touch, recomputed from all emitted lines so late
-    rows are never dropped."""
+    rows are never dropped.
+
+    Each aggregate keeps its own position over the emitted batches and commits
+    it with its refresh, so that one stopped in between catches up on the next
+    run, whether or not new lines arrive then."""
 
     def consume(lake: Lake):
         new = jobs.emit_new_lines(lake)
-        if new is None:
-            return None
         stamp = jobs.as_of_time(as_of)
-        # Emitted batches are written sorted by date, so limiting the scan to
-        # the new lines' date range skips most row groups of older batches.
-        lo, hi = new.agg(F.min("order_ts_date"), F.max("order_ts_date")).first()
-        all_lines = jobs.pos_lines_table(lake).where(F.col("order_ts_date").between(lo, hi))
         if daily:
-            _refresh_daily_sales(lake, new, all_lines, stamp)
+            _catch_up(lake, DAILY_LOG, _refresh_daily_sales, stamp)
         if hourly:
-            _refresh_hourly_sales(lake, new, all_lines, stamp)
+            _catch_up(lake, HOURLY_LOG, _refresh_hourly_sales, stamp)
         return new
 
     return consume
 
 
+def _catch_up(lake: Lake, log: str, refresh: Callable, stamp) -> None:
+    """Refresh an aggregate for the lines emitted since its last refresh."""
+    emitted = int((lake.last_record(jobs.POS_LINES_LOG) or {}).get("seq", 0))
+    done = int((lake.last_record(log) or {}).get("lines_position", 0))
+    if emitted <= done:
+        return
+    new = jobs.pos_lines_table(lake, after=done)
+    # Emitted batches are written sorted by date, so limiting the scan to
+    # the new lines' date range skips most row groups of older batches.
+    lo, hi, undated = new.agg(
+        F.min("order_ts_date"), F.max("order_ts_date"), F.count_if(F.isnull("order_ts_date"))
+    ).first()
+    if lo is None and not undated:
+        return
+    in_range = F.lit(False) if lo is None else F.col("order_ts_date").between(lo, hi)
+    if undated:
+        in_range = in_range | F.isnull("order_ts_date")
+    refresh(lake, new, jobs.pos_lines_table(lake).where(in_range), stamp, {"lines_position": emitted})
+
+
 def _next_batch(lake: Lake, log: str) -> int:
     last = lake.last_record(log) or {}
     return int(last.get("batch", 0)) + 1
 
 
-def _refresh_daily_sales(lake: Lake, new: DataFrame, all_lines: DataFrame, stamp) -> None:
+def _refresh_daily_sales(lake: Lake, new: DataFrame, all_lines: DataFrame, stamp, position: dict) -> None:
     schema = StructType(
         metric_ops.daily_sales(all_lines.limit(0)).schema.fields
         + [f for f in jobs.METRICS_SCHEMA.fields if f.name == jobs.STAMP]
@@ -138,15 +158,15 @@ def _refresh_daily_sales(lake: Lake, new: DataFrame, all_lines: DataFrame, stamp
         "left_semi",
     )
     jobs.replace_groups(
-        lake, *DAILY_SALES, "daily_city_sales", metric_ops.KEYS, "date", keys,
-        metric_ops.daily_sales(touched), stamp, _next_batch(lake, "daily_city_sales"), {},
+        lake, *DAILY_SALES, DAILY_LOG, metric_ops.KEYS, "date", keys,
+        metric_ops.daily_sales(touched), stamp, _next_batch(lake, DAILY_LOG), position,
     )
 
 
 HOURLY_KEYS = ["truck_id", "window_start"]
 
 
-def _refresh_hourly_sales(lake: Lake, new: DataFrame, all_lines: DataFrame, stamp) -> None:
+def _refresh_hourly_sales(lake: Lake, new: DataFrame, all_lines: DataFrame, stamp, position: dict) -> None:
     schema = StructType(
         hourly_truck_sales(all_lines.limit(0)).schema.fields
         + [f for f in jobs.METRICS_SCHEMA.fields if f.name == jobs.STAMP]
@@ -160,8 +180,8 @@ def _refresh_hourly_sales(lake: Lake, new: DataFrame, all_lines: DataFrame, stam
         "left_semi",
     ).drop("_h")
     jobs.replace_groups(
-        lake, *HOURLY_SALES, "hourly_truck_sales", HOURLY_KEYS, "window_start", keys,
-        hourly_truck_sales(touched), stamp, _next_batch(lake, "hourly_truck_sales"), {},
+        lake, *HOURLY_SALES, HOURLY_LOG, HOURLY_KEYS, "window_start", keys,
+        hourly_truck_sales(touched), stamp, _next_batch(lake, HOURLY_LOG), position,
     )
 
 
