@@ -73,12 +73,13 @@ def learn_languages(
         "lang", "text", F.xxhash64("text").alias("draw")
     )
     share = dictionary_bytes // sample_documents
+    # One row per language, each of which has a whole dictionary in the model.
     counts = known.groupBy("lang").agg(F.count("*").alias("n"))
     # Twice the wanted documents are let through on average, then the first kept.
     let_through = F.pmod("draw", F.lit(1 << 30)) < F.lit(2.0 * sample_documents * (1 << 30)) / F.col("n")
     start = F.greatest(F.lit(1), F.floor((F.length("text") - share) / 2).cast("int"))
     drawn = (
-        known.join(counts, "lang")
+        known.join(F.broadcast(counts), "lang")
         .where(let_through)
         .select("lang", "draw", F.substring("text", start, share).alias("piece"))
         .groupBy("lang", "draw")
