@@ -114,9 +114,9 @@ def test_near_links_give_the_components_of_all_close_pairs(spark, pairwise_group
 
 
 def test_components_of_a_long_chain_and_loops(spark):
-    edges = [(i, i + 1) for i in range(100, 120)] + [(5, 5), (7, 3), (3, 7), (3, 9)]
+    edges = [(i, i + 1) for i in range(100, 160)] + [(5, 5), (7, 3), (3, 7), (3, 9)]
     got = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
-    assert got == {i: 100 for i in range(101, 121)} | {7: 3, 9: 3}
+    assert got == {i: 100 for i in range(101, 161)} | {7: 3, 9: 3}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
