@@ -35,8 +35,8 @@ DIMENSION_COLUMNS = ("source", "lang", "topic")
 
 def learn_topics(docs: DataFrame, topics: int = TOPICS, sample: int = TOPIC_SAMPLE, seed: int = 11) -> np.ndarray:
     """Centres of ``topics`` groups of documents with similar words: k-means
-    over pooled random index vectors of at most ``sample`` documents, chosen by
-    the hash of their text."""
+    over pooled random index vectors of about ``sample`` documents, twice as many
+    at most, chosen by the hash of their id and text."""
     table = index_table()
 
     @F.arrow_udf("array<float>")
@@ -44,9 +44,9 @@ def learn_topics(docs: DataFrame, topics: int = TOPICS, sample: int = TOPIC_SAMP
         return pa.array(list(pooled_vectors(texts, table)[:, :DIMENSIONS]), pa.list_(pa.float32()))
 
     total = docs.count()
-    draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30))
+    draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 30))
     drawn = docs.where("text IS NOT NULL").where(draw < int(min(1.0, sample / max(total, 1)) * (1 << 30)))
-    rows = drawn.select("text").limit(2 * sample).select(pooled("text").alias("x")).toPandas()
+    rows = drawn.select(draw.alias("draw"), pooled("text").alias("x")).orderBy("draw", "x").limit(2 * sample).toPandas()
     if rows.empty:
         return np.zeros((1, DIMENSIONS))
     x = _directions(np.stack(rows["x"]))
@@ -160,9 +160,11 @@ def sample_mix(
     kept_tokens: float = KEPT_TOKENS,
     flattening: float = FLATTENING,
     seed: int = 5,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """The documents of the mix, each with its ``topic``, ``tokens`` and
-    ``probability`` beside the struct ``doc`` of its own columns.
+    ``probability`` beside the struct ``doc`` of its own columns, or of
+    ``columns`` only.
 
     ``docs`` has ``doc_id``, ``text``, ``source`` and ``lang``; a null source
     or language is a value of its own.  Whether a document is kept depends on
@@ -171,22 +173,22 @@ def sample_mix(
     kept.
     """
     centers = learn_topics(docs)
-    described = docs.select(
-        F.struct(*docs.columns).alias("doc"), topic_and_tokens(centers, F.col("text")).alias("about")
-    ).select(
-        "doc",
-        *(F.coalesce(F.col(f"doc.{c}").cast("string"), F.lit(NONE)).alias(c) for c in ("source", "lang")),
-        F.col("about.topic").cast("string").alias("topic"),
-        F.col("about.tokens").alias("tokens"),
-    )
-    tokens = stage(
-        described.where("tokens > 0").groupBy(*DIMENSION_COLUMNS).agg(F.sum("tokens").alias("tokens")), "tokens"
-    )
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) / F.lit(float(1 << 53))
+    # Texts are read for their words once; both uses below take the written table.
+    described = stage(
+        docs.select(
+            F.struct(*(columns or docs.columns)).alias("doc"),
+            *(F.coalesce(F.col(c).cast("string"), F.lit(NONE)).alias(c) for c in ("source", "lang")),
+            draw.alias("draw"),
+            topic_and_tokens(centers, F.col("text")).alias("about"),
+        )
+        .select("doc", "source", "lang", F.col("about.topic").cast("string").alias("topic"), "about.tokens", "draw"),
+        "described",
+    ).where("tokens > 0")
+    tokens = stage(described.groupBy(*DIMENSION_COLUMNS).agg(F.sum("tokens").alias("tokens")), "tokens")
     fitted = stage(fit_mix(tokens, targets, kept_tokens, flattening), "mix")
-    draw = F.shiftrightunsigned(F.xxhash64("doc.doc_id", "doc.text", F.lit(seed)), 11) / F.lit(float(1 << 53))
     return (
-        described.where("tokens > 0")
-        .join(fitted, list(DIMENSION_COLUMNS))
-        .where(draw < F.col("probability"))
+        described.join(fitted, list(DIMENSION_COLUMNS))
+        .where("draw < probability")
         .select("doc", F.col("topic").cast("int").alias("topic"), "tokens", "probability")
     )

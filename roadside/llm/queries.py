@@ -80,7 +80,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Documents sampled so that sources, languages and topics have their
     target shares of the tokens."""
     docs = _read(spark, root, "documents").select("doc_id", "text", "source", "lang")
-    return mixing.sample_mix(docs).select(
+    return mixing.sample_mix(docs, columns=["doc_id", "source", "lang"]).select(
         "doc.doc_id", "doc.source", "doc.lang", "topic", "tokens", "probability"
     )
 
