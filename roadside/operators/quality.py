@@ -226,16 +226,18 @@ def _reference_check(
     ).distinct().withColumn("_hit", F.lit(True))
     cond = None
     for i, c in enumerate(cols):
-        part = rows[c] == keys[f"_k{i}"]
+        part = F.col(c) == F.col(f"_k{i}")
         cond = part if cond is None else cond & part
     any_null = None
     for c in cols:
         part = F.col(c).isNull()
         any_null = part if any_null is None else any_null | part
-    joined = rows.select(*cols).join(keys, cond, "left")
+    # Rows are counted per key first, so that a frequent key, NULL above all,
+    # enters the join once.
+    joined = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).join(keys, cond, "left")
     return joined.agg(
-        F.count(F.when(~any_null & F.col("_hit").isNull(), 1)).alias("dangling_rows"),
-        F.count(F.when(any_null, 1)).alias("null_rows"),
+        F.coalesce(F.sum(F.when(~any_null & F.col("_hit").isNull(), F.col("_n"))), F.lit(0)).alias("dangling_rows"),
+        F.coalesce(F.sum(F.when(any_null, F.col("_n"))), F.lit(0)).alias("null_rows"),
     ).select(F.lit(name).alias("check_name"), "dangling_rows", "null_rows")
 
 

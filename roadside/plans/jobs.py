@@ -18,10 +18,11 @@ output, so no batch is applied twice.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -32,6 +33,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from roadside.functions.joins import MAX_BROADCAST_ROWS
 from roadside.functions.text import timestamp_literal
 from roadside.operators import metrics
 from roadside.operators.pos import POS_COLUMNS, dimension_frames, flatten_orders
@@ -52,6 +54,8 @@ METRICS = ("analytics", "daily_city_metrics")
 ORDERS_LOG = "orders"
 METRICS_LOG = "daily_city_metrics"
 PART = "_month"
+# Month partition of rows without a date.
+UNDATED = dt.date(1900, 1, 1)
 STAMP = "meta_updated_at"
 ORDER_KEYS = ["order_detail_id"]
 METRICS_KEYS = metrics.KEYS
@@ -70,6 +74,11 @@ METRICS_SCHEMA = StructType(
 )
 
 
+def month_of(date: str) -> Column:
+    """The month partition of a date or timestamp column."""
+    return F.coalesce(F.trunc(date, "month"), F.lit(UNDATED))
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -176,23 +185,36 @@ def orders_feed(lake: Lake) -> TableChangeFeed:
 
 def orders_update(lake: Lake, as_of=None) -> str:
     """Upsert the view's pending changes into the orders table."""
-    if not view_inputs_ready(lake):
-        return f"No changes pending for {lake.name(*ORDERS)}: inputs not loaded yet."
-    create_orders_table(lake)
+    if view_inputs_ready(lake):
+        create_orders_table(lake)
+    done = _upsert_pending(lake, as_of)
+    if done is None:
+        return f"No changes pending for {lake.name(*ORDERS)}."
+    return f"{lake.name(*ORDERS)}: {done['rows']} pending rows, {len(done['partitions'])} months rewritten"
+
+
+def _upsert_pending(lake: Lake, as_of) -> dict | None:
+    """Run the orders refresh if the view's feed has rows, and return the
+    batch's manifest; without rows nothing changes and None is returned.
+
+    The feed's join runs once: its rows are written before they are counted.
+    """
     last = _last(lake, ORDERS_LOG)
     batch = int(last.get("batch", 0)) + 1
-    name = lake.name(*ORDERS)
     staged = lake.staged_complete(*ORDERS, f"batch-{batch}")
     if staged is None:
         rows, position = ViewChangeFeed(lake, last.get("view_position", 0)).pending()
         if rows is None:
-            return f"No changes pending for {name}."
+            return None
         stamp = as_of_time(as_of)
         src_path = lake.staging_path(*ORDERS, f"batch-{batch}") + "/_source"
-        rows.where(F.col("_action") == "INSERT").select(*POS_COLUMNS).distinct().write.mode(
-            "overwrite"
-        ).parquet(src_path)
-        source = lake.spark.read.parquet(src_path).withColumn(PART, F.trunc("order_ts_date", "month"))
+        rows.groupBy(*POS_COLUMNS).agg(F.count("*").alias("_copies")).write.mode("overwrite").parquet(src_path)
+        source = lake.spark.read.parquet(src_path)
+        n_pending = source.agg(F.sum("_copies")).first()[0]
+        if not n_pending:
+            return None
+        create_orders_table(lake)
+        source = source.drop("_copies").withColumn(PART, month_of("order_ts_date"))
         target = lake.table(*ORDERS)
         plan = plan_upsert(target, source, ORDER_KEYS, PART, STAMP, stamp, batch,
                            source_is_distinct=True)
@@ -205,6 +227,7 @@ def orders_update(lake: Lake, as_of=None) -> str:
         plan["old"].unpersist()
         staged = {
             "batch": batch,
+            "rows": n_pending,
             "view_position": position,
             "as_of": stamp,
             "merged_path": merged_path,
@@ -223,7 +246,7 @@ def orders_update(lake: Lake, as_of=None) -> str:
                  [batch] if staged.get("images", 1) else [])
     lake.commit(ORDERS_LOG, batch, {"batch": batch, "view_position": staged["view_position"],
                                     "as_of": staged["as_of"]})
-    return f"Successfully processed {name} (batch {batch})."
+    return staged
 
 
 # -- daily_city_metrics_update -----------------------------------------------------
@@ -240,8 +263,9 @@ def recompute_metrics(orders: DataFrame, readings: DataFrame, keys: DataFrame) -
     k = keys.select(
         F.col("date").alias("_d"), F.col("city_name").alias("_c"), F.col("country_desc").alias("_k")
     ).distinct()
-    months = sorted({r[0] for r in k.select(F.trunc("_d", "month")).distinct().collect()
-                     if r[0] is not None})
+    n_keys, months = k.agg(F.count("*"), F.collect_set(month_of("_d"))).first()
+    if n_keys <= MAX_BROADCAST_ROWS:
+        k = F.broadcast(k)
     lines = orders.where(F.col(PART).isin(months)) if PART in orders.columns else orders
     lines = lines.join(
         k,
@@ -283,9 +307,9 @@ def replace_groups(
     keys_path = lake.staging_path(layer, table, label) + "/_keys"
     months = Observation(f"months_{uuid.uuid4().hex}")
     keys.select(*key_cols).distinct().observe(
-        months, F.collect_set(F.trunc(date_col, "month")).alias("m")
+        months, F.collect_set(month_of(date_col)).alias("m")
     ).write.mode("overwrite").parquet(keys_path)
-    touched = sorted(m for m in (months.get.get("m") or []) if m is not None)
+    touched = sorted(months.get.get("m") or [])
     keys = lake.spark.read.parquet(keys_path)
     if only_existing:
         fresh = fresh.join(keys, key_cols, "left_semi")
@@ -293,7 +317,7 @@ def replace_groups(
     stamped = fresh.select(
         *data_cols,
         timestamp_literal(stamp).alias(STAMP),
-        F.trunc(date_col, "month").alias(PART),
+        month_of(date_col).alias(PART),
     ).select(*target.columns)
     renamed = keys.select(*[F.col(c).alias(f"_k_{c}") for c in key_cols])
     cond = None
@@ -313,7 +337,7 @@ def _merge_metrics(lake: Lake, keys, fresh, stamp, batch: int, extra: dict,
                    only_existing: bool = False) -> str:
     replace_groups(lake, *METRICS, METRICS_LOG, METRICS_KEYS, "date", keys, fresh, stamp,
                    batch, extra, only_existing)
-    return f"Successfully processed {lake.name(*METRICS)} (batch {batch})."
+    return f"{lake.name(*METRICS)}: refreshed by batch {batch}"
 
 
 def daily_city_metrics_update(lake: Lake, weather_root: str, as_of=None,
@@ -327,17 +351,17 @@ def daily_city_metrics_update(lake: Lake, weather_root: str, as_of=None,
     create_metrics_table(lake)
     last = _last(lake, METRICS_LOG)
     batch = int(last.get("batch", 0)) + 1
-    name = lake.name(*METRICS)
-    feed = orders_feed(lake)
-    images, position = feed.pending()
+    images, position = orders_feed(lake).pending()
+    extra = list(extra_dates)
     if images is None:
-        return f"No changes pending for {name}."
+        if extra:
+            return refresh_metrics_for_dates(lake, weather_root, extra, as_of)
+        return f"No changes pending for {lake.name(*METRICS)}."
     keys = images.select(
         F.col("order_ts_date").alias("date"),
         F.col("primary_city").alias("city_name"),
         F.col("country").alias("country_desc"),
     )
-    extra = list(extra_dates)
     if extra:
         keys = keys.unionByName(
             lake.table(*METRICS).where(F.col("date").isin(extra)).select(*METRICS_KEYS)
@@ -365,29 +389,24 @@ def refresh_metrics_for_dates(lake: Lake, weather_root: str, dates: Iterable[dt.
 # -- chaining --------------------------------------------------------------------
 
 
-JOB_FEEDS = {
-    "orders_update": view_feed,
-    "daily_city_metrics_update": orders_feed,
-}
-
-
 def refresh_if_changed(lake: Lake, job: str, weather_root: str, as_of=None) -> DataFrame:
     """Run ``job`` only when its input feed has pending rows.
 
-    Returns one row: job_name, has_data, ran, rows_pending.  Counting reads
-    the feed without consuming it; with nothing pending no table, stamp or
-    feed position changes.
+    ``job`` is ``orders_update`` or ``daily_city_metrics_update``.  Returns one
+    row: job_name, has_data, ran, rows_pending.  With nothing pending no table,
+    stamp or feed position changes.
     """
-    pending = JOB_FEEDS[job](lake).pending_count()
-    ran = False
-    if pending > 0:
-        if job == "orders_update":
-            orders_update(lake, as_of)
-        else:
+    if job == "orders_update":
+        done = _upsert_pending(lake, as_of)
+        pending = done["rows"] if done else 0
+    elif job == "daily_city_metrics_update":
+        pending = orders_feed(lake).pending_count()
+        if pending:
             daily_city_metrics_update(lake, weather_root, as_of)
-        ran = True
+    else:
+        raise ValueError(f"unknown job: {job}")
     return lake.spark.createDataFrame(
-        [(job, pending > 0, ran, int(pending))],
+        [(job, pending > 0, pending > 0, int(pending))],
         "job_name string, has_data boolean, ran boolean, rows_pending bigint",
     )
 
@@ -412,6 +431,59 @@ def incremental_refresh(lake: Lake, source_root: str, as_of=None,
     return metrics_table(lake).drop(STAMP)
 
 
+# -- readers of the orders feed ---------------------------------------------------
+
+CHANGES_READ = ("harmonized", "orders_changes_read")
+
+
+def _reader_log(reader: str) -> str:
+    return f"orders_readers/{reader}"
+
+
+def add_orders_reader(lake: Lake, reader: str) -> None:
+    """Create a reader of the orders feed that sees every image written from
+    now on.  ``reader`` is letters, digits and underscores; an existing reader
+    keeps its position."""
+    if not re.fullmatch(r"\w+", reader, re.ASCII):
+        raise ValueError(f"not a reader name: {reader!r}")
+    if lake.last_record(_reader_log(reader)) is None:
+        start = _last(lake, ORDERS_LOG).get("batch", 0)
+        lake.commit(_reader_log(reader), 0, {"reads": 0, "position": start})
+
+
+def read_orders_changes(lake: Lake, reader: str) -> int:
+    """Copy the images that ``reader`` has not seen to
+    ``harmonized.orders_changes_read``; returns the number of this read.
+
+    The position moves once the images are written.  A read that stopped
+    before is repeated under its number and takes the place of what it wrote.
+    """
+    last = lake.last_record(_reader_log(reader))
+    if last is None:
+        raise ValueError(f"no such reader: {reader}")
+    number = last["reads"] + 1
+    committed = _last(lake, ORDERS_LOG).get("batch", 0)
+    images, position = TableChangeFeed(lake, *ORDERS_CHANGES, committed, last["position"]).pending()
+    if images is not None:
+        columns = [*ORDERS_COLUMNS, "_action", "_is_update", "_batch_id"]
+        received = images.select(
+            F.lit(reader).alias("reader"), F.lit(number).alias("read_number"), *columns
+        )
+        lake.create_table(*CHANGES_READ, received.schema, "_read", "string")
+        read = f"{reader}-{number}"
+        path, n, _ = lake.stage(
+            received.withColumn("_read", F.lit(read)), *CHANGES_READ, f"{read}-{uuid.uuid4().hex[:8]}", "_read"
+        )
+        lake.publish(*CHANGES_READ, "_read", path, [read] if n else [], [] if n else [read])
+    lake.commit(_reader_log(reader), number, {"reads": number, "position": position})
+    return number
+
+
+def orders_changes_read(lake: Lake) -> DataFrame:
+    """Every image that readers received, with the reader and its read."""
+    return lake.table(*CHANGES_READ).drop("_read")
+
+
 # -- other consumers of the view feed -------------------------------------------
 
 VIEW_CHANGES = ("harmonized", "pos_flattened_changes")

@@ -124,6 +124,19 @@ class Lake:
     def columns(self, layer: str, table: str) -> list[str]:
         return self.spark.table(self.name(layer, table)).columns
 
+    def save(self, layer: str, table: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` to a new folder, make it the whole content of an
+        unpartitioned table, and return the table."""
+        name, path = self.name(layer, table), self.staging_path(layer, table, uuid.uuid4().hex)
+        df.write.parquet(path)
+        self.ensure_database(layer)
+        if self.exists(layer, table):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        else:
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+            self.spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{path}'")
+        return self.table(layer, table)
+
     # -- publishing partitions ---------------------------------------------
 
     def stage(

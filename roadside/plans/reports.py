@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadside.functions import units
-from roadside.operators import analytics, metrics, modeling, pos, quality, runlog, sessions, sketches
+from roadside.operators import analytics, metrics, modeling, planning, pos, quality, runlog, sessions, sketches
 from roadside.sources.raw import Sources, scan_year_partitions
 
 INITIAL_YEARS = (2021, 2022, 2023)
@@ -318,3 +318,21 @@ def city_demand_clusters(spark: SparkSession, root: str) -> DataFrame:
         metrics.daily_sales(lines), metrics.daily_weather(_readings(src))
     )
     return modeling.city_demand_clusters(modeling.city_demand_profiles(lines, cm))
+
+
+def loyalty_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Members who keep ordering after their first month, per monthly cohort."""
+    src = Sources(spark, root)
+    return planning.loyalty_retention(src.order_header, src.customer_loyalty)
+
+
+def menu_item_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Menu items bought together in one order, with their lift."""
+    src = Sources(spark, root)
+    return planning.menu_item_pairs(_flatten(src), src.menu)
+
+
+def ingredient_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly portions of every ingredient per truck city."""
+    src = Sources(spark, root)
+    return planning.ingredient_demand(_sales_lines(src), src.menu)

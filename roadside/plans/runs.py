@@ -14,10 +14,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadside.operators import metrics
-from roadside.plans import jobs
+from roadside.operators import metrics, quality
+from roadside.plans import jobs, reports
 from roadside.plans.lake import Lake
 from roadside.sources import loading
+from roadside.sources.raw import Sources
 
 NEXT_YEAR = 2024
 REFRESH_DATES = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(31)]
@@ -95,12 +96,47 @@ def orders_changes(spark: SparkSession, root: str) -> DataFrame:
     return jobs.orders_changes_table(lake)
 
 
-def create_metrics_table(spark: SparkSession, root: str) -> DataFrame:
-    """The metrics table right after it is created (empty)."""
-    lake = Lake.fresh(spark, "metrics-create")
-    jobs.create_metrics_table(lake)
-    jobs.create_metrics_table(lake)
-    return jobs.metrics_table(lake)
+def orders_changes_by_reader(spark: SparkSession, root: str) -> DataFrame:
+    """What three readers of the orders feed receive: one reads after every
+    refresh, one only at the end, and one joins after the first refresh."""
+    lake = Lake.fresh(spark, "readers")
+    loading.load_raw_tables(lake, root)
+    jobs.add_orders_reader(lake, "every_run")
+    jobs.add_orders_reader(lake, "at_end")
+    jobs.orders_update(lake)
+    jobs.read_orders_changes(lake, "every_run")
+    jobs.add_orders_reader(lake, "joined_late")
+    for year in _later_years(spark, root):
+        loading.load_next_year(lake, root, year)
+        jobs.orders_update(lake)
+        jobs.read_orders_changes(lake, "every_run")
+    jobs.read_orders_changes(lake, "at_end")
+    jobs.read_orders_changes(lake, "joined_late")
+    return jobs.orders_changes_read(lake)
+
+
+def unmatched_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines the flattened view drops, with the reason, as written to
+    their quarantine table."""
+    lake = Lake.fresh(spark, "unmatched")
+    return lake.save("harmonized", "unmatched_order_lines", reports.unmatched_order_lines(spark, root))
+
+
+def parse_order_text_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Typed header text fields; rows with a field that does not parse are also
+    written to ``harmonized.order_headers_bad_fields``."""
+    parsed = reports.parse_order_text_fields(spark, root)
+    lake = Lake.fresh(spark, "bad-fields")
+    lake.save("harmonized", "order_headers_bad_fields", parsed.where("bad_fields IS NOT NULL"))
+    return parsed
+
+
+def dedupe_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct order lines with their number of deliveries; headers, reduced
+    the same way, are written to ``harmonized.order_headers_distinct``."""
+    lake = Lake.fresh(spark, "distinct")
+    lake.save("harmonized", "order_headers_distinct", quality.dedupe_rows(Sources(spark, root).order_header))
+    return reports.dedupe_order_lines(spark, root)
 
 
 def daily_city_metrics_update(spark: SparkSession, root: str) -> DataFrame:

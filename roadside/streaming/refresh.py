@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadside.functions.joins import broadcast_small
 from roadside.operators import metrics as metric_ops
 from roadside.operators.sessions import hourly_truck_sales
 from roadside.plans import jobs
@@ -149,7 +150,7 @@ def _refresh_daily_sales(lake: Lake, new: DataFrame, all_lines: DataFrame, stamp
         F.col("primary_city").alias("city_name"),
         F.col("country").alias("country_desc"),
     )
-    k = keys.distinct()
+    (k,) = broadcast_small(keys.distinct())
     touched = all_lines.join(
         k,
         all_lines["order_ts_date"].eqNullSafe(k["date"])
@@ -174,9 +175,11 @@ def _refresh_hourly_sales(lake: Lake, new: DataFrame, all_lines: DataFrame, stam
     lake.create_table(*HOURLY_SALES, schema, jobs.PART, "date")
     hour = F.date_trunc("hour", F.col("order_ts")).cast("timestamp_ntz")
     keys = new.select("truck_id", hour.alias("window_start")).distinct()
+    (touched_hours,) = broadcast_small(keys)
     touched = all_lines.withColumn("_h", hour).join(
-        keys,
-        all_lines["truck_id"].eqNullSafe(keys["truck_id"]) & F.col("_h").eqNullSafe(keys["window_start"]),
+        touched_hours,
+        all_lines["truck_id"].eqNullSafe(touched_hours["truck_id"])
+        & F.col("_h").eqNullSafe(touched_hours["window_start"]),
         "left_semi",
     ).drop("_h")
     jobs.replace_groups(
