@@ -36,29 +36,22 @@ def sales_weather_regression(
 ) -> DataFrame:
     """Per city, least squares of daily sales on temperature and precipitation.
 
-    Two passes: means per city, then centred cross-products, which avoids the
-    cancellation of raw sums of squares.  The 2x2 normal equations are solved
-    in closed form; coefficients are NULL when the fit is not unique.
+    One pass over the rows: Spark's variances and covariances are centred as
+    they are merged, which avoids the cancellation of raw sums of squares.  The
+    2x2 normal equations are solved in closed form; coefficients are NULL when
+    the fit is not unique.
     """
-    rows = _training_rows(city_metrics)
-    means = rows.groupBy(*CITY).agg(
-        F.count(F.lit(1)).alias("n"),
+    n = F.count(F.lit(1))
+    s = _training_rows(city_metrics).groupBy(*CITY).agg(
+        n.alias("n"),
         F.avg("y").alias("my"), F.avg("x1").alias("m1"), F.avg("x2").alias("m2"),
+        (F.var_pop("x1") * n).alias("s11"),
+        (F.var_pop("x2") * n).alias("s22"),
+        (F.covar_pop("x1", "x2") * n).alias("s12"),
+        (F.covar_pop("x1", "y") * n).alias("s1y"),
+        (F.covar_pop("x2", "y") * n).alias("s2y"),
+        (F.var_pop("y") * n).alias("syy"),
     ).where(F.col("n") >= min_rows)
-    centred = rows.join(means, CITY).select(
-        *CITY, "n", "my", "m1", "m2",
-        (F.col("y") - F.col("my")).alias("dy"),
-        (F.col("x1") - F.col("m1")).alias("d1"),
-        (F.col("x2") - F.col("m2")).alias("d2"),
-    )
-    s = centred.groupBy(*CITY, "n", "my", "m1", "m2").agg(
-        F.sum(F.col("d1") * F.col("d1")).alias("s11"),
-        F.sum(F.col("d2") * F.col("d2")).alias("s22"),
-        F.sum(F.col("d1") * F.col("d2")).alias("s12"),
-        F.sum(F.col("d1") * F.col("dy")).alias("s1y"),
-        F.sum(F.col("d2") * F.col("dy")).alias("s2y"),
-        F.sum(F.col("dy") * F.col("dy")).alias("syy"),
-    )
     det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
     unique = det > F.lit(COLLINEAR_TOLERANCE) * F.col("s11") * F.col("s22")
     b1 = F.when(unique, (F.col("s1y") * F.col("s22") - F.col("s2y") * F.col("s12")) / det)

@@ -114,15 +114,44 @@ def task_run_durations(task_history: DataFrame) -> DataFrame:
         _seconds_between("query_start_time", "completed_time").alias("d"),
         _seconds_between("scheduled_time", "query_start_time").alias("w"),
     )
-    return runs.groupBy("name").agg(
+    summary = runs.groupBy("name").agg(
         F.count(F.lit(1)).alias("runs"),
         F.avg("d").alias("avg_seconds"),
         F.max("d").alias("max_seconds"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY d)").cast("double").alias(
-            "median_seconds"
-        ),
         F.avg("w").alias("avg_wait_seconds"),
     )
+    return summary.join(_medians(runs), summary["name"].eqNullSafe(F.col("of"))).select(
+        "name", "runs", "avg_seconds", "max_seconds", "median_seconds", "avg_wait_seconds"
+    )
+
+
+def _medians(runs: DataFrame) -> DataFrame:
+    """The exact lower median ``median_seconds`` of ``d`` for each ``name``, as ``of``.
+
+    Durations are counted by whole second first, which tells the second that
+    holds the median; only that second's durations are then ranked.
+    """
+    runs = runs.select(F.col("name").alias("of"), "d", F.floor("d").alias("second"))
+    by_name = Window.partitionBy("of")
+    n = F.sum("n").over(by_name)
+    upto = F.sum("n").over(by_name.orderBy("second"))
+    middle = (
+        runs.groupBy("of", "second")
+        .agg(F.count("*").alias("n"))
+        .select(F.col("of").alias("name"), F.col("second").alias("s"), ((n + 1) / 2).cast("bigint").alias("rank"),
+                (upto - F.col("n")).alias("before"), upto.alias("upto"))
+        .where("before < rank AND rank <= upto")
+    )
+    reached = F.col("before") + F.sum("n").over(by_name.orderBy("d"))
+    return (
+        runs.join(middle, F.expr("of <=> name AND second = s"))
+        .groupBy("of", "d", "rank", "before")
+        .agg(F.count("*").alias("n"))
+        .withColumn("reached", reached)
+        .where("reached >= rank")
+        .groupBy("of")
+        .agg(F.min("d").alias("median_seconds"))
+    )
 
 
 def slow_queries(query_history: DataFrame, k: int = 10) -> DataFrame:

@@ -1,7 +1,8 @@
 """Read-only jobs over a source root of raw deliveries.
 
 Each function takes a session and the folder holding the raw Parquet tables
-and returns a lazy DataFrame; nothing is written and nothing is collected.
+and returns a DataFrame.  Nothing is written but for results that a report
+uses several times, which go to the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadside.functions import units
 from roadside.operators import analytics, metrics, modeling, planning, pos, quality, runlog, sessions, sketches
+from roadside.session import written_once
 from roadside.sources.raw import Sources, scan_year_partitions
 
 INITIAL_YEARS = (2021, 2022, 2023)
@@ -303,11 +305,10 @@ def sales_weather_regression(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Seven-day sales forecast per city."""
-    src = Sources(spark, root)
-    cm = metrics.daily_city_metrics(
-        metrics.daily_sales(_sales_lines(src)), metrics.daily_weather(_readings(src))
-    )
-    return modeling.daily_sales_forecast(cm, metrics.daily_weather(_readings(src)))
+    weather = written_once(metrics.daily_weather(_readings(Sources(spark, root))), "city-weather")
+    sales = metrics.daily_sales(_sales_lines(Sources(spark, root)))
+    cm = written_once(metrics.daily_city_metrics(sales, weather), "city-metrics")
+    return modeling.daily_sales_forecast(cm, weather)
 
 
 def city_demand_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -317,7 +318,8 @@ def city_demand_clusters(spark: SparkSession, root: str) -> DataFrame:
     cm = metrics.daily_city_metrics(
         metrics.daily_sales(lines), metrics.daily_weather(_readings(src))
     )
-    return modeling.city_demand_clusters(modeling.city_demand_profiles(lines, cm))
+    profiles = written_once(modeling.city_demand_profiles(lines, cm), "city-profiles")
+    return modeling.city_demand_clusters(profiles)
 
 
 def loyalty_retention(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for.  UTC keeps "now" stamps and any
 # zone-aware conversion independent of the machine; AQE re-plans joins and
@@ -43,3 +45,11 @@ def checkpoint_root(spark: SparkSession) -> str:
             "folder for their tables and checkpoints"
         )
     return root.rstrip("/")
+
+
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as written to a new folder below the checkpoint folder and read
+    back, for results that several later steps use."""
+    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
