@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadside.llm.text import stage
+from roadside.session import written_once
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     chain.  Neighbours are only ever reduced to a minimum, never gathered, and
     each round is written to the shared checkpoint folder.
     """
-    links = stage(
+    links = written_once(
         edges.where("a <> b")
         .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
         .distinct(),
@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where("node <> root")
             .distinct()
         )
-        links = stage(small, "links")
+        links = written_once(small, "links")
         before, state = state, _state(links)
         if state == before:
             return links

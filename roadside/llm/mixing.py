@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadside.llm.text import stage
 from roadside.llm.vectors import DIMENSIONS, index_table, pooled_vectors
+from roadside.session import written_once
 
 TOPICS = 8
 # Documents that the topics are fitted to at most; all are assigned to one.
@@ -175,7 +175,7 @@ def sample_mix(
     centers = learn_topics(docs)
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) / F.lit(float(1 << 53))
     # Texts are read for their words once; both uses below take the written table.
-    described = stage(
+    described = written_once(
         docs.select(
             F.struct(*(columns or docs.columns)).alias("doc"),
             *(F.coalesce(F.col(c).cast("string"), F.lit(NONE)).alias(c) for c in ("source", "lang")),
@@ -185,8 +185,8 @@ def sample_mix(
         .select("doc", "source", "lang", F.col("about.topic").cast("string").alias("topic"), "about.tokens", "draw"),
         "described",
     ).where("tokens > 0")
-    tokens = stage(described.groupBy(*DIMENSION_COLUMNS).agg(F.sum("tokens").alias("tokens")), "tokens")
-    fitted = stage(fit_mix(tokens, targets, kept_tokens, flattening), "mix")
+    tokens = written_once(described.groupBy(*DIMENSION_COLUMNS).agg(F.sum("tokens").alias("tokens")), "tokens")
+    fitted = written_once(fit_mix(tokens, targets, kept_tokens, flattening), "mix")
     return (
         described.join(fitted, list(DIMENSION_COLUMNS))
         .where("draw < probability")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadside.llm.components import connected_components
-from roadside.llm.text import stage
+from roadside.session import written_once
 
 FINGERPRINT_BITS = 64
 HASH_SEED = 42
@@ -107,7 +107,7 @@ def near_links(prints: DataFrame, max_bits: int = 2, pairwise_group: int = PAIRW
         ),
     )
     sizes = keys.groupBy("choice", "blocks").agg(F.count("*").alias("size")).where("size > 1")
-    shared = stage(keys.join(sizes, ["choice", "blocks"]), "blocks")
+    shared = written_once(keys.join(sizes, ["choice", "blocks"]), "blocks")
     small = shared.where(F.col("size") <= pairwise_group)
     other = small.select("choice", "blocks", F.col("fingerprint").alias("b"))
     pairs = (
@@ -148,19 +148,19 @@ def near_duplicate_groups(
     their row.  A row without an id belongs to its group but never names it; a
     group without any id has a null ``component_id``.
     """
-    prints = stage(
+    prints = written_once(
         docs.select(
             F.col(id_column).alias("id"), fingerprint(F.col(text_column), shingle).alias("fingerprint")
         ),
         "fingerprints",
     )
-    nodes = stage(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "nodes")
+    nodes = written_once(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "nodes")
     roots = connected_components(near_links(nodes.select("fingerprint"), max_bits, pairwise_group))
     members = nodes.join(
         roots.select(F.col("node").alias("fingerprint"), "root"), "fingerprint", "left"
     ).withColumn("root", F.coalesce("root", "fingerprint"))
     lowest = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = stage(members.join(lowest, "root").select("fingerprint", "component_id"), "components")
+    named = written_once(members.join(lowest, "root").select("fingerprint", "component_id"), "components")
     return prints.join(named, "fingerprint").select(
         F.col("id").alias(id_column), "fingerprint", "component_id"
     )

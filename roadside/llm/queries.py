@@ -24,8 +24,8 @@ from roadside.llm import (
     toxicity,
     warc,
 )
-from roadside.llm.text import in_fold, stage
-from roadside.session import checkpoint_root
+from roadside.llm.text import in_fold
+from roadside.session import checkpoint_root, written_once
 
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -95,7 +95,7 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Counts over every document and whether the quality rules keep it."""
-    measured = stage(
+    measured = written_once(
         _read(spark, root, "documents")
         .select("doc_id", F.col("lang").alias("stratum"), quality_rules.measure(F.col("text")).alias("measures"))
         .select("doc_id", "stratum", "measures.*"),
@@ -145,7 +145,7 @@ def archive_records(spark: SparkSession, root: str) -> DataFrame:
     pages = _read(spark, root, "pages")
     path = f"{checkpoint_root(spark)}/archives-{uuid.uuid4().hex}"
     warc.write_archives(pages, path)
-    headers = stage(
+    headers = written_once(
         warc.read_archives(spark, path).select(
             "record_id",
             "record_type",

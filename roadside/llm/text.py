@@ -1,20 +1,16 @@
-"""Pieces shared by the corpus operators: label folds, staged tables, and
-words of whole Arrow text columns as numpy arrays."""
+"""Pieces shared by the corpus operators: label folds, and words of whole Arrow text columns as numpy arrays."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadside.session import checkpoint_root
-
 # Text handled at once inside a task; a longer text is handled alone.
 SLICE_BYTES = 4 << 20
 
@@ -29,15 +25,6 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder below the shared checkpoint folder and
-    return it as read back, so that later steps neither compute it again nor
-    depend on the executors that did."""
-    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def byte_kinds(words: bytes, others: bytes = b"") -> np.ndarray:
     """Kind of each byte value: WORD, OTHER, or SEPARATOR for the rest."""
     kinds = np.zeros(256, np.uint8)
