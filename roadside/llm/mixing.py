@@ -7,6 +7,8 @@ documents are then sampled with the resulting probabilities.
 
 from __future__ import annotations
 
+from math import prod
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,9 +21,9 @@ TOPICS = 8
 # Documents that the topics are fitted to at most; all are assigned to one.
 TOPIC_SAMPLE = 5_000
 
-# Values of a dimension with a share of their own; the rest share one.
-MAX_VALUES = 100
-OTHER = "(other)"
+# Combinations of source, language and topic up to which they are raked in
+# memory; more are raked as a table, with the same result.
+CELLS_IN_MEMORY = 1 << 18
 NONE = "(none)"
 
 # Targets are the corpus's own shares to this power: below 1, small sources,
@@ -109,49 +111,99 @@ def _probabilities(tokens: np.ndarray, fitted: np.ndarray, kept: float) -> np.nd
     return np.minimum(1, high * weight)
 
 
+def _mix_in_memory(
+    tokens: DataFrame, targets: dict[str, dict[str, float]], kept: float, flattening: float
+) -> DataFrame:
+    rows = tokens.collect()
+    values = [sorted({row[c] for row in rows}) for c in DIMENSION_COLUMNS]
+    places = [{value: i for i, value in enumerate(known)} for known in values]
+    at = [tuple(place[row[c]] for place, c in zip(places, DIMENSION_COLUMNS)) for row in rows]
+    table = np.zeros([len(known) for known in values])
+    for place, row in zip(at, rows):
+        table[place] = row["tokens"]
+    shares = []
+    for axis, column in enumerate(DIMENSION_COLUMNS):
+        if own := targets.get(column):
+            share = np.array([own.get(value, 0.0) for value in values[axis]])
+        else:
+            share = table.sum(tuple(i for i in range(table.ndim) if i != axis)) ** flattening
+        shares.append(share / max(share.sum(), 1e-12))
+    chosen = _probabilities(table, rake(table, shares), kept)
+    return tokens.sparkSession.createDataFrame(
+        [(*(row[c] for c in DIMENSION_COLUMNS), float(chosen[place])) for place, row in zip(at, rows)],
+        ", ".join(f"{c} string" for c in DIMENSION_COLUMNS) + ", probability double",
+    )
+
+
+def _mix_in_tables(
+    tokens: DataFrame, targets: dict[str, dict[str, float]], kept: float, flattening: float, rounds: int = 200
+) -> DataFrame:
+    """:func:`_mix_in_memory` for any number of values: each step of a round
+    is a grouped sum, and only totals reach the driver."""
+    total = float(tokens.agg(F.sum("tokens")).first()[0])
+    wanted = {}
+    for column in DIMENSION_COLUMNS:
+        share = tokens.groupBy(column).agg(F.pow(F.sum("tokens").cast("double"), F.lit(flattening)).alias("share"))
+        if own := targets.get(column):
+            given = [(value, float(part)) for value, part in own.items()]
+            given = tokens.sparkSession.createDataFrame(given, f"{column} string, share double")
+            share = share.select(column).join(given, column)
+        share = written_once(share, "shares")
+        unit = total / max(share.agg(F.sum("share")).first()[0] or 0.0, 1e-12)
+        wanted[column] = share.select(column, (F.col("share") * unit).alias("wanted"))
+    cells = tokens.select(*DIMENSION_COLUMNS, "tokens", F.col("tokens").cast("double").alias("fitted"))
+    for _ in range(rounds):
+        scaled = cells.withColumn("before", F.col("fitted"))
+        for column in DIMENSION_COLUMNS:
+            sums = scaled.groupBy(column).agg(F.sum("fitted").alias("sum")).where("sum > 0")
+            factors = written_once(
+                sums.join(wanted[column], column).select(column, (F.col("wanted") / F.col("sum")).alias("factor")),
+                "factors",
+            )
+            scaled = scaled.join(factors, column, "left").select(
+                *DIMENSION_COLUMNS,
+                "tokens",
+                "before",
+                (F.col("fitted") * F.coalesce("factor", F.lit(0.0))).alias("fitted"),
+            )
+        scaled = written_once(scaled, "raked")
+        cells = scaled.drop("before")
+        if scaled.agg(F.sum(F.abs(F.col("fitted") - F.col("before")))).first()[0] <= 1e-6 * total:
+            break
+    # Probabilities are the weights times a scale, none above 1.  The scale
+    # rises until they keep enough tokens, or all that have a weight.
+    weight = F.col("fitted") / F.col("tokens")
+    scale = 0.0
+    while True:
+        full = weight * scale >= 1
+        certain, open_ = cells.agg(
+            F.sum(F.when(full, F.col("tokens")).otherwise(0)), F.sum(F.when(full, 0.0).otherwise(F.col("fitted")))
+        ).first()
+        higher = (kept * total - certain) / open_ if open_ > 0 else scale
+        if higher <= scale * (1 + 1e-9):
+            break
+        scale = higher
+    return cells.select(*DIMENSION_COLUMNS, F.least(F.lit(1.0), weight * scale).alias("probability"))
+
+
 def fit_mix(
     tokens: DataFrame,
     targets: dict[str, dict[str, float]] | None = None,
     kept_tokens: float = KEPT_TOKENS,
     flattening: float = FLATTENING,
+    cells_in_memory: int = CELLS_IN_MEMORY,
 ) -> DataFrame:
     """Probability of keeping a document of each ``source``, ``lang`` and
     ``topic``, from the ``tokens`` of each combination of them.
 
     ``targets`` gives the shares of a dimension's values; without it they come
-    from the corpus.  A dimension has at most MAX_VALUES values of its own,
-    those with the most tokens; the rest count as one.  So what reaches the
-    driver is bounded however many sources there are.
+    from the corpus.  Every value has a share of its own, however many there
+    are.  Where they have more than ``cells_in_memory`` combinations, these
+    stay in tables and do not reach the driver.
     """
-    targets = targets or {}
-    places, shares = {}, []
-    for column in DIMENSION_COLUMNS:
-        sums = tokens.groupBy(column).agg(F.sum("tokens").alias("tokens"))
-        top = {
-            row[column]: float(row["tokens"])
-            for row in sums.orderBy(F.desc("tokens"), column).limit(MAX_VALUES).collect()
-        }
-        rest = float(sums.agg(F.sum("tokens")).first()[0] or 0) - sum(top.values())
-        own = targets.get(column) or {v: t**flattening for v, t in {**top, OTHER: max(rest, 0.0)}.items()}
-        places[column] = {value: i for i, value in enumerate([*top, OTHER])}
-        share = np.array([own.get(value, 0.0) for value in places[column]])
-        shares.append(share / max(share.sum(), 1e-12))
-    known = [
-        F.when(F.col(c).isin(list(places[c])), F.col(c)).otherwise(OTHER).alias(f"{c}_group") for c in DIMENSION_COLUMNS
-    ]
-    cells = tokens.select("*", *known)
-    groups = [f"{c}_group" for c in DIMENSION_COLUMNS]
-    counted = cells.groupBy(*groups).agg(F.sum("tokens").alias("tokens")).collect()
-    at = [tuple(places[c][row[g]] for c, g in zip(DIMENSION_COLUMNS, groups)) for row in counted]
-    table = np.zeros([len(places[c]) for c in DIMENSION_COLUMNS])
-    for place, row in zip(at, counted):
-        table[place] = row["tokens"]
-    chosen = _probabilities(table, rake(table, shares), kept_tokens)
-    fitted = tokens.sparkSession.createDataFrame(
-        [(*(row[g] for g in groups), float(chosen[place])) for place, row in zip(at, counted)],
-        ", ".join(f"{g} string" for g in groups) + ", probability double",
-    )
-    return cells.join(F.broadcast(fitted), groups).select(*DIMENSION_COLUMNS, "probability")
+    values = tokens.agg(*(F.count_distinct(c) for c in DIMENSION_COLUMNS)).first()
+    fit = _mix_in_memory if prod(values) <= cells_in_memory else _mix_in_tables
+    return fit(tokens, targets or {}, kept_tokens, flattening)
 
 
 def sample_mix(

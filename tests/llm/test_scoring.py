@@ -142,3 +142,24 @@ def test_mix_meets_its_targets(spark):
     assert total / (4000 * 43) == pytest.approx(0.2, abs=0.03)
     assert mix.select("doc.*").columns == docs.columns
     assert mixing.sample_mix(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("cells_in_memory", [mixing.CELLS_IN_MEMORY, 0])
+def test_every_source_has_its_own_share(spark, cells_in_memory):
+    """Also the smallest of many sources, with and without given targets."""
+    rows = [(f"s{i}", lang, "0", 1000 // (i + 1) + 1) for i in range(150) for lang in ("de", "en")]
+    tokens = spark.createDataFrame(rows, "source string, lang string, topic string, tokens long")
+
+    def kept(**options):
+        fitted = mixing.fit_mix(tokens, cells_in_memory=cells_in_memory, **options).collect()
+        chances = {(r["source"], r["lang"]): r["probability"] for r in fitted}
+        assert len(chances) == len(rows)
+        return {s: sum(n * chances[s, lang] for source, lang, _, n in rows if source == s) for s, *_ in rows}
+
+    even = kept(targets={"source": {f"s{i}": 1 for i in range(150)}}, kept_tokens=0.01)
+    assert list(even.values()) == pytest.approx([sum(r[3] for r in rows) * 0.01 / 150] * 150, rel=1e-3)
+    last = kept(targets={"source": {"s149": 1.0}}, kept_tokens=0.5)
+    assert last["s149"] == pytest.approx(14) and sum(last.values()) == pytest.approx(14)
+    own = kept(kept_tokens=0.1)
+    assert own["s149"] / own["s0"] == pytest.approx((14 / 2002) ** 0.7, rel=1e-3)
+    assert sum(kept(kept_tokens=0.9).values()) == pytest.approx(0.9 * sum(r[3] for r in rows), rel=1e-6)
