@@ -64,8 +64,8 @@ def learn_languages(
 ) -> LanguageModel:
     """Cut each language's sample from ``docs`` (``text``, ``lang``).
 
-    Documents are counted per language and drawn by the hash of their text,
-    so that copies are drawn together and then used once.  At most
+    Different texts are counted per language and drawn by their hash, so that
+    copies are drawn together, used once and do not lower the others' chance.  At most
     ``sample_documents`` per language share its ``dictionary_bytes``.  Rows
     without text or language teach nothing.
     """
@@ -74,8 +74,8 @@ def learn_languages(
     )
     share = dictionary_bytes // sample_documents
     # One row per language, each of which has a whole dictionary in the model.
-    counts = known.groupBy("lang").agg(F.count("*").alias("n"))
-    # Twice the wanted documents are let through on average, then the first kept.
+    counts = known.groupBy("lang").agg(F.approx_count_distinct("draw", 0.02).alias("n"))
+    # Twice the wanted texts are let through on average, then the first kept.
     let_through = F.pmod("draw", F.lit(1 << 30)) < F.lit(2.0 * sample_documents * (1 << 30)) / F.col("n")
     start = F.greatest(F.lit(1), F.floor((F.length("text") - share) / 2).cast("int"))
     drawn = (

@@ -75,6 +75,15 @@ def test_undetermined_languages_and_ties(spark):
     assert language_id.learn_languages(docs).samples == {}
 
 
+def test_copies_do_not_thin_out_a_language(spark):
+    word = F.translate(F.md5(F.col("id").cast("string")), "0123456789", "ghijklmnop")
+    docs = spark.range(100_000).select(
+        F.when(F.col("id") < 500, word).otherwise("copy").alias("text"), F.lit("en").alias("lang")
+    )
+    sample = language_id.learn_languages(docs).samples["en"]
+    assert len(set(sample.split())) == language_id.SAMPLE_DOCUMENTS
+
+
 def brute_measures(text):
     import re
 
