@@ -31,14 +31,21 @@ SKIPPED = "script|style|noscript|template|svg|math|iframe|object|canvas|select|t
 # Elements around main text that hold something else.
 BOILERPLATE_TAGS = frozenset(["nav", "footer", "aside", "form", "menu", "dialog", "fieldset", "figcaption"])
 
-# Words in class, id and role attributes that mark such parts.
-BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|sidebar|aside|widget|"
+# Names in class, id and role attributes that mark such parts.  All words of a
+# name must fit: "site-header" is a header, "has-sidebar" is no sidebar.
+_PART = (
+    r"(?:nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|sidebar|aside|widgets?|"
     r"ads?|advert(?:isement|s)?|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notice|alert|popup|modal|"
     r"newsletter|subscribe|subscription|signup|login|share|sharing|social|related|recommended|comments?|disqus|"
-    r"reply|replies|respond|complementary|contentinfo|search|tags?|pagination|pager|copyright|legal|disclaimer)"
-    r"(?:$|[\s_-])",
-    re.IGNORECASE,
+    r"reply|replies|respond|complementary|contentinfo|search|tags?(?![_-]+\d)|pagination|pager|copyright|legal|disclaimer)"
+)
+_NEUTRAL = (
+    r"(?:site|page|main|top|bottom|primary|secondary|global|area|list|items?|box|bar|block|section|container|wrapper|"
+    r"wrap|inner|outer|group|slot|unit|form|links?|buttons?|icons?|media|posts?|articles?|stories|text|title|\d+)"
+)
+_WORD_END = r"(?![^\s_-])"
+BOILERPLATE_NAMES = re.compile(
+    rf"(?<!\S)(?:{_NEUTRAL}[_-]+)*+{_PART}{_WORD_END}(?:[_-]+(?:{_PART}|{_NEUTRAL}){_WORD_END})*+(?!\S)", re.IGNORECASE
 )
 
 MAIN_TAGS = frozenset(["article", "main"])
@@ -68,10 +75,12 @@ _TOKEN = re.compile(
     rf"|<(/?)([a-z][^\s/<>]*)({_ATTRIBUTES})>|<(/?)([a-z][^\s/<>]*)([^<>]*)>|<[!?/][^<>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
-BOILERPLATE, UNKNOWN, MAIN = -1, 0, 1
+# What is around a block.  Main text may begin again within WRAPPED, not within
+# BOILERPLATE.
+BOILERPLATE, WRAPPED, UNKNOWN, MAIN = -2, -1, 0, 1
 
 
 class Block(NamedTuple):
@@ -81,16 +90,27 @@ class Block(NamedTuple):
     region: int
 
 
-def _place(tag: str, attributes: str, around: int) -> int:
-    """Whether an element holds main text, given what is around it."""
-    if around == BOILERPLATE or tag in BOILERPLATE_TAGS or _HIDDEN.search(attributes):
+def _place(tag: str, attributes: str, around: int, main_before: bool) -> int:
+    """Whether an element holds main text, given what is around it and whether
+    the page had an article or main element before.
+
+    A part that is named like boilerplate, or a form, may be wrapped around
+    the whole page: an article or main element in it is main text, unless the
+    part follows main text, as comments do.
+    """
+    if around == BOILERPLATE:
         return BOILERPLATE
-    if tag == "header" and around != MAIN:
+    given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    if given.get("hidden", "false").lower() != "false" or _NOT_SHOWN.search(given.get("style", "")):
         return BOILERPLATE
+    wrapped = BOILERPLATE if main_before else WRAPPED
+    if tag in BOILERPLATE_TAGS:
+        return wrapped if tag in ("form", "fieldset") else BOILERPLATE
+    if tag == "header" and around != MAIN:
+        return wrapped
     if tag not in ("html", "body"):
-        for name in _NAMES.findall(attributes):
-            if BOILERPLATE_NAMES.search("".join(name)):
-                return BOILERPLATE
+        if any(BOILERPLATE_NAMES.search(given.get(name, "")) for name in ("class", "id", "role")):
+            return wrapped
     return MAIN if tag in MAIN_TAGS else around
 
 
@@ -101,7 +121,7 @@ def blocks(page: str) -> list[Block]:
     open_: list[tuple[str, int, int]] = [("", UNKNOWN, 0)]
     pieces: list[str] = []
     linked: list[str] = []
-    in_link, regions, at = False, 0, 0
+    in_link, main_before, regions, at = False, False, 0, 0
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
@@ -140,7 +160,8 @@ def blocks(page: str) -> list[Block]:
         if tag in VOID:
             continue
         _, around, region = open_[-1]
-        place = _place(tag, token[4] or token[7] or "", around)
+        place = _place(tag, token[4] or token[7] or "", around, main_before)
+        main_before = main_before or place == MAIN
         if place != around:
             regions += 1
             region = regions
@@ -152,7 +173,7 @@ def blocks(page: str) -> list[Block]:
 
 def _decide(block: Block) -> int:
     """First pass: MAIN, BOILERPLATE, or UNKNOWN for a short block."""
-    if block.place == BOILERPLATE or block.link_share > MANY_LINKS:
+    if block.place in (BOILERPLATE, WRAPPED) or block.link_share > MANY_LINKS:
         return BOILERPLATE
     words = block.text.lower().split()
     if len(words) < LONG_BLOCK:

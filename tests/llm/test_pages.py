@@ -62,6 +62,33 @@ def test_page_without_an_article():
     assert html_extraction.main_text(text) == "The cat sat on the mat and it was happy in the house.\nOk."
 
 
+PROSE = "The cat sat on the mat and it was happy in the house."
+
+
+def test_names_of_a_wrapper_do_not_discard_the_page():
+    for page in [
+        f'<body class="overflow-hidden"><p>{PROSE}</body>',
+        f'<div class="layout has-sidebar"><p>{PROSE}</div>',
+        f'<div class="content with-sidebar" aria-hidden="false"><p>{PROSE}</div>',
+        f'<article class="post tag-news"><p>{PROSE}</article>',
+        f'<div id="header"><article><p>{PROSE}</article><article><p>{PROSE}</article></div>',
+        f'<form class="search"><main><p>{PROSE}</main></form>',
+    ]:
+        assert set(html_extraction.main_text(page).split("\n")) == {PROSE}, page
+
+
+def test_parts_that_are_not_main_text():
+    for part in [
+        f"<div hidden><article>{PROSE}</article></div>",
+        f'<div style="display: none"><main>{PROSE}</main></div>',
+        f'<div class="wide site-header">{PROSE}</div>',
+        f'<div class="header-navigation">{PROSE}</div>',
+        f'<div id="comments"><article>{PROSE}</article></div>',
+        f"<aside><article>{PROSE}</article></aside>",
+    ]:
+        assert html_extraction.main_text(f"<article>Main.</article>{part}") == "Main.", part
+
+
 def test_odd_pages_end_quickly():
     for page in [None, "", "<", "<" * 100_000, '<a "' * 50_000, "<!--" * 50_000, "<div>" * 20_000, "<script>x"]:
         assert isinstance(html_extraction.main_text(page), str)
