@@ -26,7 +26,7 @@ STOP_WORDS = frozenset(
 )
 
 # Elements that never hold main text, with all they contain.
-SKIPPED = "script|style|noscript|template|svg|math|iframe|object|canvas|select|textarea|button|head|title"
+SKIPPED = "script|style|noscript|template|svg|math|iframe|object|canvas|select|textarea|button|title"
 
 # Elements around main text that hold something else.
 BOILERPLATE_TAGS = frozenset(["nav", "footer", "aside", "form", "menu", "dialog", "fieldset", "figcaption"])
@@ -45,7 +45,8 @@ _NEUTRAL = (
 )
 _WORD_END = r"(?![^\s_-])"
 BOILERPLATE_NAMES = re.compile(
-    rf"(?<!\S)(?:{_NEUTRAL}[_-]+)*+{_PART}{_WORD_END}(?:[_-]+(?:{_PART}|{_NEUTRAL}){_WORD_END})*+(?!\S)", re.IGNORECASE
+    rf"(?<!\S)(?:{_NEUTRAL}[_-]+)*+{_PART}{_WORD_END}"
+    rf"(?:[_-]+(?:{_PART}|{_NEUTRAL}){_WORD_END})*+(?!\S)", re.IGNORECASE
 )
 
 MAIN_TAGS = frozenset(["article", "main"])
@@ -71,7 +72,8 @@ MANY_LINKS = 0.4
 # at the rest of the page.
 _ATTRIBUTES = r"(?:[^<>\"']|\"[^<\"]*\"|'[^<']*')*+"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|$)|<({SKIPPED})\b{_ATTRIBUTES}>.*?(?:</\1\s*>|$)"
+    rf"<!--.*?(?:-->|$)|<(?:svg|math)(?=[\s/]){_ATTRIBUTES}(?<=/)>"
+    rf"|<({SKIPPED})(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|$)"
     rf"|<(/?)([a-z][^\s/<>]*)({_ATTRIBUTES})>|<(/?)([a-z][^\s/<>]*)([^<>]*)>|<[!?/][^<>]*>",
     re.IGNORECASE | re.DOTALL,
 )
@@ -108,7 +110,7 @@ def _place(tag: str, attributes: str, around: int, main_before: bool) -> int:
         return wrapped if tag in ("form", "fieldset") else BOILERPLATE
     if tag == "header" and around != MAIN:
         return wrapped
-    if tag not in ("html", "body"):
+    if tag not in ("html", "head", "body"):
         if any(BOILERPLATE_NAMES.search(given.get(name, "")) for name in ("class", "id", "role")):
             return wrapped
     return MAIN if tag in MAIN_TAGS else around

@@ -89,6 +89,17 @@ def test_parts_that_are_not_main_text():
         assert html_extraction.main_text(f"<article>Main.</article>{part}") == "Main.", part
 
 
+def test_elements_without_an_end_tag():
+    for page in [
+        f'<article><svg class="icon"/><p>{PROSE}</article>',
+        f"<article><svg><path d='M0'/></svg><math/><p>{PROSE}</article>",
+        f"<html><head><meta charset=utf-8><title>T</title><script>'<p>'</script><body><p>{PROSE}",
+        f"<head><title>T</title><p>{PROSE}",
+        f"<article><button-row></button-row><p>{PROSE}</article>",
+    ]:
+        assert html_extraction.main_text(page) == PROSE, page
+
+
 def test_odd_pages_end_quickly():
     for page in [None, "", "<", "<" * 100_000, '<a "' * 50_000, "<!--" * 50_000, "<div>" * 20_000, "<script>x"]:
         assert isinstance(html_extraction.main_text(page), str)
