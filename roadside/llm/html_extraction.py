@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Common words of running text in English, French, German and Spanish.
+# Common words of running text in English, French, German and Spanish.  They
+# tell running text from lists only on pages in these languages.
 STOP_WORDS = frozenset(
     """
     the of and to in a is that it for was on with as be by this are at from or an not have you they
@@ -68,6 +69,11 @@ MANY_STOP_WORDS = 0.2
 FEW_STOP_WORDS = 0.05
 MANY_LINKS = 0.4
 
+# Letters of other scripts than Latin, and those written without spaces, of
+# which about two make a word.
+_OTHER_LETTERS = re.compile(r"[^\W\d_\u0000-\u024f\u1e00-\u1eff]")
+_UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
+
 # A tag ends before the next "<", so that unclosed quotes cost no second look
 # at the rest of the page.
 _ATTRIBUTES = r"(?:[^<>\"']|\"[^<\"]*\"|'[^<']*')*+"
@@ -173,17 +179,44 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
-def _decide(block: Block) -> int:
-    """First pass: MAIN, BOILERPLATE, or UNKNOWN for a short block."""
-    if block.place in (BOILERPLATE, WRAPPED) or block.link_share > MANY_LINKS:
-        return BOILERPLATE
-    words = block.text.lower().split()
-    if len(words) < LONG_BLOCK:
-        return UNKNOWN
-    stop_words = sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words) / len(words)
-    if block.place == MAIN or stop_words >= MANY_STOP_WORDS:
-        return MAIN
-    return BOILERPLATE if stop_words < FEW_STOP_WORDS else UNKNOWN
+def _decide(found: list[Block]) -> list[int]:
+    """First pass: MAIN, BOILERPLATE, or UNKNOWN for a short block.
+
+    Stop words decide long blocks outside main elements.  Where most of their
+    words are in blocks with few of them, or a block is in another script, the
+    language is not one of theirs, and long blocks with few links are main text.
+    """
+    labels, shares = [], {}
+    known = other = 0
+    for i, block in enumerate(found):
+        labels.append(UNKNOWN)
+        if block.place in (BOILERPLATE, WRAPPED) or block.link_share > MANY_LINKS:
+            labels[i] = BOILERPLATE
+            continue
+        words = block.text.lower().split()
+        length = len(words)
+        if not block.text.isascii():
+            length += len(_UNSPACED.findall(block.text)) // 2
+        if length < LONG_BLOCK:
+            continue
+        share = sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words) / len(words)
+        if block.place == MAIN or share >= MANY_STOP_WORDS:
+            labels[i] = MAIN
+        elif 2 * len(_OTHER_LETTERS.findall(block.text)) > sum(map(str.isalpha, block.text)):
+            labels[i] = MAIN
+            continue
+        else:
+            shares[i] = share
+        if share >= MANY_STOP_WORDS:
+            known += length
+        else:
+            other += length
+    for i, share in shares.items():
+        if other > known:
+            labels[i] = MAIN
+        elif share < FEW_STOP_WORDS:
+            labels[i] = BOILERPLATE
+    return labels
 
 
 def main_text(page: str | None) -> str:
@@ -195,7 +228,7 @@ def main_text(page: str | None) -> str:
     empty page, or one without main text, gives ''.
     """
     found = blocks(page or "")
-    first = [_decide(block) for block in found]
+    first = _decide(found)
     labels = list(first)
     distance = [len(found) + 1] * len(found)
     for order in (range(len(found)), reversed(range(len(found)))):

@@ -100,6 +100,21 @@ def test_elements_without_an_end_tag():
         assert html_extraction.main_text(page) == PROSE, page
 
 
+def test_pages_in_other_languages():
+    for text in [
+        "Кошка сидела на коврике у окна, и ей было тепло и хорошо в этом старом доме.",
+        "Kot siedział na macie przy oknie i było mu ciepło oraz dobrze w tym starym domu.",
+        "Il gatto era seduto sul tappeto vicino alla finestra e stava bene nella vecchia casa.",
+        "猫は窓のそばの敷物の上に座っていて、古い家の中はとても暖かくて気持ちがよかった。",
+    ]:
+        page = f"<ul><li><a href=1>Home</a></ul><div><p>{text}<p>{text}</div>"
+        assert html_extraction.main_text(page) == f"{text}\n{text}"
+    cyrillic = "Кошка сидела на коврике у окна, и ей было тепло и хорошо в этом старом доме."
+    assert html_extraction.main_text(f"<p>{PROSE * 3}<p>{cyrillic}").endswith(cyrillic)
+    words = "red green blue black white pink grey brown gold silver orange purple"
+    assert html_extraction.main_text(f"<p>{PROSE * 3}<p>{words}") == PROSE * 3
+
+
 def test_odd_pages_end_quickly():
     for page in [None, "", "<", "<" * 100_000, '<a "' * 50_000, "<!--" * 50_000, "<div>" * 20_000, "<script>x"]:
         assert isinstance(html_extraction.main_text(page), str)
