@@ -7,6 +7,7 @@ documents are then sampled with the resulting probabilities.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import prod
 
 import numpy as np
@@ -18,8 +19,11 @@ from roadside.llm.vectors import DIMENSIONS, index_table, pooled_vectors
 from roadside.session import written_once
 
 TOPICS = 8
-# Documents that the topics are fitted to at most; all are assigned to one.
-TOPIC_SAMPLE = 5_000
+# Documents that the first centres are picked from; all documents move them.
+_STARTS = 1_000
+# Fixed-point unit of the sums behind the centres, so that they do not depend on
+# the order of the documents.
+_UNIT = 1 << 20
 
 # Combinations of source, language and topic up to which they are raked in
 # memory; more are raked as a table, with the same result.
@@ -35,54 +39,82 @@ KEPT_TOKENS = 0.5
 DIMENSION_COLUMNS = ("source", "lang", "topic")
 
 
-def learn_topics(docs: DataFrame, topics: int = TOPICS, sample: int = TOPIC_SAMPLE, seed: int = 11) -> np.ndarray:
+def learn_topics(docs: DataFrame, topics: int = TOPICS, seed: int = 11, rounds: int = 20) -> np.ndarray:
     """Centres of ``topics`` groups of documents with similar words: k-means
-    over pooled random index vectors of about ``sample`` documents, twice as many
-    at most, chosen by the hash of their id and text."""
-    table = index_table()
-
-    @F.arrow_udf("array<float>")
-    def pooled(texts: pa.Array) -> pa.Array:
-        return pa.array(list(pooled_vectors(texts, table)[:, :DIMENSIONS]), pa.list_(pa.float32()))
+    over the ``vector`` of every document; ``draw`` decides where it starts.
 
-    total = docs.count()
-    draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 30))
-    drawn = docs.where("text IS NOT NULL").where(draw < int(min(1.0, sample / max(total, 1)) * (1 << 30)))
-    rows = drawn.select(draw.alias("draw"), pooled("text").alias("x")).orderBy("draw", "x").limit(2 * sample).toPandas()
+    Each task adds up its own documents, so what reaches the driver in a round
+    is one sum per centre and dimension.
+    """
+    rows = docs.select("draw", "vector").orderBy("draw", "vector").limit(_STARTS).toPandas()
     if rows.empty:
         return np.zeros((1, DIMENSIONS))
-    x = _directions(np.stack(rows["x"]))
-    rng = np.random.default_rng(seed)
-    centers = x[rng.choice(len(x), min(topics, len(x)), replace=False)]
-    for _ in range(20):
-        nearest = (x @ centers.T).argmax(1)
-        sums = np.stack([x[nearest == k].sum(0) for k in range(len(centers))])
-        centers = np.where(np.any(sums, axis=1, keepdims=True), _directions(sums), centers)
+    x = np.unique(_directions(np.stack(rows["vector"]).astype(np.float64)), axis=0)
+    centers = x[np.random.default_rng(seed).choice(len(x), min(topics, len(x)), replace=False)]
+    before = None
+    for _ in range(rounds):
+        sums = _sums_by_center(docs, centers)
+        if before is not None and np.array_equal(sums, before):
+            break
+        centers, before = np.where(np.any(sums, axis=1, keepdims=True), _directions(sums), centers), sums
     return centers
 
 
+def _sums_by_center(docs: DataFrame, centers: np.ndarray) -> np.ndarray:
+    """Sum of the directions of the documents nearest to each centre."""
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(centers.shape, np.int64)
+        for batch in batches:
+            x = _directions(_matrix(batch.column(0)))
+            nearest = (x @ centers.T).argmax(1)
+            units = np.rint(x * _UNIT).astype(np.int64)
+            for k in range(len(centers)):
+                sums[k] += units[nearest == k].sum(0)
+        yield pa.RecordBatch.from_pydict({"place": np.arange(sums.size), "part": sums.ravel()})
+
+    parts = docs.select("vector").mapInArrow(partial, "place bigint, part bigint")
+    sums = np.zeros(centers.size)
+    for row in parts.groupBy("place").agg(F.sum("part").alias("part")).collect():
+        sums[row["place"]] = row["part"]
+    return sums.reshape(centers.shape)
+
+
 def _directions(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
 
-def topic_and_tokens(centers: np.ndarray, text: Column) -> Column:
-    """Struct of a text's ``topic`` and its number of ``tokens`` (words and
-    runs of punctuation).  A text without words has topic 0 and no tokens."""
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, DIMENSIONS).astype(np.float64)
+
+
+def vector_and_tokens(text: Column) -> Column:
+    """Struct of a text's ``vector``, pooled from the random index vectors of
+    its words, and its number of ``tokens`` (words and runs of punctuation).
+    A text without words has a vector of zeros and no tokens."""
 
     table = index_table()
 
-    @F.arrow_udf("topic int, tokens bigint")
+    @F.arrow_udf("vector array<float>, tokens bigint")
     def describe(texts: pa.Array) -> pa.Array:
         pooled = pooled_vectors(texts, table)
-        topics = (pooled[:, :DIMENSIONS] @ centers.T).argmax(1)
+        vectors = pa.array(list(pooled[:, :DIMENSIONS]), pa.list_(pa.float32()))
         tokens = np.rint(np.expm1(pooled[:, DIMENSIONS + 1].astype(np.float64)))
-        return pa.StructArray.from_arrays(
-            [pa.array(topics, pa.int32()), pa.array(tokens, pa.int64())], names=["topic", "tokens"]
-        )
+        return pa.StructArray.from_arrays([vectors, pa.array(tokens, pa.int64())], names=["vector", "tokens"])
 
     return describe(text)
 
 
+def nearest_topic(centers: np.ndarray, vector: Column) -> Column:
+    """Number of the centre that a document's vector is nearest to."""
+
+    @F.arrow_udf("int")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        return pa.array((_matrix(vectors) @ centers.T).argmax(1), pa.int32())
+
+    return nearest(vector)
+
+
 def rake(tokens: np.ndarray, targets: list[np.ndarray], rounds: int = 200) -> np.ndarray:
     """Scale ``tokens`` so that its sums along each dimension have the shares
     in ``targets``, keeping the total (iterative proportional fitting)."""
@@ -224,19 +256,19 @@ def sample_mix(
     repeated rows stay or go together.  Documents without words are never
     kept.
     """
-    centers = learn_topics(docs)
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) / F.lit(float(1 << 53))
-    # Texts are read for their words once; both uses below take the written table.
+    # Texts are read for their words once; all uses below take the written table.
     described = written_once(
         docs.select(
             F.struct(*(columns or docs.columns)).alias("doc"),
             *(F.coalesce(F.col(c).cast("string"), F.lit(NONE)).alias(c) for c in ("source", "lang")),
             draw.alias("draw"),
-            topic_and_tokens(centers, F.col("text")).alias("about"),
-        )
-        .select("doc", "source", "lang", F.col("about.topic").cast("string").alias("topic"), "about.tokens", "draw"),
+            vector_and_tokens(F.col("text")).alias("about"),
+        ).select("doc", "source", "lang", "about.vector", "about.tokens", "draw"),
         "described",
     ).where("tokens > 0")
+    topic = nearest_topic(learn_topics(described), F.col("vector")).cast("string")
+    described = described.withColumn("topic", topic).drop("vector")
     tokens = written_once(described.groupBy(*DIMENSION_COLUMNS).agg(F.sum("tokens").alias("tokens")), "tokens")
     fitted = written_once(fit_mix(tokens, targets, kept_tokens, flattening), "mix")
     return (

@@ -172,3 +172,15 @@ def test_every_source_has_its_own_share(spark, cells_in_memory):
     own = kept(kept_tokens=0.1)
     assert own["s149"] / own["s0"] == pytest.approx((14 / 2002) ** 0.7, rel=1e-3)
     assert sum(kept(kept_tokens=0.9).values()) == pytest.approx(0.9 * sum(r[3] for r in rows), rel=1e-6)
+
+
+def test_topics_are_learned_from_all_documents(spark):
+    """The centres are means of all documents, in any order of theirs."""
+    rng = np.random.default_rng(3)
+    x = np.repeat(np.eye(mixing.DIMENSIONS)[:2], 3000, axis=0) + rng.normal(0, 0.05, (6000, mixing.DIMENSIONS))
+    rows = [(float(i / 6000), row.tolist()) for i, row in zip(rng.permutation(6000), x)]
+    docs = spark.createDataFrame(rows, "draw double, vector array<float>")
+    centers = mixing.learn_topics(docs, topics=2)
+    means = [mixing._directions(mixing._directions(part).sum(0, keepdims=True))[0] for part in (x[:3000], x[3000:])]
+    assert sorted(centers.tolist(), reverse=True) == [pytest.approx(m, abs=1e-5) for m in means]
+    assert np.array_equal(mixing.learn_topics(docs.repartition(5), topics=2), centers)
