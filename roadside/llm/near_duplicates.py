@@ -130,6 +130,16 @@ def near_links(prints: DataFrame, max_bits: int = 2, pairwise_group: int = PAIRW
     return pairs.unionAll(between)
 
 
+def _members(prints: DataFrame, order: Column, max_bits: int, pairwise_group: int) -> DataFrame:
+    """Each ``fingerprint`` with the ``root`` of its component and the
+    ``first`` of its rows by ``order``."""
+    nodes = written_once(prints.groupBy("fingerprint").agg(F.min(order).alias("first")), "nodes")
+    roots = connected_components(near_links(nodes.select("fingerprint"), max_bits, pairwise_group))
+    return nodes.join(
+        roots.select(F.col("node").alias("fingerprint"), "root"), "fingerprint", "left"
+    ).withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     shingle: int = 3,
@@ -154,12 +164,8 @@ def near_duplicate_groups(
         ),
         "fingerprints",
     )
-    nodes = written_once(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "nodes")
-    roots = connected_components(near_links(nodes.select("fingerprint"), max_bits, pairwise_group))
-    members = nodes.join(
-        roots.select(F.col("node").alias("fingerprint"), "root"), "fingerprint", "left"
-    ).withColumn("root", F.coalesce("root", "fingerprint"))
-    lowest = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    members = _members(prints, F.col("id"), max_bits, pairwise_group)
+    lowest = members.groupBy("root").agg(F.min("first").alias("component_id"))
     named = written_once(members.join(lowest, "root").select("fingerprint", "component_id"), "components")
     return prints.join(named, "fingerprint").select(
         F.col("id").alias(id_column), "fingerprint", "component_id"
@@ -171,15 +177,23 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -
     the smallest ``doc_id``.
 
     Of repeated rows with that id one stays; a group without any id keeps one
-    row too.  All columns are returned as they came.
+    row too.  Different texts that share an id are told apart by their hash.
+    All columns are returned as they came.
     """
-    groups = near_duplicate_groups(docs, shingle, max_bits)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    first = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    lost = groups.where("component_id IS NULL").select("fingerprint").distinct()
-    unnamed = docs.where("doc_id IS NULL").withColumn("__fingerprint", fingerprint(F.col("text"), shingle))
-    return first.unionByName(
-        unnamed.join(lost.withColumnRenamed("fingerprint", "__fingerprint"), "__fingerprint", "left_semi")
-        .dropDuplicates(["__fingerprint"])
-        .drop("__fingerprint")
+    no_id = F.col("doc_id").isNull()
+    keys = {
+        "__id": F.coalesce(F.col("doc_id").cast("string"), F.lit("")),
+        "__text": F.xxhash64(no_id, F.col("text")),
+    }
+    keyed = docs.withColumns(keys)
+    prints = written_once(
+        keyed.select(
+            F.struct(no_id.alias("no_id"), "doc_id", "__id", "__text").alias("row"),
+            fingerprint(F.col("text"), shingle).alias("fingerprint"),
+        ),
+        "fingerprints",
     )
+    members = _members(prints, F.col("row"), max_bits, PAIRWISE_GROUP)
+    first = members.groupBy("root").agg(F.min("first").alias("row"))
+    kept = written_once(first.select("row.__id", "row.__text"), "kept")
+    return keyed.join(kept, list(keys), "left_semi").dropDuplicates(list(keys)).drop(*keys)

@@ -132,6 +132,13 @@ def test_one_document_of_each_near_duplicate_group_stays(spark):
     assert near_duplicates.drop_near_duplicates(rows.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    clean, copied = "one clean text about the sea and its fish", "another text that has a copy under a higher id"
+    rows = spark.createDataFrame([(1, clean), (1, copied), (2, copied), (0, "first"), (3, "first")], "doc_id long, text string")
+    kept = near_duplicates.drop_near_duplicates(rows).collect()
+    assert sorted(tuple(r) for r in kept) == [(0, "first"), (1, copied), (1, clean)]
+
+
 def test_suffix_array_matches_equal_brute_force():
     rng = random.Random(3)
     for _ in range(150):
