@@ -7,12 +7,14 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadside.llm import (
+    byte_pairs,
     decontamination,
     html_extraction,
     language_id,
@@ -182,3 +184,17 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     return pages.select("page_id", "url", html_extraction.extract(F.col("html")).alias("text")).withColumn(
         "n_chars", F.length("text").cast("bigint")
     )
+
+
+def token_digests(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document as token ids and back.  ``tokenizers`` is the folder with
+    the vocabulary, by default the one that ``TOKENIZER_DIR`` names."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    ranks = byte_pairs.read_ranks(f"{folder}/byte_bpe_multi_50k.tiktoken")
+    encoded = _read(spark, root, "documents").select("doc_id", byte_pairs.encode(ranks, F.col("text")).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode(ranks, F.col("ids")), 256).alias("decoded_sha256"),
+    )
