@@ -30,6 +30,7 @@ WEATHER_METRICS = [
 ]
 METRICS_COLUMNS = KEYS + ["daily_sales"] + WEATHER_METRICS
 
+READING_KEYS = ["postal_code", "country", "date_valid_std"]
 READING_COLUMNS = [
     "postal_code", "country", "date_valid_std", "city_name",
     "avg_temperature_air_2m_f", "tot_precipitation_in", "max_wind_speed_100m_mph",
@@ -72,6 +73,24 @@ def city_weather_readings(
     ).select(*READING_COLUMNS, "country_desc")
 
 
+def latest_revisions(revisions: DataFrame) -> DataFrame:
+    """The whole row with the largest ``revision_id`` per postal code, country
+    and date; equal ids are told apart by the remaining columns."""
+    columns = [c for c in revisions.columns if c != "revision_id"]
+    return (
+        revisions.groupBy(*READING_KEYS)
+        .agg(F.max(F.struct("revision_id", *columns)).alias("latest"))
+        .select("latest.*")
+    )
+
+
+def revised_history(history_day: DataFrame, latest: DataFrame) -> DataFrame:
+    """``history_day`` with the readings of ``latest`` in place of all those of
+    the same postal code, country and date, or added where there are none."""
+    kept = history_day.join(latest.select(*READING_KEYS), READING_KEYS, "left_anti")
+    return kept.select(*history_day.columns).unionByName(latest.select(*history_day.columns))
+
+
 def daily_weather(readings: DataFrame, functions_db: str | None = None) -> DataFrame:
     """Average weather per date, city and country over the city's postal codes.
 

@@ -31,6 +31,15 @@ HEADER_COLUMNS = [
     "order_id", "truck_id", "location_id", "order_ts", "order_amount",
     "order_tax_amount", "order_discount_amount", "order_total",
 ]
+# The columns of each input that the view depends on.
+INPUT_COLUMNS = {
+    "order_detail": DETAIL_COLUMNS,
+    "order_header": HEADER_COLUMNS,
+    "truck": ["truck_id", "primary_city", "region", "country", "franchise_flag", "franchise_id"],
+    "franchise": ["franchise_id", "first_name", "last_name"],
+    "locations": ["location_id"],
+    "menu": ["menu_item_id", "truck_brand_name", "menu_type", "menu_item_name"],
+}
 
 
 def dimension_frames(
@@ -45,16 +54,14 @@ def dimension_frames(
     within the row bound for broadcast (no check and no hint when the bound
     is None).  ``row_counts``, when the caller knows them (for example from a
     load log), replace the counting job."""
-    truck_d = truck.select(
-        "truck_id", "primary_city", "region", "country", "franchise_flag", "franchise_id"
-    )
+    truck_d = truck.select(*INPUT_COLUMNS["truck"])
     franchise_d = franchise.select(
         "franchise_id",
         F.col("first_name").alias("franchisee_first_name"),
         F.col("last_name").alias("franchisee_last_name"),
     )
     locations_d = locations.select("location_id")
-    menu_d = menu.select("menu_item_id", "truck_brand_name", "menu_type", "menu_item_name")
+    menu_d = menu.select(*INPUT_COLUMNS["menu"])
     if max_broadcast_rows is None:
         return truck_d, franchise_d, locations_d, menu_d
     if row_counts is not None:

@@ -1,29 +1,33 @@
 """Change feeds: the flattened view's, derived from loads, and the orders
 table's, written by its upserts.
 
-The view feed needs no stored images.  Raw tables only grow, one committed
-load at a time, so the rows the view gained between loads ``a`` and ``b``
-are the telescoping sum of delta joins (one term per input that changed)::
+The view feed needs no stored images.  Raw tables change one committed load at
+a time, so the difference of the view between loads ``a`` and ``b`` is the
+telescoping sum of delta joins (one term per input that changed)::
 
     V(b) - V(a) = sum_i  T1(a) .. T(i-1)(a)  x  dTi(a, b]  x  T(i+1)(b) .. T6(b)
 
 This finds lines whose header arrives a load later, which a join of the two
-deltas alone would miss, and keeps no join state between batches.
+deltas alone would miss, and keeps no join state between batches.  Where a load
+replaced rows, a delta also has rows that count negatively; what remains of the
+sum below zero are the rows that the view lost.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadside.operators.pos import POS_COLUMNS, dimension_frames, flatten_orders
+from roadside.operators.pos import INPUT_COLUMNS, POS_COLUMNS, dimension_frames, flatten_orders
 from roadside.plans.lake import Lake
+from roadside.session import written_once
 from roadside.sources.loading import (
     LOAD_LOG,
     committed_load_id,
     committed_row_counts,
+    raw_changes,
     raw_rows,
 )
 
@@ -33,7 +37,7 @@ FACT_TABLES = {"order_detail": "order_header", "order_header": "order_detail"}
 
 
 def _changed_tables(lake: Lake, after: int, upto: int) -> set[str]:
-    """Raw tables that committed loads in (after, upto] added rows to."""
+    """Raw tables that committed loads in (after, upto] brought rows for."""
     changed = set()
     for rec in lake.log_records(LOAD_LOG):
         if after < int(rec["load_id"]) <= upto:
@@ -55,57 +59,95 @@ def _dims(lake: Lake, frames: dict[str, DataFrame], version: int):
     )
 
 
-def view_rows(lake: Lake, upto: int | None = None) -> DataFrame:
-    """The flattened view over the raw tables as of load ``upto``."""
+def view_rows(lake: Lake, upto: int | None = None, lines: DataFrame | None = None) -> DataFrame:
+    """The flattened view over the raw tables as of load ``upto``, optionally
+    only of the order lines whose ``order_detail_id`` is in ``lines``."""
     upto = committed_load_id(lake) if upto is None else upto
     frames = _snapshot(lake, upto)
+    if lines is not None:
+        frames["order_detail"] = frames["order_detail"].join(lines, "order_detail_id", "left_semi")
+    return flatten_orders(*[frames[t] for t in VIEW_INPUTS], dims=_dims(lake, frames, upto))
+
+
+# How an order table is reached from each dimension: its keys, from the
+# dimension on, and the tables they lead to.
+_PATHS = {
+    "truck": [("truck_id", "order_header")],
+    "franchise": [("franchise_id", "truck"), ("truck_id", "order_header")],
+    "locations": [("location_id", "order_header")],
+    "menu": [("menu_item_id", "order_detail")],
+}
+
+
+def _term(lake: Lake, table: str, delta: DataFrame, frames: dict[str, DataFrame], upto: int) -> DataFrame:
+    """The view over ``frames``, with ``delta`` in place of ``table``."""
+    frames = frames | {table: delta}
+    if table in FACT_TABLES:
+        # Lines and headers join on order_id, so the other fact table only
+        # needs the delta's id range.  Loads are written sorted by
+        # order_id and ids grow over time, so this skips old files.
+        lo, hi = delta.agg(F.min("order_id"), F.max("order_id")).first()
+        other = FACT_TABLES[table]
+        frames[other] = (
+            frames[other].where(F.col("order_id").between(lo, hi)) if lo is not None else frames[other].limit(0)
+        )
+    else:
+        # Only orders that refer to the changed rows need to be shuffled.
+        changed = delta
+        for key, referring in _PATHS[table]:
+            frames[referring] = frames[referring].join(changed.select(key), key, "left_semi")
+            changed = frames[referring]
     return flatten_orders(*[frames[t] for t in VIEW_INPUTS], dims=_dims(lake, frames, upto))
 
 
 def view_delta(lake: Lake, after: int, upto: int) -> DataFrame | None:
-    """Rows the view gained from load ``after`` to load ``upto`` (a bag);
-    None when no input changed.  ``after = 0`` gives every row."""
+    """Rows the view gained and lost from load ``after`` to load ``upto`` (a
+    bag), as INSERT and DELETE in ``_action``; None when no input changed.
+    ``after = 0`` gives every row.
+
+    ``_is_update`` marks both images of a line that was replaced by another
+    version.  A row that several loads brought can lose one of its copies
+    and still be in the view.
+    """
+    inserts = [F.lit("INSERT").alias("_action"), F.lit(False).alias("_is_update")]
     if upto <= after:
         return None
     if after <= 0:
-        return view_rows(lake, upto)
+        return view_rows(lake, upto).select("*", *inserts)
     changed = _changed_tables(lake, after, upto)
-    snapshots: dict[int, dict[str, DataFrame]] = {}
-
-    def snap(version):
-        if version not in snapshots:
-            snapshots[version] = _snapshot(lake, version)
-        return snapshots[version]
-
-    terms = []
+    if not changed & set(VIEW_INPUTS):
+        return None
+    old, new = _snapshot(lake, after), _snapshot(lake, upto)
+    gained, lost = [], []
     for i, table in enumerate(VIEW_INPUTS):
         if table not in changed:
             continue
-        frames = {
-            t: (snap(after)[t] if j < i else snap(upto)[t]) for j, t in enumerate(VIEW_INPUTS)
-        }
-        delta = raw_rows(lake, table, upto=upto, after=after)
-        frames[table] = delta
-        if table in FACT_TABLES:
-            # Lines and headers join on order_id, so the other fact table only
-            # needs the delta's id range.  Loads are written sorted by
-            # order_id and ids grow over time, so this skips old files.
-            lo, hi = delta.agg(F.min("order_id"), F.max("order_id")).first()
-            other = FACT_TABLES[table]
-            frames[other] = (
-                frames[other].where(F.col("order_id").between(lo, hi))
-                if lo is not None else frames[other].limit(0)
-            )
-        # Dimension tables come from one version when only fact tables
-        # changed; otherwise each dimension's version follows the term.
-        if i < 2:
-            if "_dims" not in snapshots:
-                snapshots["_dims"] = _dims(lake, snap(upto), upto)
-            dims = snapshots["_dims"]
-        else:
-            dims = _dims(lake, frames, upto)
-        terms.append(flatten_orders(*[frames[t] for t in VIEW_INPUTS], dims=dims))
-    return reduce(DataFrame.unionAll, terms) if terms else None
+        frames = {t: old[t] if j < i else new[t] for j, t in enumerate(VIEW_INPUTS)}
+        added, removed = raw_changes(lake, table, after, upto, INPUT_COLUMNS[table])
+        if removed is not None:
+            # Comparing two versions is done once, and Spark then knows how
+            # small the difference is.
+            added, removed = written_once(added, f"{table}-gained"), written_once(removed, f"{table}-lost")
+            lost.append(_term(lake, table, removed, frames, upto))
+        gained.append(_term(lake, table, added, frames, upto))
+    rows = reduce(DataFrame.unionAll, gained)
+    if not lost:
+        return rows.select("*", *inserts)
+    return _net_changes(rows, reduce(DataFrame.unionAll, lost))
+
+
+def _net_changes(gained: DataFrame, lost: DataFrame) -> DataFrame:
+    """What remains of gained and lost rows after equal ones cancel out."""
+    signed = gained.withColumn("_n", F.lit(1)).unionAll(lost.withColumn("_n", F.lit(-1)))
+    net = signed.groupBy(*POS_COLUMNS).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+    line = Window.partitionBy("order_detail_id")
+    both = F.col("order_detail_id").isNotNull() & (F.max("_n").over(line) > 0) & (F.min("_n").over(line) < 0)
+    return net.withColumn("_is_update", both).select(
+        *POS_COLUMNS,
+        F.when(F.col("_n") > 0, "INSERT").otherwise("DELETE").alias("_action"),
+        "_is_update",
+        F.explode(F.array_repeat(F.lit(1), F.abs("_n").cast("int"))).alias("_copy"),
+    ).drop("_copy")
 
 
 def view_inputs_ready(lake: Lake) -> bool:
@@ -128,7 +170,7 @@ class ViewChangeFeed:
         self.position = int(position or 0)
 
     def pending(self) -> tuple[DataFrame | None, int]:
-        """(rows with INSERT images, position after consuming them)."""
+        """(images of gained and lost rows, position after consuming them)."""
         if not view_inputs_ready(self.lake):
             return None, self.position
         upto = committed_load_id(self.lake)
@@ -138,8 +180,8 @@ class ViewChangeFeed:
         return (
             delta.select(
                 *POS_COLUMNS,
-                F.lit("INSERT").alias("_action"),
-                F.lit(False).alias("_is_update"),
+                "_action",
+                "_is_update",
                 F.lit(upto).cast("bigint").alias("_batch_id"),
             ),
             upto,

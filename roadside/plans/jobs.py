@@ -42,9 +42,11 @@ from roadside.plans.changes import (
     TableChangeFeed,
     ViewChangeFeed,
     view_inputs_ready,
+    view_rows,
 )
 from roadside.plans.lake import Lake
 from roadside.plans.upsert import plan_upsert
+from roadside.session import written_once
 from roadside.sources import loading
 from roadside.sources.raw import Sources
 
@@ -53,6 +55,7 @@ ORDERS_CHANGES = ("harmonized", "orders_changes")
 METRICS = ("analytics", "daily_city_metrics")
 ORDERS_LOG = "orders"
 METRICS_LOG = "daily_city_metrics"
+WEATHER_REVISIONS = ("harmonized", "weather_revisions")
 PART = "_month"
 # Month partition of rows without a date.
 UNDATED = dt.date(1900, 1, 1)
@@ -208,16 +211,19 @@ def _upsert_pending(lake: Lake, as_of) -> dict | None:
             return None
         stamp = as_of_time(as_of)
         src_path = lake.staging_path(*ORDERS, f"batch-{batch}") + "/_source"
-        rows.groupBy(*POS_COLUMNS).agg(F.count("*").alias("_copies")).write.mode("overwrite").parquet(src_path)
-        source = lake.spark.read.parquet(src_path)
-        n_pending = source.agg(F.sum("_copies")).first()[0]
+        images = rows.groupBy(*POS_COLUMNS, "_action", "_is_update").agg(F.count("*").alias("_copies"))
+        images.write.mode("overwrite").parquet(src_path)
+        images = lake.spark.read.parquet(src_path)
+        lost = F.expr("_action = 'DELETE' AND NOT _is_update")
+        n_pending, n_lost = images.agg(F.sum("_copies"), F.count_if(lost)).first()
         if not n_pending:
             return None
         create_orders_table(lake)
-        source = source.drop("_copies").withColumn(PART, month_of("order_ts_date"))
+        withdrawn = _withdrawn_lines(lake, images.where(lost), position) if n_lost else None
+        source = images.where("_action = 'INSERT'").select(*POS_COLUMNS, month_of("order_ts_date").alias(PART))
         target = lake.table(*ORDERS)
         plan = plan_upsert(target, source, ORDER_KEYS, PART, STAMP, stamp, batch,
-                           source_is_distinct=True)
+                           source_is_distinct=True, withdrawn=withdrawn)
         merged_path, _, present = lake.stage(
             plan["merged"].sortWithinPartitions(PART, *ORDER_KEYS), *ORDERS, f"batch-{batch}/merged", PART
         )
@@ -249,12 +255,24 @@ def _upsert_pending(lake: Lake, as_of) -> dict | None:
     return staged
 
 
+def _withdrawn_lines(lake: Lake, lost: DataFrame, version: int) -> DataFrame:
+    """Ids of the order lines in ``lost`` that the view no longer has; others
+    only lost a repeated copy."""
+    ids = lost.select(*ORDER_KEYS).dropna().distinct()
+    present = view_rows(lake, version, ids).select(*ORDER_KEYS)
+    return written_once(ids.join(present, ORDER_KEYS, "left_anti"), "withdrawn-lines")
+
+
 # -- daily_city_metrics_update -----------------------------------------------------
 
 
 def _readings(lake: Lake, weather_root: str) -> DataFrame:
+    """Weather readings of cities, with the revisions that the lake knows."""
     src = Sources(lake.spark, weather_root)
-    return metrics.city_weather_readings(src.history_day, src.postal_codes, src.country)
+    history = src.history_day
+    if lake.exists(*WEATHER_REVISIONS):
+        history = metrics.revised_history(history, lake.table(*WEATHER_REVISIONS))
+    return metrics.city_weather_readings(history, src.postal_codes, src.country)
 
 
 def recompute_metrics(orders: DataFrame, readings: DataFrame, keys: DataFrame) -> DataFrame:
@@ -386,6 +404,37 @@ def refresh_metrics_for_dates(lake: Lake, weather_root: str, dates: Iterable[dt.
                           only_existing=True)
 
 
+def late_weather_refresh(lake: Lake, weather_root: str, revisions: DataFrame, as_of=None) -> DataFrame:
+    """Take in revised weather readings and update the stored city-days whose
+    weather they change; returns those rows without their stamp.
+
+    ``revisions`` has the columns of ``history_day`` and a ``revision_id``.  The
+    last revision of a postal code's day counts, also for later refreshes, and
+    revisions of earlier runs stay.  Sales are kept as stored, no city-day is
+    added or removed, and a second run with the same revisions changes nothing.
+    """
+    create_metrics_table(lake)
+    if lake.exists(*WEATHER_REVISIONS):
+        revisions = revisions.unionByName(lake.table(*WEATHER_REVISIONS))
+    latest = lake.save(*WEATHER_REVISIONS, metrics.latest_revisions(revisions))
+    dates = latest.select(F.col("date_valid_std").alias("date")).distinct()
+    weather = metrics.daily_weather(metrics.readings_for_dates(_readings(lake, weather_root), dates))
+    stored = lake.table(*METRICS).join(dates, "date", "left_semi")
+    before, after = F.struct(*metrics.WEATHER_METRICS), F.struct(*(F.col(f"new.{c}") for c in metrics.WEATHER_METRICS))
+    same_day = [F.col(f"stored.{c}") == F.col(f"new.{c}") for c in METRICS_KEYS]
+    compared = stored.alias("stored").join(weather.alias("new"), same_day, "left")
+    compared = compared.select("stored.*", after.alias("_new")).withColumn("_old", before)
+    changed = written_once(
+        compared.where(~F.col("_old").eqNullSafe(F.col("_new"))).select(*METRICS_KEYS, "daily_sales", "_new.*"),
+        "changed-weather",
+    )
+    if not changed.isEmpty():
+        last = _last(lake, METRICS_LOG)
+        _merge_metrics(lake, changed.select(*METRICS_KEYS), changed, as_of_time(as_of), int(last.get("batch", 0)) + 1,
+                       {"orders_position": last.get("orders_position", 0)})
+    return changed
+
+
 # -- chaining --------------------------------------------------------------------
 
 
@@ -532,7 +581,8 @@ def emit_new_lines(lake: Lake) -> DataFrame | None:
         lake.create_table(*POS_LINES, schema, "_batch_id", "bigint")
         emitted = lake.table(*POS_LINES).select("order_detail_id")
         new = (
-            rows.select(*POS_COLUMNS)
+            rows.where("_action = 'INSERT'")
+            .select(*POS_COLUMNS)
             .dropDuplicates(["order_detail_id"])
             .join(emitted, "order_detail_id", "left_anti")
             .select(*POS_COLUMNS, F.lit(seq).cast("bigint").alias("_batch_id"))

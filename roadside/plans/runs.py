@@ -173,6 +173,14 @@ def refresh_metrics_for_dates(spark: SparkSession, root: str,
     return jobs.metrics_table(lake).where(F.col("date").isin(dates)).drop(jobs.STAMP)
 
 
+def late_weather_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Stored city-days that change when revised weather arrives after the
+    whole chain ran, with their new values."""
+    lake = Lake.fresh(spark, "late-weather")
+    jobs.incremental_refresh(lake, root)
+    return jobs.late_weather_refresh(lake, root, Sources(spark, root).history_day_revisions)
+
+
 def count_pending_changes(spark: SparkSession, root: str) -> DataFrame:
     """Pending rows of the view's change feed after the initial load."""
     lake = Lake.fresh(spark, "pending")

@@ -1,7 +1,8 @@
 """Keyed upsert into a partitioned table, with change images.
 
 Matched target rows take every source column, unmatched source rows are
-inserted, and every written row is stamped.  Keys compare with plain
+inserted, and every written row is stamped.  Target rows can also be withdrawn
+by key.  Keys compare with plain
 equality, so a NULL key never matches and is always inserted.  Only the
 partitions that hold a source row, or a target row a source row replaces,
 are rewritten; the rest of the table is not read beyond its key column.
@@ -60,12 +61,14 @@ def plan_upsert(
     as_of,
     batch_id: int,
     source_is_distinct: bool = False,
+    withdrawn: DataFrame | None = None,
 ) -> dict:
     """Plan one upsert.
 
     ``target`` holds the table's rows with ``partition_col``; ``source`` the
     new rows with the same columns except the stamp (exact repeats count
-    once; pass ``source_is_distinct`` when they are already removed).  Returns the merged rows
+    once; pass ``source_is_distinct`` when they are already removed).
+    ``withdrawn`` has keys, none of them in ``source``, whose rows go.  Returns the merged rows
     of the touched partitions, the change images, the touched partition
     values and those left empty.
     """
@@ -78,6 +81,13 @@ def plan_upsert(
         *target.columns
     )
     src_keys = stamped.where(_all_keys_present(keys)).select(*keys).distinct()
+    if withdrawn is not None:
+        withdrawn = withdrawn.select(*keys)
+        src_keys = src_keys.unionByName(withdrawn)
+        if profile["range"] is not None:
+            ends = [*profile["range"], *withdrawn.agg(F.min(keys[0]), F.max(keys[0])).first()]
+            ends = [end for end in ends if end is not None]
+            profile["range"] = (min(ends), max(ends)) if ends else (None, None)
     scan = target
     if profile["range"] is not None:
         # Staged partitions are written sorted by key, so Parquet row-group
@@ -95,9 +105,12 @@ def plan_upsert(
         F.lit("INSERT").alias("_action"),
         F.coalesce(F.col("_matched"), F.lit(False)).alias("_is_update"),
     )
-    deletes = old.select(
-        *target.columns, F.lit("DELETE").alias("_action"), F.lit(True).alias("_is_update")
-    )
+    deletes = old.withColumn("_action", F.lit("DELETE")).withColumn("_is_update", F.lit(True))
+    if withdrawn is not None:
+        gone = withdrawn.withColumn("_gone", F.lit(True))
+        deletes = (
+            deletes.join(gone, keys, "left").withColumn("_is_update", F.col("_gone").isNull()).drop("_gone")
+        )
     images = inserts.unionByName(deletes).withColumn(
         "_batch_id", F.lit(batch_id).cast("bigint")
     )

@@ -4,8 +4,13 @@ A load appends the rows of files (and, for order tables, delivery years)
 not loaded before.  Each loaded row keeps the file it came from, and each
 run writes one new ``_load_id`` partition per table.  The run's record in the
 ``loads`` log lists the units (file, year) it loaded; a unit listed there is
-never loaded again, and a run that died before writing its record is redone
+not loaded again, and a run that died before writing its record is redone
 under the same load id, replacing its partial output.
+
+A corrected delivery takes the place of earlier ones: of a whole dimension
+table, or of a delivery year of an order table.  Replaced rows stay in their
+partitions, so that change feeds can tell both versions apart, but no longer
+count once the correction's record is written.
 """
 
 from __future__ import annotations
@@ -16,7 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +34,10 @@ LOAD_COL = "_load_id"
 FILE_COL = "_source_file"
 BOOKKEEPING = (LOAD_COL, FILE_COL)
 INITIAL_YEARS = (2021, 2022, 2023)
+# What a load of a table without delivery years replaces, and the name of the
+# year that rows without one belong to.
+WHOLE_TABLE = "all"
+NO_YEAR = "none"
 # Tables loaded concurrently by one load job.
 PARALLEL_LOADS = 4
 
@@ -69,24 +78,63 @@ def loaded_units(lake: Lake) -> dict[str, set[tuple]]:
 
 def committed_row_counts(lake: Lake, upto: int | None = None) -> dict[str, int]:
     """Rows per raw table over committed loads up to ``upto``, from the log:
-    a proven size bound that needs no Spark job."""
+    a proven size bound that needs no Spark job.  Rows of replaced delivery
+    years are still counted."""
     counts: dict[str, int] = {}
     for rec in lake.log_records(LOAD_LOG):
         if upto is None or int(rec["load_id"]) <= upto:
             for table, info in rec["tables"].items():
-                counts[table] = counts.get(table, 0) + int(info["rows"])
+                before = 0 if WHOLE_TABLE in info.get("replaces", ()) else counts.get(table, 0)
+                counts[table] = before + int(info["rows"])
     return counts
 
 
 def raw_table(lake: Lake, table: str, upto: int | None = None, after: int | None = None) -> DataFrame:
-    """Rows of committed loads of a raw table, optionally those with
-    ``after < _load_id <= upto``; the bookkeeping columns are kept."""
+    """A raw table as of load ``upto`` (by default the latest), optionally only
+    what loads after ``after`` brought; the bookkeeping columns are kept."""
     loads = [
         load_id
         for load_id in _loads_of(lake, table)
         if (upto is None or load_id <= upto) and (after is None or load_id > after)
     ]
-    return lake.table(_layer_of(table), table).where(F.col(LOAD_COL).isin(loads))
+    rows = lake.table(_layer_of(table), table).where(F.col(LOAD_COL).isin(loads))
+    return rows.where(_not_replaced(lake, table, upto))
+
+
+def _replacements(lake: Lake, table: str, upto: int | None) -> dict[str, int]:
+    """The last load up to ``upto`` that replaced the table or a year of it."""
+    latest = {}
+    for rec in lake.log_records(LOAD_LOG):
+        if upto is None or int(rec["load_id"]) <= upto:
+            for part in rec["tables"].get(table, {}).get("replaces", ()):
+                latest[part] = int(rec["load_id"])
+    return latest
+
+
+def _not_replaced(lake: Lake, table: str, upto: int | None) -> Column:
+    valid = F.lit(True)
+    for part, load_id in _replacements(lake, table, upto).items():
+        current = F.col(LOAD_COL) >= load_id
+        if part != WHOLE_TABLE:
+            year = F.lit(None if part == NO_YEAR else int(part))
+            current = current | ~F.col("year").eqNullSafe(year)
+        valid = valid & current
+    return valid
+
+
+def raw_changes(
+    lake: Lake, table: str, after: int, upto: int, columns: list[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """Rows that a raw table gained and lost from load ``after`` to ``upto``,
+    as far as ``columns`` tell; None when no load replaced any.
+
+    Only replaced rows and those that came instead are compared.
+    """
+    gained = raw_table(lake, table, upto, after).select(*columns)
+    if max(_replacements(lake, table, upto).values(), default=0) <= after:
+        return gained, None
+    replaced = raw_table(lake, table, after).where(~_not_replaced(lake, table, upto)).select(*columns)
+    return gained.exceptAll(replaced), replaced.exceptAll(gained)
 
 
 def _loads_of(lake: Lake, table: str) -> list[int]:
@@ -96,13 +144,22 @@ def _loads_of(lake: Lake, table: str) -> list[int]:
 
 
 def committed_rows_sql(lake: Lake, table: str) -> str:
-    """A query for the rows of a raw table's committed loads.  It looks the
-    loads up in the commit log, so a view over it follows later loads."""
-    return (
-        f"SELECT * FROM {lake.name(_layer_of(table), table)} WHERE {LOAD_COL} IN "
-        f"(SELECT seq FROM {lake.log_table()} WHERE log = '{LOAD_LOG}' "
-        f"AND get_json_object(payload, '$.tables.{table}') IS NOT NULL)"
-    )
+    """A query for the current rows of a raw table.  It looks the loads up in
+    the commit log, so a view over it follows later loads and replacements."""
+    log, info = lake.log_table(), f"'$.tables.{table}"
+    part = f"coalesce(string(year), '{NO_YEAR}')" if _is_yearly(table) else f"'{WHOLE_TABLE}'"
+    return f"""
+        SELECT * FROM {lake.name(_layer_of(table), table)}
+        WHERE {LOAD_COL} IN (
+            SELECT seq FROM {log}
+            WHERE log = '{LOAD_LOG}' AND get_json_object(payload, {info}') IS NOT NULL
+        ) AND {LOAD_COL} >= coalesce(try_element_at((
+            SELECT map_from_entries(collect_list(struct(part, latest))) FROM (
+                SELECT part, max(seq) AS latest FROM {log}
+                LATERAL VIEW explode(from_json(get_json_object(payload, {info}.replaces'), 'array<string>')) AS part
+                WHERE log = '{LOAD_LOG}' GROUP BY part
+            )
+        ), {part}), 0)"""
 
 
 def raw_rows(lake: Lake, table: str, upto: int | None = None, after: int | None = None) -> DataFrame:
@@ -127,12 +184,16 @@ def load_tables(
     selection: Iterable[tuple[str, Iterable[int] | None]],
     job: str = "load",
     frames: dict[str, DataFrame] | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Append unloaded units of the selected tables and commit one load.
 
     ``selection`` pairs each table with the delivery years to load (None for
     the whole table).  ``frames`` may supply a table's rows in place of its
-    source files.  Returns (table_name, rows_loaded) per selected table.
+    source files.  With ``replace``, files are loaded whether or not they were
+    before, in place of the table's earlier rows or those of the same delivery
+    years; a delivery without rows replaces nothing.  Returns (table_name,
+    rows_loaded) per selected table.
     """
     spark = lake.spark
     load_id = committed_load_id(lake) + 1
@@ -148,7 +209,7 @@ def load_tables(
             src = src.where(wanted | F.col("year").isNull() if None in years else wanted)
         unit_cols = [FILE_COL, "year"] if _is_yearly(table) else [FILE_COL]
         candidates = {tuple(r) for r in src.select(*unit_cols).distinct().collect()}
-        new_units = sorted(candidates - done.get(table, set()), key=repr)
+        new_units = sorted(candidates if replace else candidates - done.get(table, set()), key=repr)
         if not new_units:
             return table, 0, None
         if lake.exists(layer, table):
@@ -184,7 +245,11 @@ def load_tables(
         rows.write.mode("overwrite").partitionBy(LOAD_COL).parquet(staged)
         n = int(obs.get.get("n", 0))
         lake.publish(layer, table, LOAD_COL, staged, [load_id] if n else [])
-        return table, n, {"rows": n, "units": [list(u) for u in new_units]}
+        info = {"rows": n, "units": [list(u) for u in new_units]}
+        if replace:
+            years = {unit[1] for unit in new_units} if _is_yearly(table) else ()
+            info["replaces"] = [NO_YEAR if y is None else str(y) for y in years] or [WHOLE_TABLE]
+        return table, n, info
 
     # Tables load independently, so their jobs run side by side: small
     # dimension loads overlap the large fact-table loads.
@@ -214,6 +279,22 @@ def load_next_year(lake: Lake, source_root: str, year: int | None) -> DataFrame:
     return load_tables(lake, source_root, selection, job=f"load_next_year_{year}")
 
 
+def replace_dimensions(lake: Lake, source_root: str, tables: Iterable[str]) -> DataFrame:
+    """Load corrected files of dimension tables in place of the earlier rows."""
+    tables = list(tables)
+    if yearly := [table for table in tables if _is_yearly(table)]:
+        raise ValueError(f"delivered by year, not as a whole: {yearly}")
+    return load_tables(lake, source_root, [(t, None) for t in tables], job="replace_dimensions", replace=True)
+
+
+def replace_delivery_year(lake: Lake, source_root: str, table: str, year: int | None) -> DataFrame:
+    """Load a delivery year of an order table again, in place of its rows.
+    None stands for the rows without a year."""
+    if not _is_yearly(table):
+        raise ValueError(f"not delivered by year: {table}")
+    return load_tables(lake, source_root, [(table, [year])], job=f"replace_year_{year}", replace=True)
+
+
 def delivery_years(
     spark: SparkSession, source_root: str, loaded: Iterable[int] = INITIAL_YEARS
 ) -> list[int | None]:

@@ -30,3 +30,22 @@ def spark(tmp_path_factory):
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
     yield session
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Make the next commit to a log fail, as if the process had ended."""
+    from roadside.plans.lake import Lake
+
+    commit = Lake.commit
+
+    def arrange(log):
+        def stopped(self, name, *args):
+            if name == log:
+                monkeypatch.setattr(Lake, "commit", commit)
+                raise RuntimeError("stopped")
+            return commit(self, name, *args)
+
+        monkeypatch.setattr(Lake, "commit", stopped)
+
+    return arrange

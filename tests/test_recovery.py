@@ -14,23 +14,10 @@ from roadside.sources.raw import read_source
 from roadside.streaming import refresh
 
 
-def _stop_at(monkeypatch, log):
-    """Make the next commit to ``log`` fail, as if the process had ended."""
-    commit = Lake.commit
-
-    def stopped(self, name, *args):
-        if name == log:
-            monkeypatch.setattr(Lake, "commit", commit)
-            raise RuntimeError("stopped")
-        return commit(self, name, *args)
-
-    monkeypatch.setattr(Lake, "commit", stopped)
-
-
-def test_stopped_load_leaves_no_rows(spark, data_root, monkeypatch):
+def test_stopped_load_leaves_no_rows(spark, data_root, stop_at):
     root = f"{data_root}/sf0.001"
     lake = Lake.fresh(spark, "test-stopped-load")
-    _stop_at(monkeypatch, loading.LOAD_LOG)
+    stop_at(loading.LOAD_LOG)
     with pytest.raises(RuntimeError):
         loading.load_tables(lake, root, [("truck", None)])
     loading.load_tables(lake, root, [("menu", None)])
@@ -42,12 +29,12 @@ def test_stopped_load_leaves_no_rows(spark, data_root, monkeypatch):
     assert spark.sql(loading.committed_rows_sql(lake, "truck")).count() == trucks
 
 
-def test_streaming_aggregate_catches_up_after_a_stop(spark, data_root, monkeypatch):
+def test_streaming_aggregate_catches_up_after_a_stop(spark, data_root, stop_at):
     root = f"{data_root}/sf0.001"
     lake = Lake.fresh(spark, "test-stopped-aggregate")
     loading.load_raw_tables(lake, root)
     consume = refresh.lines_consumer(daily=True)
-    _stop_at(monkeypatch, refresh.DAILY_LOG)
+    stop_at(refresh.DAILY_LOG)
     with pytest.raises(RuntimeError):
         consume(lake)
     consume(lake)
