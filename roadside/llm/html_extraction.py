@@ -27,10 +27,10 @@ STOP_WORDS = frozenset(
 )
 
 # Elements that never hold main text, with all they contain.
-SKIPPED = "script|style|noscript|template|svg|math|iframe|object|canvas|select|textarea|button|title"
+SKIPPED = "script|style|noscript|template|svg|annotation|annotation-xml|iframe|object|canvas|select|textarea|button|title"
 
 # Elements around main text that hold something else.
-BOILERPLATE_TAGS = frozenset(["nav", "footer", "aside", "form", "menu", "dialog", "fieldset", "figcaption"])
+BOILERPLATE_TAGS = frozenset(["nav", "footer", "aside", "form", "menu", "dialog", "fieldset"])
 
 # Names in class, id and role attributes that mark such parts.  All words of a
 # name must fit: "site-header" is a header, "has-sidebar" is no sidebar.
@@ -38,17 +38,27 @@ _PART = (
     r"(?:nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|sidebar|aside|widgets?|"
     r"ads?|advert(?:isement|s)?|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notice|alert|popup|modal|"
     r"newsletter|subscribe|subscription|signup|login|share|sharing|social|related|recommended|comments?|disqus|"
-    r"reply|replies|respond|complementary|contentinfo|search|tags?(?![_-]+\d)|pagination|pager|copyright|legal|disclaimer)"
+    r"reply|replies|respond|complementary|contentinfo|search|pagination|pager)"
 )
+# Names that mark such parts only outside the main text, which may have a legal
+# section of its own.
+_OUTER_PART = r"(?:tags?(?![_-]+\d)|copyright|legal|disclaimer)"
 _NEUTRAL = (
     r"(?:site|page|main|top|bottom|primary|secondary|global|area|list|items?|box|bar|block|section|container|wrapper|"
     r"wrap|inner|outer|group|slot|unit|form|links?|buttons?|icons?|media|posts?|articles?|stories|text|title|\d+)"
 )
 _WORD_END = r"(?![^\s_-])"
-BOILERPLATE_NAMES = re.compile(
-    rf"(?<!\S)(?:{_NEUTRAL}[_-]+)*+{_PART}{_WORD_END}"
-    rf"(?:[_-]+(?:{_PART}|{_NEUTRAL}){_WORD_END})*+(?!\S)", re.IGNORECASE
-)
+
+
+def _names(part: str) -> re.Pattern:
+    return re.compile(
+        rf"(?<!\S)(?:{_NEUTRAL}[_-]+)*+{part}{_WORD_END}"
+        rf"(?:[_-]+(?:{part}|{_NEUTRAL}){_WORD_END})*+(?!\S)", re.IGNORECASE
+    )
+
+
+BOILERPLATE_NAMES = _names(_PART)
+OUTER_BOILERPLATE_NAMES = _names(f"(?:{_PART}|{_OUTER_PART})")
 
 MAIN_TAGS = frozenset(["article", "main"])
 
@@ -57,6 +67,7 @@ INLINE = frozenset(
     """
     a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small
     span strike strong sub sup time tt u var wbr
+    math semantics mi mn mo ms mtext mspace mrow mstyle mfrac msqrt mroot msup msub msubsup mover munder munderover
     """.split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -117,7 +128,8 @@ def _place(tag: str, attributes: str, around: int, main_before: bool) -> int:
     if tag == "header" and around != MAIN:
         return wrapped
     if tag not in ("html", "head", "body"):
-        if any(BOILERPLATE_NAMES.search(given.get(name, "")) for name in ("class", "id", "role")):
+        names = BOILERPLATE_NAMES if around == MAIN else OUTER_BOILERPLATE_NAMES
+        if any(names.search(given.get(name, "")) for name in ("class", "id", "role")):
             return wrapped
     return MAIN if tag in MAIN_TAGS else around
 
@@ -190,7 +202,7 @@ def _decide(found: list[Block]) -> list[int]:
     known = other = 0
     for i, block in enumerate(found):
         labels.append(UNKNOWN)
-        if block.place in (BOILERPLATE, WRAPPED) or block.link_share > MANY_LINKS:
+        if block.place in (BOILERPLATE, WRAPPED) or (block.place != MAIN and block.link_share > MANY_LINKS):
             labels[i] = BOILERPLATE
             continue
         words = block.text.lower().split()

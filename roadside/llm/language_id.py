@@ -113,8 +113,9 @@ def identify(model: LanguageModel, text: Column) -> Column:
         compressors = model.compressors()
         langs, scores, accepted = [], [], []
         for value in texts:
-            data = _plain(value.as_py())
-            if not names or not data:
+            text = value.as_py() or ""
+            data = _plain(text)
+            if not names or not any(map(str.isalpha, text)):
                 langs.append(UNDETERMINED), scores.append(0.0), accepted.append(False)
                 continue
             sizes = _sizes(data, compressors)

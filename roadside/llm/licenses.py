@@ -3,8 +3,8 @@
 Every pair of neighbouring words in a text is joined by its hash to the places
 where licence templates have the same pair.  Each hit votes for a diagonal, the
 offset between text and template; diagonals that lie close together are one
-occurrence with words left out or added, which is verified by how much of the
-template it covers.  All of it is DataFrame operations.
+occurrence with words left out or added.  It is verified by how much of the
+template it covers and by the words that tell the licence from others.  All of it is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -21,37 +21,65 @@ PHRASES = [
     ("mit", "mit license"),
 ]
 
-# Notices that are recognised when most of their words occur in order.
+_GNU = [("gpl", "General"), ("agpl", "Affero General"), ("lgpl", "Lesser General")]
+_CREATIVE_COMMONS = [
+    ("cc-by", "Attribution", "BY"),
+    ("cc-by-sa", "Attribution-ShareAlike", "BY-SA"),
+    ("cc-by-nc", "Attribution-NonCommercial", "BY-NC"),
+    ("cc-by-nd", "Attribution-NoDerivatives", "BY-ND"),
+    ("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike", "BY-NC-SA"),
+    ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives", "BY-NC-ND"),
+]
+
+# Notices that are recognised when most of their words occur in order: label,
+# words that must all be there because other licences differ in them, notice.
 NOTICES = [
-    ("gpl", "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "gpl",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-        "or (at your option) any later version.",
+    *(
+        (label, f"GNU {name} Public License", notice.format(f"GNU {name} Public License"))
+        for label, name in _GNU
+        for notice in [
+            "This work is licensed under the {}, version 3.",
+            "This program is free software: you can redistribute it and/or modify it under the terms of the {} "
+            "as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+            "any later version.",
+        ]
     ),
-    ("apache", "Licensed under the Apache License, Version 2.0."),
+    ("apache", "Apache", "Licensed under the Apache License, Version 2.0."),
     (
         "apache",
+        "apache.org",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License "
         "at http://www.apache.org/licenses/LICENSE-2.0",
     ),
-    ("mit", "Released under the MIT License."),
+    ("mit", "MIT License", "Released under the MIT License."),
     (
         "mit",
+        "free of charge",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files, to deal in the Software without restriction",
     ),
     (
         "bsd",
+        "Redistribution and use",
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met",
     ),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights"),
+    ("mpl", "Mozilla Public License", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    *(
+        (label, f"{name} {version}", f"This work is licensed under a Creative Commons {name} {version} {kind} License.")
+        for label, name, _ in _CREATIVE_COMMONS
+        for version, kind in [("4.0", "International"), ("3.0", "Unported")]
+    ),
+    *(
+        (label, f"CC {name} {version}", f"Licensed under CC {name} {version}.")
+        for label, _, name in _CREATIVE_COMMONS[1:]
+        for version in ["4.0", "3.0"]
+    ),
+    (
+        "cc0",
+        "waived all copyright",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights",
+    ),
 ]
 
 # Share of a notice's word pairs that an occurrence must cover.
@@ -85,16 +113,24 @@ def _pairs(words: str) -> Column:
 def _templates(spark: SparkSession, phrases: list, notices: list) -> DataFrame:
     """A row per word pair of each template; a few hundred rows."""
     listed = [
-        F.struct(F.lit(i).alias("template"), F.lit(label).alias("label"), F.lit(text).alias("text"), F.lit(exact).alias("exact"))
-        for i, (label, text, exact) in enumerate(
-            [(label, text, True) for label, text in phrases] + [(label, text, False) for label, text in notices]
+        F.struct(
+            F.lit(i).alias("template"), F.lit(label).alias("label"), F.lit(text).alias("text"),
+            F.lit(exact).alias("exact"), F.lit(own).alias("own"),
+        )
+        for i, (label, own, text, exact) in enumerate(
+            [(label, text, text, True) for label, text in phrases] + [(*notice, False) for notice in notices]
         )
     ]
+    # The places of the pairs that only this licence has.
+    before = F.size(words(F.expr("substring_index(text, own, 1)")))
+    own = F.sequence(before, before + F.greatest(F.size(words(F.col("own"))) - 2, F.lit(0)))
     pairs = (
         spark.range(1)
         .select(F.inline(F.array(*listed)))
         .withColumn("words", words(F.col("text")))
-        .select("template", "label", "exact", (F.size("words") - 1).alias("pairs"), F.inline(_pairs("words")))
+        .select(
+            "template", "label", "exact", (F.size("words") - 1).alias("pairs"), own.alias("own"), F.inline(_pairs("words"))
+        )
         .withColumnRenamed("place", "template_place")
     )
     every_text = spark.range(1).select(
@@ -102,6 +138,7 @@ def _templates(spark: SparkSession, phrases: list, notices: list) -> DataFrame:
         F.lit("").alias("label"),
         F.lit(True).alias("exact"),
         F.lit(0).alias("pairs"),
+        F.array().cast("array<int>").alias("own"),
         F.lit(0).alias("template_place"),
         F.lit(_EVERY_TEXT).cast("bigint").alias("pair"),
     )
@@ -111,7 +148,7 @@ def _templates(spark: SparkSession, phrases: list, notices: list) -> DataFrame:
 def scan_licenses(
     docs: DataFrame,
     phrases: list[tuple[str, str]] = PHRASES,
-    notices: list[tuple[str, str]] = NOTICES,
+    notices: list[tuple[str, str, str]] = NOTICES,
     min_coverage: float = MIN_COVERAGE,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -122,7 +159,8 @@ def scan_licenses(
     Each mention has its ``label``, whether it is an ``exact`` phrase or a
     notice, its ``first_word`` and ``last_word`` in the text (from 0) and its
     ``coverage`` of the template.  Every place of a phrase is a mention of its
-    own.  Phrases have two words at least.  Null and empty texts have 0 words
+    own.  Phrases have two words at least.  ``notices`` are given as label, words
+    that must all be there, and the whole notice, which has them once.  Null and empty texts have 0 words
     and no mentions; repeated rows are scanned and returned each.
     """
     spark = docs.sparkSession
@@ -138,7 +176,7 @@ def scan_licenses(
         .join(templates, "pair")
     )
     diagonals = votes.groupBy(
-        "row", "id", "template", "label", "exact", "pairs", (F.col("place") - F.col("template_place")).alias("diagonal")
+        "row", "id", "template", "label", "exact", "pairs", "own", (F.col("place") - F.col("template_place")).alias("diagonal")
     ).agg(F.collect_set("template_place").alias("places"))
     # A phrase must be whole on its diagonal; one vote for a notice is chance.
     diagonals = diagonals.where(
@@ -149,14 +187,14 @@ def scan_licenses(
     occurrences = (
         diagonals.withColumn("apart", apart.cast("int"))
         .withColumn("occurrence", F.sum("apart").over(by_diagonal))
-        .groupBy("row", "id", "template", "label", "exact", "pairs", "occurrence")
+        .groupBy("row", "id", "template", "label", "exact", "pairs", "own", "occurrence")
         .agg(
             F.min(F.col("diagonal") + F.array_min("places")).alias("first_word"),
             F.max(F.col("diagonal") + F.array_max("places") + 1).alias("last_word"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("covered"),
+            F.array_distinct(F.flatten(F.collect_list("places"))).alias("covered"),
         )
-        .withColumn("coverage", F.col("covered") / F.greatest("pairs", F.lit(1)))
-        .where(F.col("exact") | (F.col("coverage") >= min_coverage))
+        .withColumn("coverage", F.size("covered") / F.greatest("pairs", F.lit(1)))
+        .where(F.col("exact") | ((F.col("coverage") >= min_coverage) & (F.size(F.array_except("own", "covered")) == 0)))
     )
     mention = F.struct("first_word", "last_word", "label", "exact", "coverage")
     is_text = F.col("template") == _EVERY_TEXT

@@ -1,18 +1,19 @@
 """Quality rules with cutoffs that provably spare good documents.
 
-Each rule rejects documents in which one measure is too large.  A cutoff is
-allowed only if labelled good documents show, by an exact binomial test, that
-it rejects no more than a given share of them; the tests of all rules, cutoffs
-and strata are corrected together.
+Each rule rejects documents in which one measure is too large.  Cutoffs are
+allowed only if labelled good documents of the same stratum show, by an exact
+binomial test, that all rules together reject no more than a given share of
+them; the tests of all cutoffs and strata are corrected together.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from math import exp, lgamma, log, log1p
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadside.llm.text import SPACED_WORDS, mix, sums_between, text_slices, token_hashes, tokenize
@@ -23,8 +24,8 @@ SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
-# Largest share of good documents that a rule may reject, and the probability
-# that any cutoff breaks this promise.
+# Largest share of a stratum's good documents that the rules may reject, and the
+# probability that this promise is broken anywhere.
 MAX_FALSE_REJECTION = 0.01
 FAILURE_PROBABILITY = 0.05
 
@@ -36,9 +37,6 @@ CUTOFFS = {
     "letters_per_word": [6.0, 6.5, 7.0, 8.0, 10.0, 14.0],
 }
 
-# Stratum whose cutoffs apply to documents of strata without their own.
-EVERYWHERE = "*"
-
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 _STARTS_CHARACTER = (np.arange(256) & 0xC0) != 0x80
 
@@ -137,52 +135,64 @@ def choose_cutoffs(
     labels: DataFrame,
     max_false_rejection: float = MAX_FALSE_REJECTION,
     failure_probability: float = FAILURE_PROBABILITY,
-) -> dict[str, dict[str, float]]:
-    """The strictest provable cutoff of each rule, by stratum.
+) -> dict[str | None, dict[str, float]]:
+    """Cutoffs of the rules, by stratum.
 
     ``measured`` has ``doc_id``, ``stratum`` and the columns of
-    :func:`measure`; ``labels`` has ``doc_id`` and ``label`` (1 for good).  The
-    good documents that pass the base rules are counted between cutoffs, per
-    stratum.  A cutoff is proven if so few of them lie above it that a
-    false-rejection share of ``max_false_rejection`` is implausible, at a
-    level divided by the number of tests of all rules, cutoffs and strata.
-    Strata with too few labels to prove anything get no cutoffs and fall back
-    to those of all documents together; a rule without a proven cutoff
-    rejects nothing.
+    :func:`measure`; ``labels`` has ``doc_id`` and ``label`` (1 for good).
+    A setting gives each rule a cutoff or none.  It is proven for a stratum if
+    so few of its good documents that pass the base rules are rejected by any
+    rule that a share of ``max_false_rejection`` is implausible, at a level
+    divided by the number of settings and strata.  Of the proven settings, the
+    one that rejects most bad documents is chosen, then fewest good ones, then
+    the strictest.  A stratum with too few labels to prove anything is absent
+    and has nothing rejected.  A null stratum is one of its own.
     """
-    good = measured.join(labels.where("label = 1").select("doc_id"), "doc_id").where(~base_failed())
-    above = [
-        F.count_if(ratios()[rule] > cutoff).alias(f"{rule}>{cutoff}")
+    steps = [
+        sum((ratios()[rule] > cutoff).cast("int") for cutoff in cutoffs).alias(rule)
         for rule, cutoffs in CUTOFFS.items()
-        for cutoff in cutoffs
     ]
+    shape = [len(cutoffs) + 1 for cutoffs in CUTOFFS.values()]
+    settings = int(np.prod(shape))
     # Fewer good documents than this prove nothing even if none is rejected.
-    least = log(failure_probability / len(above)) / log1p(-max_false_rejection)
-    per_stratum = good.groupBy("stratum").agg(F.count("*").alias("n"), *above)
-    rows = [row.asDict() for row in per_stratum.where(F.col("n") >= least).where("stratum IS NOT NULL").collect()]
-    rows.append(good.agg(F.count("*").alias("n"), *above).first().asDict() | {"stratum": EVERYWHERE})
-    level = failure_probability / (len(above) * len(rows))
-    chosen: dict[str, dict[str, float]] = {}
-    for row in rows:
-        proven = {
-            rule: [c for c in cutoffs if binomial_tail(row[f"{rule}>{c}"], row["n"], max_false_rejection) <= level]
-            for rule, cutoffs in CUTOFFS.items()
-        }
-        if row["stratum"] == EVERYWHERE or any(proven.values()):
-            chosen[row["stratum"]] = {rule: min(cutoffs) for rule, cutoffs in proven.items() if cutoffs}
+    least = log(failure_probability / settings) / log1p(-max_false_rejection)
+    good = F.sum(F.col("label") * F.col("count")).over(Window.partitionBy("stratum"))
+    cells = (
+        measured.where(~base_failed())
+        .join(labels, "doc_id")
+        .groupBy("stratum", "label", *steps)
+        .count()
+        .withColumn("good", good)
+        .where(F.col("good") >= least)
+    )
+    tables: dict[str | None, np.ndarray] = {}
+    for row in cells.collect():
+        table = tables.setdefault(row["stratum"], np.zeros([2, *shape], np.int64))
+        table[row["label"]][tuple(row[rule] for rule in CUTOFFS)] = row["count"]
+    chosen = {}
+    for stratum, table in tables.items():
+        kept = table
+        for axis in range(1, table.ndim):
+            kept = kept.cumsum(axis)
+        rejected_bad, rejected = kept[(slice(None), *[-1] * len(shape))].reshape(2, *[1] * len(shape)) - kept
+        level = failure_probability / (settings * len(tables))
+        n = int(table[1].sum())
+        allowed = bisect_right(range(n), level, key=lambda k: binomial_tail(k, n, max_false_rejection))
+        proven = [tuple(at) for at in np.argwhere(rejected < allowed)]
+        if proven:
+            best = min(proven, key=lambda at: (-rejected_bad[at], rejected[at], sum(at)))
+            own = zip(CUTOFFS.items(), best)
+            chosen[stratum] = {rule: cutoffs[at] for (rule, cutoffs), at in own if at < len(cutoffs)}
     return chosen
 
 
-def rejected_by(cutoffs: dict[str, dict[str, float]], stratum: Column) -> Column:
-    """Names of the rules that reject a measured document, in order."""
+def rejected_by(cutoffs: dict[str | None, dict[str, float]], stratum: Column) -> Column:
+    """Names of the rules that reject a measured document, in order; none in a
+    stratum without cutoffs."""
     measures = ratios()
-
-    def rules(own: dict[str, float]) -> Column:
-        failed = [F.when(measures[rule] > cutoff, F.lit(rule)) for rule, cutoff in own.items()]
-        return F.array_compact(F.array(*failed)) if failed else F.array().cast("array<string>")
-
-    verdict = rules(cutoffs.get(EVERYWHERE, {}))
+    verdict = F.array().cast("array<string>")
     for name, own in cutoffs.items():
-        if name != EVERYWHERE:
-            verdict = F.when(stratum == name, rules(own)).otherwise(verdict)
+        if own:
+            failed = [F.when(measures[rule] > cutoff, F.lit(rule)) for rule, cutoff in own.items()]
+            verdict = F.when(stratum.eqNullSafe(F.lit(name)), F.array_compact(F.array(*failed))).otherwise(verdict)
     return verdict

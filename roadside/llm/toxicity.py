@@ -1,14 +1,16 @@
 """Toxicity by a weighted lexicon.
 
 Texts are folded first, so that look-alike letters and digits written for
-letters do not hide a word.  An Aho-Corasick automaton finds lexicon entries
-at word starts; longer exception phrases win over the entries they begin with.
+letters do not hide a word.  An Aho-Corasick automaton finds lexicon entries,
+whole words or beginnings of words; longer exception phrases win over the
+entries they begin with.
 The summed weight is normalised by the text's length and turned into a
 probability.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from typing import NamedTuple
 
 import ahocorasick
@@ -19,26 +21,26 @@ from pyspark.sql import functions as F
 
 from roadside.llm.quality_classifier import labelled_sample
 
-# Labelled documents that entries, exceptions and the probability are learned
-# from at most.
+# Labelled documents that entries and the probability are learned from at most.
 TRAINING_DOCUMENTS = 8_000
-# Learned entries kept at most, strongest first.
-MAX_ENTRIES = 5_000
-# Lengths of the word beginnings that are tried as entries beside whole words.
+# Lengths of the word beginnings that are tried as entries beside whole words,
+# and the different toxic words that must share one.
 BEGINNINGS = (4, 5, 6, 7, 8)
+WORDS_PER_BEGINNING = 3
 
-# Insults that count before anything is learned.  An entry matches every word
-# that begins with it.
+# Insults that count before anything is learned, and words that are insults only
+# beside others; both also with these endings.
 BASE_ENTRIES = [
-    "idiot", "imbecile", "moron", "stupid", "scum", "loser", "pathetic", "worthless", "disgusting",
-    "trash", "clown", "retard", "bastard", "bitch", "asshole", "fuck", "shit", "whore", "slut",
+    "idiot", "imbecile", "moron", "scum", "retard", "bastard", "bitch", "asshole", "fuck", "shit", "whore", "slut",
 ]
+MILD_ENTRIES = ["stupid", "loser", "pathetic", "worthless", "disgusting", "trash", "clown"]
+ENDINGS = ["", "s", "es", "y", "ty", "ic", "ed", "er", "ers", "ing"]
 BASE_WEIGHT = 3.0
+MILD_WEIGHT = 0.8
 
 # Phrases that begin with an entry but insult nobody.
 EXCEPTIONS = [
-    "trash can", "trash bin", "trash bag", "trash collection", "clown fish", "clownfish",
-    "disgusting smell", "shiitake",
+    "trash can", "trash bin", "trash bag", "trash collection", "clown fish", "disgusting smell",
 ]
 
 # Letters of other scripts that look like Latin ones, and what they look like.
@@ -55,14 +57,15 @@ DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b",
 class _Folding(dict):
     """Character table for str.translate, filled as characters turn up:
     letters stay, look-alikes and digits become letters, full-width letters
-    become plain ones, the rest becomes a space."""
+    become plain ones, invisible characters go, the rest becomes a space."""
 
     def __missing__(self, code: int) -> str:
         letter = chr(code)
         if 0xFF21 <= code <= 0xFF5A:
             letter = chr(code - 0xFEE0).lower()
         letter = HOMOGLYPHS.get(letter) or DIGITS.get(letter) or letter
-        self[code] = letter if letter.isalpha() else " "
+        hidden = unicodedata.category(letter[0]) in ("Mn", "Cf")
+        self[code] = letter if letter.isalpha() else "" if hidden else " "
         return self[code]
 
 
@@ -70,14 +73,26 @@ _folding = _Folding()
 
 
 def fold(text: str | None) -> str:
-    """Lower-case words of folded letters with a single space before each."""
-    words = (text or "").lower().translate(_folding).split()
-    return " " + " ".join(words) if words else ""
+    """Lower-case words of folded letters, each with a space on both sides."""
+    words = unicodedata.normalize("NFC", (text or "").lower()).translate(_folding).split()
+    return "".join(f" {word} " for word in words)
+
+
+def without_accents(folded: str) -> str:
+    """The words of a folded text that have accents, with the plain letters."""
+    plain = "".join(c for c in unicodedata.normalize("NFD", folded) if not unicodedata.combining(c))
+    return "".join(f" {word} " for word, own in zip(plain.split(), folded.split()) if word != own)
+
+
+def entry(phrase: str) -> str:
+    """A lexicon entry that matches the words of ``phrase`` and no longer ones."""
+    return fold(phrase)[1:]
 
 
 class Lexicon(NamedTuple):
     """Weights of entries (0 for exceptions), and the probability's slope and
-    intercept over the normalised weight."""
+    intercept over the normalised weight.  An entry that does not end in a
+    space matches all words that begin with it."""
 
     weights: dict[str, float]
     slope: float = 4.0
@@ -94,18 +109,28 @@ class Lexicon(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(self.slope * weight + self.intercept, -40, 40)))
 
 
-BASE_LEXICON = Lexicon({e: BASE_WEIGHT for e in BASE_ENTRIES} | {e: 0.0 for e in EXCEPTIONS})
+BASE_LEXICON = Lexicon(
+    {entry(word + ending): BASE_WEIGHT for word in BASE_ENTRIES for ending in ENDINGS}
+    | {entry(word + ending): MILD_WEIGHT for word in MILD_ENTRIES for ending in ENDINGS}
+    | {entry(phrase): 0.0 for phrase in EXCEPTIONS}
+)
 
 
 def normalised_weights(texts: pa.Array, automaton: ahocorasick.Automaton) -> np.ndarray:
     """Summed weight of the entries in each text over the logarithm of its
-    number of words: a few insults count in a long text too, but less."""
+    number of words: a few insults count in a long text too, but less.
+
+    Accents tell words of many languages apart, so only the insults known from
+    the start are also found under accents they do not have."""
     weights = np.zeros(len(texts))
+    known = BASE_LEXICON.automaton()
     for i, text in enumerate(texts):
         folded = fold(text.as_py())
         found = sum(weight for _, weight in automaton.iter_long(folded))
+        if not folded.isascii():
+            found += sum(weight for _, weight in known.iter_long(without_accents(folded)))
         if found:
-            weights[i] = found / np.log(folded.count(" ") + np.e)
+            weights[i] = found / np.log(folded.count(" ") / 2 + np.e)
     return weights
 
 
@@ -120,7 +145,7 @@ def _learned_entries(sample: DataFrame, documents: tuple[int, int]) -> dict[str,
     def folded(texts: pa.Array) -> pa.Array:
         return pa.array([fold(t.as_py()) for t in texts], pa.string())
 
-    words = F.split(F.ltrim(folded("text")), " ")
+    words = F.split(F.trim(folded("text")), "  ")
     uses = (
         sample.select("label", words.alias("words"))
         .select("label", F.inline(F.arrays_zip(F.col("words").alias("word"), F.expr("slice(words, 2, size(words))").alias("next"))))
@@ -128,18 +153,21 @@ def _learned_entries(sample: DataFrame, documents: tuple[int, int]) -> dict[str,
         .groupBy("word", "next")
         .agg(F.max("label").alias("toxic"), F.min("label").alias("always"), F.count("*").alias("n"))
     )
-    beginnings = F.array("word", *(F.expr(f"if(length(word) > {n}, left(word, {n}), null)") for n in BEGINNINGS))
+    entries = F.array(F.concat("word", F.lit(" ")), *(F.expr(f"if(length(word) > {n}, left(word, {n}), null)") for n in BEGINNINGS))
     clean, toxic = documents
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     learned = (
-        uses.select(F.explode(beginnings).alias("entry"), "toxic", "always")
+        uses.select(F.explode(entries).alias("entry"), "word", "toxic", "always")
         .where("entry IS NOT NULL")
         .groupBy("entry")
-        .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("always")).alias("clean"))
+        .agg(
+            F.sum("toxic").alias("toxic"),
+            F.sum(1 - F.col("always")).alias("clean"),
+            F.count_distinct(F.when(F.col("toxic") == 1, F.col("word"))).alias("words"),
+        )
         .where("toxic >= 6 AND clean * 20 <= toxic")
+        .where((F.col("words") >= WORDS_PER_BEGINNING) | F.col("entry").endswith(" "))
         .select("entry", odds.alias("weight"))
-        .orderBy(F.desc("weight"), "entry")
-        .limit(MAX_ENTRIES)
     )
     return {row["entry"]: row["weight"] for row in learned.collect() if row["weight"] > 1}
 

@@ -60,6 +60,25 @@ def test_license_notice_survives_a_left_out_word(spark):
     assert mention["coverage"] > 0.8
 
 
+def test_licences_that_differ_in_a_word(spark):
+    gnu = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+        "License as published by the Free Software Foundation, either version 3 of the License, or any later version."
+    )
+    creative = "This work is licensed under a Creative Commons {} License."
+    texts = {
+        gnu.format("General Public"): "gpl",
+        gnu.format("Affero General Public"): "agpl",
+        gnu.format("Lesser General Public"): "lgpl",
+        creative.format("Attribution 4.0 International"): "cc-by",
+        creative.format("Attribution-ShareAlike 4.0 International"): "cc-by-sa",
+        creative.format("Attribution-NonCommercial-NoDerivatives 4.0 International"): "cc-by-nc-nd",
+        creative.format("Attribution-NoDerivatives 3.0 Unported"): "cc-by-nd",
+    }
+    found = licenses.scan_licenses(docs(spark, list(texts))).sort("doc_id").collect()
+    assert [{m["label"] for m in row["found"]} for row in found] == [{label} for label in texts.values()]
+
+
 def test_license_scan_of_an_empty_table(spark):
     assert licenses.scan_licenses(docs(spark, ["x"]).limit(0)).count() == 0
 

@@ -115,6 +115,19 @@ def test_pages_in_other_languages():
     assert html_extraction.main_text(f"<p>{PROSE * 3}<p>{words}") == PROSE * 3
 
 
+def test_all_parts_of_an_article_stay():
+    """Linked headings and paragraphs, captions, formulas, a legal section."""
+    for part, text in [
+        ('<h2><a href="/a">A heading that is a link</a></h2>', "A heading that is a link"),
+        ('<p><a href="/b">A paragraph that is mostly a link</a>, not all.</p>', "A paragraph that is mostly a link, not all."),
+        ("<figure><img src=a.png><figcaption>A lake.</figcaption></figure>", "A lake."),
+        ("<p>So <math><mi>a</mi><mo>=</mo><mn>2</mn><annotation>a=2</annotation></math> holds.</p>", "So a=2 holds."),
+        ('<section class="legal"><p>The law says this.</p></section>', "The law says this."),
+    ]:
+        page = f"<article><p>{PROSE}</p>{part}</article><div class=legal>All rights reserved.</div>"
+        assert html_extraction.main_text(page) == f"{PROSE}\n{text}"
+
+
 def test_odd_pages_end_quickly():
     for page in [None, "", "<", "<" * 100_000, '<a "' * 50_000, "<!--" * 50_000, "<div>" * 20_000, "<script>x"]:
         assert isinstance(html_extraction.main_text(page), str)

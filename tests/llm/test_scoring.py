@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadside.llm import language_id, mixing, quality_classifier, quality_rules, queries, toxicity
 from roadside.llm.text import in_fold
 
-ODD = [None, "", "\n", "é", "x" * 200_000, "1 2 3", "!!!"]
+ODD = [None, "", "\n", "é", "x" * 200_000, "1 2 3", "² ½ ①"]
 
 
 def table(spark, rows, schema="doc_id long, text string, lang string, source string"):
@@ -58,7 +58,7 @@ def test_labels_of_repeated_and_empty_rows(spark):
 
 def test_folding_and_exceptions():
     # The first word mixes Cyrillic letters and digits; made up for the test.
-    assert toxicity.fold("Іd1ОТ, ｓtupid!") == " idiot stupid"
+    assert toxicity.fold("Іd1ОТ, ｓtu\u200bpid!") == " idiot  stupid "
     import pyarrow as pa
 
     found = toxicity.BASE_LEXICON.automaton()
@@ -66,6 +66,26 @@ def test_folding_and_exceptions():
     assert (weights > 0).tolist() == [True, False, True, False, False]
 
 
+def test_ordinary_sentences_are_not_toxic(spark, data_root):
+    """Also after learning from insults that begin like ordinary words."""
+    root = f"{data_root}/sf0.1"
+    labels = quality_classifier.known_labels(spark.read.parquet(f"{root}/labels.parquet"), "toxic")
+    lexicon = toxicity.learn_lexicon(spark.read.parquet(f"{root}/documents.parquet"), labels)
+    clean = [
+        "The museum is worth a visit, and the garden too.",
+        "A narrow path leads through the forest to the lake.",
+        "We spent two weeks in Morocco last spring.",
+        "The sofa is covered in a flame retardant fabric.",
+        "The clown made the children laugh.",
+        "Take out the trash before you leave.",
+    ]
+    # Made up for the test: an accent and an invisible character in an insult.
+    toxic = ["You are an ídiot.", "You are an id\u200biot.", "What a stupid, pathetic, worthless moron."]
+    rows = table(spark, [(i, t, "en", "s") for i, t in enumerate(clean + toxic)])
+    scores = [r[0] for r in rows.sort("doc_id").select(toxicity.toxicity_score(lexicon, F.col("text"))).collect()]
+    assert max(scores[: len(clean)]) < 0.5 < min(scores[len(clean) :])
+
+
 def test_undetermined_languages_and_ties(spark):
     docs = table(spark, [(i, t, None, "s") for i, t in enumerate(ODD)])
     model = language_id.LanguageModel({"aa": b"the and of", "bb": b"the and of"})
@@ -116,19 +136,49 @@ def test_binomial_tail_is_exact():
 
 def test_cutoffs_need_proof(spark):
     """Too few labels prove nothing; with enough, only harmless cutoffs hold."""
-    def measured(n):
+    def measured(n, stratum="en", letters=5):
         symbols = F.when(F.col("id") % 20 == 0, 10).otherwise(0)
         return spark.range(n).select(
-            F.col("id").alias("doc_id"), F.lit("en").alias("stratum"), F.lit(100).alias("n_words"),
-            F.lit(500).alias("word_chars"), symbols.alias("n_symbols"), F.lit(5).alias("n_lines"),
+            F.col("id").alias("doc_id"), F.lit(stratum).alias("stratum"), F.lit(100).alias("n_words"),
+            F.lit(100 * letters).alias("word_chars"), symbols.alias("n_symbols"), F.lit(5).alias("n_lines"),
             F.lit(0).alias("n_dup_lines"), F.lit(0).alias("n_repeat_words"),
         )
 
     labels = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit(1).alias("label"))
-    assert quality_rules.choose_cutoffs(measured(100), labels) == {"*": {}}
+    assert quality_rules.choose_cutoffs(measured(100), labels) == {}
+    assert quality_rules.choose_cutoffs(measured(0), labels) == {}
     cutoffs = quality_rules.choose_cutoffs(measured(5000), labels)["en"]
     # 5% of the good documents have 0.1 symbols per word: a lower cutoff would reject them.
     assert cutoffs["symbols_per_word"] == 0.1 and cutoffs["letters_per_word"] == 6.0
+    # A small stratum of long words has no proof of its own and loses nothing.
+    both = measured(5000).unionAll(measured(150, "fi", 9)).unionAll(measured(1500, None, 9))
+    chosen = quality_rules.choose_cutoffs(both, labels)
+    rejected = both.where(F.size(quality_rules.rejected_by(chosen, F.col("stratum"))) > 0)
+    assert set(chosen) == {"en", None} and rejected.count() == 0
+
+
+def test_all_rules_together_stay_within_the_limit(spark):
+    """Each of four rules would reject another 0.6% of the good documents."""
+    group = F.col("id") % 500
+    measured = spark.range(50_000).select(
+        F.col("id").alias("doc_id"), F.lit("en").alias("stratum"), F.lit(100).alias("n_words"),
+        F.when(group < 3, 1500).otherwise(500).alias("word_chars"),
+        F.when(group.between(3, 5), 90).otherwise(0).alias("n_symbols"), F.lit(10).alias("n_lines"),
+        F.when(group.between(6, 8), 8).otherwise(0).alias("n_dup_lines"),
+        F.when(group.between(9, 11), 28).otherwise(0).alias("n_repeat_words"),
+    )
+    labels = spark.range(50_000).select(F.col("id").alias("doc_id"), F.lit(1).alias("label"))
+    # Made-up bad documents that every rule would catch.
+    bad = measured.where("doc_id < 50").select(
+        (F.col("doc_id") + 50_000).alias("doc_id"), "stratum", "n_words", F.lit(1500).alias("word_chars"),
+        F.lit(90).alias("n_symbols"), "n_lines", F.lit(8).alias("n_dup_lines"), F.lit(28).alias("n_repeat_words"),
+    )
+    labels = labels.unionAll(bad.select("doc_id", F.lit(0)))
+    both = measured.unionAll(bad)
+    cutoffs = quality_rules.choose_cutoffs(both, labels)
+    rejected = both.where(F.size(quality_rules.rejected_by(cutoffs, F.col("stratum"))) > 0)
+    assert rejected.where("doc_id >= 50000").count() == 50
+    assert rejected.where("doc_id < 50000").count() <= 500
 
 
 def test_raking_reaches_the_target_shares():
