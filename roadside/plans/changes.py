@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadside.operators.pos import INPUT_COLUMNS, POS_COLUMNS, dimension_frames, flatten_orders
@@ -37,11 +37,11 @@ FACT_TABLES = {"order_detail": "order_header", "order_header": "order_detail"}
 
 
 def _changed_tables(lake: Lake, after: int, upto: int) -> set[str]:
-    """Raw tables that committed loads in (after, upto] brought rows for."""
+    """Raw tables that committed loads in (after, upto] changed."""
     changed = set()
     for rec in lake.log_records(LOAD_LOG):
         if after < int(rec["load_id"]) <= upto:
-            changed |= {t for t, info in rec["tables"].items() if info["rows"] > 0}
+            changed |= {t for t, info in rec["tables"].items() if info["rows"] or info.get("replaces")}
     return changed
 
 
@@ -192,6 +192,45 @@ class ViewChangeFeed:
         return 0 if rows is None else rows.count()
 
 
+def net_changes(images: DataFrame, key: str) -> DataFrame:
+    """One change per row instead of every image written since the last read.
+
+    ``images`` come from a :class:`TableChangeFeed`.  A row that was there before
+    the first of them has a DELETE image in its first batch, and one that is
+    there now an INSERT image in its last.  A row that is new or gone gives one
+    image, a changed one both with ``_is_update``, one that came and went none.
+    Rows without a key cannot be followed and keep all their images.
+    """
+    columns = [c for c in images.columns if c not in ("_action", "_is_update", "_batch_id")]
+    row, batch = F.struct(*columns), F.col("_batch_id")
+
+    def only(action: str, value: Column) -> Column:
+        return F.when(F.col("_action") == action, value)
+
+    ends = (
+        images.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(
+            F.min(batch).alias("first"),
+            F.max(batch).alias("last"),
+            F.min(only("DELETE", F.struct("_batch_id", row.alias("row")))).alias("old"),
+            F.max(only("INSERT", F.struct("_batch_id", row.alias("row")))).alias("new"),
+        )
+        .select(
+            F.when(F.col("old._batch_id") == F.col("first"), F.col("old.row")).alias("old"),
+            F.when(F.col("new._batch_id") == F.col("last"), F.col("new.row")).alias("new"),
+        )
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+    )
+    both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    sides = [
+        F.struct(F.col(side).alias("row"), F.lit(action).alias("_action"), both.alias("_is_update"))
+        for side, action in (("old", "DELETE"), ("new", "INSERT"))
+    ]
+    net = ends.select(F.inline(F.array(*sides))).where("row IS NOT NULL").select("row.*", "_action", "_is_update")
+    return net.unionByName(images.where(F.col(key).isNull()).drop("_batch_id"))
+
+
 class TableChangeFeed:
     """Change feed of a table whose upserts write images to a change table
     partitioned by ``_batch_id``; a reader sees committed batches after its

@@ -41,6 +41,7 @@ from roadside.plans.changes import (
     VIEW_INPUTS,
     TableChangeFeed,
     ViewChangeFeed,
+    net_changes,
     view_inputs_ready,
     view_rows,
 )
@@ -225,7 +226,7 @@ def _upsert_pending(lake: Lake, as_of) -> dict | None:
         plan = plan_upsert(target, source, ORDER_KEYS, PART, STAMP, stamp, batch,
                            source_is_distinct=True, withdrawn=withdrawn)
         merged_path, _, present = lake.stage(
-            plan["merged"].sortWithinPartitions(PART, *ORDER_KEYS), *ORDERS, f"batch-{batch}/merged", PART
+            _by_month(plan["merged"], ORDER_KEYS), *ORDERS, f"batch-{batch}/merged", PART
         )
         images_path, n_images, _ = lake.stage(
             plan["images"], *ORDERS_CHANGES, f"batch-{batch}", "_batch_id"
@@ -255,6 +256,13 @@ def _upsert_pending(lake: Lake, as_of) -> dict | None:
     return staged
 
 
+def _by_month(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` in tasks that each hold a range of a month's keys, in order.  A
+    month then gets as many files as its size needs, however many tasks there
+    are, and a later upsert skips files outside its key range."""
+    return rows.repartitionByRange(PART, *keys).sortWithinPartitions(PART, *keys)
+
+
 def _withdrawn_lines(lake: Lake, lost: DataFrame, version: int) -> DataFrame:
     """Ids of the order lines in ``lost`` that the view no longer has; others
     only lost a repeated copy."""
@@ -344,7 +352,7 @@ def replace_groups(
         cond = part if cond is None else cond & part
     kept = target.where(F.col(PART).isin(touched)).join(renamed, cond, "left_anti")
     merged_path, _, present = lake.stage(
-        kept.unionByName(stamped).sortWithinPartitions(PART, *key_cols), layer, table, label, PART
+        _by_month(kept.unionByName(stamped), key_cols), layer, table, label, PART
     )
     lake.publish(layer, table, PART, merged_path, sorted(present),
                  [v for v in touched if v not in present])
@@ -483,6 +491,7 @@ def incremental_refresh(lake: Lake, source_root: str, as_of=None,
 # -- readers of the orders feed ---------------------------------------------------
 
 CHANGES_READ = ("harmonized", "orders_changes_read")
+NET_CHANGES_READ = ("harmonized", "orders_net_changes_read")
 
 
 def _reader_log(reader: str) -> str:
@@ -500,9 +509,11 @@ def add_orders_reader(lake: Lake, reader: str) -> None:
         lake.commit(_reader_log(reader), 0, {"reads": 0, "position": start})
 
 
-def read_orders_changes(lake: Lake, reader: str) -> int:
+def read_orders_changes(lake: Lake, reader: str, net: bool = False) -> int:
     """Copy the images that ``reader`` has not seen to
-    ``harmonized.orders_changes_read``; returns the number of this read.
+    ``harmonized.orders_changes_read``; returns the number of this read.  With
+    ``net``, each order line's images are folded into one change first, which
+    goes to ``harmonized.orders_net_changes_read``.
 
     The position moves once the images are written.  A read that stopped
     before is repeated under its number and takes the place of what it wrote.
@@ -514,23 +525,25 @@ def read_orders_changes(lake: Lake, reader: str) -> int:
     committed = _last(lake, ORDERS_LOG).get("batch", 0)
     images, position = TableChangeFeed(lake, *ORDERS_CHANGES, committed, last["position"]).pending()
     if images is not None:
-        columns = [*ORDERS_COLUMNS, "_action", "_is_update", "_batch_id"]
-        received = images.select(
-            F.lit(reader).alias("reader"), F.lit(number).alias("read_number"), *columns
+        table = NET_CHANGES_READ if net else CHANGES_READ
+        images = images.select(*ORDERS_COLUMNS, "_action", "_is_update", "_batch_id")
+        received = (net_changes(images, *ORDER_KEYS) if net else images).select(
+            F.lit(reader).alias("reader"), F.lit(number).alias("read_number"), "*"
         )
-        lake.create_table(*CHANGES_READ, received.schema, "_read", "string")
+        lake.create_table(*table, received.schema, "_read", "string")
         read = f"{reader}-{number}"
         path, n, _ = lake.stage(
-            received.withColumn("_read", F.lit(read)), *CHANGES_READ, f"{read}-{uuid.uuid4().hex[:8]}", "_read"
+            received.withColumn("_read", F.lit(read)), *table, f"{read}-{uuid.uuid4().hex[:8]}", "_read"
         )
-        lake.publish(*CHANGES_READ, "_read", path, [read] if n else [], [] if n else [read])
+        lake.publish(*table, "_read", path, [read] if n else [], [] if n else [read])
     lake.commit(_reader_log(reader), number, {"reads": number, "position": position})
     return number
 
 
-def orders_changes_read(lake: Lake) -> DataFrame:
-    """Every image that readers received, with the reader and its read."""
-    return lake.table(*CHANGES_READ).drop("_read")
+def orders_changes_read(lake: Lake, net: bool = False) -> DataFrame:
+    """Every image, or net change, that readers received, with the reader and
+    its read."""
+    return lake.table(*(NET_CHANGES_READ if net else CHANGES_READ)).drop("_read")
 
 
 # -- other consumers of the view feed -------------------------------------------

@@ -173,6 +173,17 @@ def refresh_metrics_for_dates(spark: SparkSession, root: str,
     return jobs.metrics_table(lake).where(F.col("date").isin(dates)).drop(jobs.STAMP)
 
 
+def undo_delivery_year(spark: SparkSession, root: str, year: int = NEXT_YEAR) -> DataFrame:
+    """The metrics table after the whole chain ran and a delivery year was
+    taken back."""
+    lake = Lake.fresh(spark, "undo")
+    jobs.incremental_refresh(lake, root)
+    loading.undo_delivery_year(lake, year)
+    jobs.orders_update(lake)
+    jobs.daily_city_metrics_update(lake, root)
+    return jobs.metrics_table(lake).drop(jobs.STAMP)
+
+
 def late_weather_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Stored city-days that change when revised weather arrives after the
     whole chain ran, with their new values."""

@@ -68,14 +68,21 @@ def committed_load_id(lake: Lake) -> int:
 
 
 def loaded_units(lake: Lake) -> dict[str, set[tuple]]:
-    """Per table, the (file, year) units of every committed load."""
+    """Per table, the (file, year) units of every committed load that was not
+    undone."""
     units: dict[str, set[tuple]] = {}
     for rec in lake.log_records(LOAD_LOG):
         for table, info in rec["tables"].items():
-            units.setdefault(table, set()).update(tuple(u) for u in info["units"])
+            undone = set() if info["units"] else set(info.get("replaces", ()))
+            before = {unit for unit in units.get(table, ()) if _year_name(unit[-1]) not in undone}
+            units[table] = before | {tuple(u) for u in info["units"]}
     return units
 
 
+def _year_name(year: int | None) -> str:
+    return NO_YEAR if year is None else str(year)
+
+
 def committed_row_counts(lake: Lake, upto: int | None = None) -> dict[str, int]:
     """Rows per raw table over committed loads up to ``upto``, from the log:
     a proven size bound that needs no Spark job.  Rows of replaced delivery
@@ -248,7 +255,7 @@ def load_tables(
         info = {"rows": n, "units": [list(u) for u in new_units]}
         if replace:
             years = {unit[1] for unit in new_units} if _is_yearly(table) else ()
-            info["replaces"] = [NO_YEAR if y is None else str(y) for y in years] or [WHOLE_TABLE]
+            info["replaces"] = [_year_name(year) for year in years] or [WHOLE_TABLE]
         return table, n, info
 
     # Tables load independently, so their jobs run side by side: small
@@ -295,6 +302,16 @@ def replace_delivery_year(lake: Lake, source_root: str, table: str, year: int |
     return load_tables(lake, source_root, [(table, [year])], job=f"replace_year_{year}", replace=True)
 
 
+def undo_delivery_year(lake: Lake, year: int | None) -> None:
+    """Take a delivery year back from both order tables at once.  Its files can
+    be loaded again.  None stands for the rows without a year."""
+    load_id = committed_load_id(lake) + 1
+    nothing = {"rows": 0, "units": [], "replaces": [_year_name(year)]}
+    tables = {name: nothing for name, layer, yearly in RAW_TABLES if yearly and lake.exists(layer, name)}
+    if tables:
+        lake.commit(LOAD_LOG, load_id, {"load_id": load_id, "job": f"undo_year_{year}", "tables": tables})
+
+
 def delivery_years(
     spark: SparkSession, source_root: str, loaded: Iterable[int] = INITIAL_YEARS
 ) -> list[int | None]:

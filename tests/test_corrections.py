@@ -114,3 +114,38 @@ def test_revised_weather(spark, data_root):
     before = jobs.metrics_table(lake).drop(jobs.STAMP).collect()
     jobs.refresh_metrics_for_dates(lake, root, [stored["date"]])
     assert sorted(before, key=str) == sorted(jobs.metrics_table(lake).drop(jobs.STAMP).collect(), key=str)
+
+
+def test_undone_year_and_net_changes(spark, data_root, stop_at):
+    """A year is taken back and loaded again; a reader that missed it all gets
+    the changes from the table it knows to the present one."""
+    root = f"{data_root}/sf0.001"
+    lake = _refreshed_lake(spark, root, "test-undo")
+    for reader in ("folded", "other"):
+        jobs.add_orders_reader(lake, reader)
+    known = spark.createDataFrame(jobs.orders_table(lake).collect(), jobs.orders_table(lake).schema)
+    loading.load_next_year(lake, root, 2024)
+    _refresh(lake, root, SECOND)
+    full = jobs.orders_table(lake).drop(jobs.STAMP).collect()
+    stop_at(jobs.ORDERS_LOG)
+    with pytest.raises(RuntimeError):
+        loading.undo_delivery_year(lake, 2024)
+        _refresh(lake, root, SECOND)
+    loading.undo_delivery_year(lake, 2024)
+    _refresh(lake, root, SECOND)
+    _check(lake, spark, root, {t: read_source(spark, root, t).where("year < 2024") for t in ("order_detail", "order_header")})
+    assert _same(jobs.orders_table(lake), known)
+    jobs.read_orders_changes(lake, "folded", net=True)
+    assert jobs.orders_changes_read(lake, net=True).count() == 0
+
+    loading.load_next_year(lake, root, 2024)
+    _refresh(lake, root, SECOND)
+    assert sorted(jobs.orders_table(lake).drop(jobs.STAMP).collect(), key=str) == sorted(full, key=str)
+    loading.undo_delivery_year(lake, 2021)
+    _refresh(lake, root, SECOND)
+    assert jobs.read_orders_changes(lake, "other", net=True) == 1
+    net = jobs.orders_changes_read(lake, net=True).where("reader = 'other'")
+    assert net.groupBy("order_detail_id", "_action").count().where("count > 1").isEmpty()
+    columns = known.columns
+    applied = known.exceptAll(net.where("_action = 'DELETE'").select(*columns))
+    assert _same(applied.unionAll(net.where("_action = 'INSERT'").select(*columns)), jobs.orders_table(lake))
