@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from roadside.plans import jobs, reports
+from roadside.operators.pos import pos_preview
+from roadside.plans import jobs, reports, runs
 from roadside.plans.lake import Lake
 from roadside.plans.upsert import DuplicateSourceKeyError, plan_upsert
 from roadside.sources import loading
@@ -187,3 +188,22 @@ def test_guarded_refresh_changes_nothing_without_data(spark, data_root):
     empty = Lake.fresh(spark, "test-guard-empty")
     status = jobs.refresh_if_changed(empty, "orders_update", root).first()
     assert not status["has_data"] and not empty.exists("harmonized", "orders")
+
+
+def test_preview_fill_counts_and_change_dates(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    lines = reports.pos_flattened(spark, root)
+    preview = pos_preview(lines, 7)
+    assert preview.count() == 7 and preview.exceptAll(lines).isEmpty()
+    dates = runs.distinct_change_dates(spark, root)
+    early = lines.join(read_source(spark, root, "order_detail").where("year <= 2023"), "order_detail_id", "left_semi")
+    early = early.join(read_source(spark, root, "order_header").where("year <= 2023"), "order_id", "left_semi")
+    assert sorted(r[0] for r in dates.collect()) == sorted(
+        r[0] for r in early.select("order_ts_date").distinct().collect()
+    )
+    trucks = read_source(spark, root, "truck")
+    rows = runs.validate_raw_tables(spark, root).where("table_name = 'truck'").collect()
+    assert {r["column_name"]: r["data_type"] for r in rows} == dict(trucks.dtypes)
+    for row in rows:
+        filled = trucks.where(trucks[row["column_name"]].isNotNull()).count()
+        assert (row["non_null_rows"], row["row_count"]) == (filled, trucks.count())
