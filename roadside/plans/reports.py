@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadside.functions import units
-from roadside.operators import analytics, metrics, modeling, planning, pos, quality, runlog, sessions, sketches
+from roadside.operators import (
+    allocation, analytics, metrics, modeling, planning, pos, quality, runlog, sessions, sketches,
+)
 from roadside.session import written_once
 from roadside.sources.raw import Sources, scan_year_partitions
 
@@ -160,6 +162,12 @@ def order_channel_mix(spark: SparkSession, root: str) -> DataFrame:
     return analytics.order_channel_mix(Sources(spark, root).order_header)
 
 
+def order_totals_by_line(spark: SparkSession, root: str) -> DataFrame:
+    """Each order's total spread over its lines."""
+    src = Sources(spark, root)
+    return allocation.order_totals_by_line(src.order_header, src.order_detail)
+
+
 # -- data quality ------------------------------------------------------------
 
 
@@ -293,6 +301,11 @@ def truck_service_sessions(spark: SparkSession, root: str) -> DataFrame:
     return sessions.truck_service_sessions(Sources(spark, root).order_header)
 
 
+def truck_wait_times(spark: SparkSession, root: str) -> DataFrame:
+    """Waiting times per truck and number of open orders."""
+    return sessions.truck_wait_times(Sources(spark, root).order_header)
+
+
 def hourly_truck_sales(spark: SparkSession, root: str) -> DataFrame:
     """Hourly tumbling-window sales per truck, over all lines at once."""
     return sessions.hourly_truck_sales(_sales_lines(Sources(spark, root)))

@@ -189,3 +189,24 @@ def test_forecast_holds_up_on_held_out_days(spark, data_root):
         F.count(F.lit(1)).alias("n"),
     ).first()
     assert r["n"] > 0 and r["mae"] <= 1.05 * r["baseline"]
+
+
+def test_waits_by_open_orders(spark):
+    """An order open since the day before, one served at once, equal times,
+    and rows that do not count."""
+    day = dt.datetime(2024, 3, 1)
+    rows = [
+        (1, 1, day, "2024-03-03 00:00:00"),
+        (2, 1, day + dt.timedelta(days=1), "2024-03-02 00:00:30"),
+        (3, 1, day + dt.timedelta(days=1), "2024-03-02 00:00:00"),
+        (4, 1, day + dt.timedelta(days=1, seconds=30), "2024-03-02 00:00:30.5"),
+        (4, 1, day + dt.timedelta(days=1, seconds=30), "2024-03-02 00:00:30.5"),
+        (5, 1, day + dt.timedelta(days=1), "2024-03-01 23:59:59"),
+        (6, 1, day, "soon"),
+        (7, None, day, "2024-03-03 00:00:00"),
+        (8, 2, day, "2024-03-01 00:01:00"),
+    ]
+    header = spark.createDataFrame(rows, "order_id long, truck_id long, order_ts timestamp_ntz, served_ts string")
+    assert sorted(tuple(r) for r in sessions.truck_wait_times(header).collect()) == [
+        (1, 0, 1, 172800.0, 172800.0), (1, 1, 3, 30.5 / 3, 30.0), (2, 0, 1, 60.0, 60.0),
+    ]
