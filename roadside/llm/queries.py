@@ -147,24 +147,13 @@ def archive_records(spark: SparkSession, root: str) -> DataFrame:
     pages = _read(spark, root, "pages")
     path = f"{checkpoint_root(spark)}/archives-{uuid.uuid4().hex}"
     warc.write_archives(pages, path)
-    headers = written_once(
-        warc.read_archives(spark, path).select(
-            "record_id",
-            "record_type",
-            "page_id",
-            "refers_to",
-            F.octet_length("payload").cast("bigint").alias("payload_bytes"),
-            F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"),
-        ),
-        "headers",
-    )
     id_type = pages.schema["page_id"].dataType
-    return warc.resolve_revisits(headers).select(
+    return warc.read_archives(spark, path).select(
         F.col("page_id").cast(id_type).alias("page_id"),
         "payload_bytes",
-        "payload_digest",
+        F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"),
         "record_type",
-        F.col("refers_to").cast(id_type).alias("refers_to"),
+        F.col("refers_to_page").cast(id_type).alias("refers_to"),
     )
 
 

@@ -1,12 +1,13 @@
 """WARC archives in which a repeated payload is stored once.
 
 Headers are shuffled by payload digest to find each payload's original; the
-other records become revisits that refer to it.  Reading joins revisits back
-to the responses they refer to.
+other records become revisits that refer to it, and name its page and size, so
+that reading needs no join.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import io
 from collections.abc import Iterator
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 # Payloads below this size are stored again instead of referred to.
 MIN_REVISIT_BYTES = 1000
 
-# Records per archive file, so that one task can read it.
-RECORDS_PER_FILE = 10_000
+# Compressed records are written in pieces of this size, or of one record if it
+# is larger, and a file holds at most so many pieces that one task can read it.
+_PIECE_BYTES = 4 << 20
+PIECES_PER_FILE = 64
 
 # Payload that a task hands on at once when reading.
 _BATCH_BYTES = 8 << 20
@@ -28,7 +31,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 
 _RECORD_SCHEMA = (
     "record_id string, record_type string, page_id string, target_uri string, "
-    "payload_digest string, refers_to string, payload binary"
+    "payload_digest string, refers_to string, refers_to_page string, payload_bytes bigint, payload binary"
 )
 
 
@@ -51,21 +54,45 @@ def find_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataF
     ``original`` page, the one with the largest id among equal payloads.
 
     ``pages`` has ``page_id``, ``digest`` and ``payload``.  Only headers are
-    shuffled, and reduced per digest before they are.
+    shuffled, and reduced per digest before they are.  Repeated rows are merged
+    before the join, so that Spark can split the headers of a very common
+    payload.
     """
-    headers = pages.where(F.octet_length("payload") >= min_bytes).select("page_id", "digest")
+    headers = pages.where(F.octet_length("payload") >= min_bytes).select("page_id", "digest").distinct()
     originals = (
         headers.groupBy("digest")
         .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
         .drop("copies")
     )
-    return headers.join(originals, "digest").where("NOT page_id <=> original").distinct()
+    return headers.join(originals, "digest").where("NOT page_id <=> original")
+
+
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records as gzip members of their own, joined to pieces of a file."""
+
+    def piece() -> pa.RecordBatch:
+        # The text writer ends each piece with a zero byte, which is the last one
+        # of a member's size.  After 16 MB or more, an empty member follows.
+        data = b"".join(members if members[-1][-1] == 0 else [*members, gzip.compress(b"", mtime=0)])
+        return pa.RecordBatch.from_pydict({"piece": pa.array([data[:-1]], pa.binary())})
+
+    members, size = [], 0
+    for batch in batches:
+        for record in batch.column(0):
+            member = gzip.compress(record.as_py(), compresslevel=6, mtime=0)
+            if members and size + len(member) > _PIECE_BYTES:
+                yield piece()
+                members, size = [], 0
+            members.append(member)
+            size += len(member)
+    if members:
+        yield piece()
 
 
 def write_archives(pages: DataFrame, path: str, min_bytes: int = MIN_REVISIT_BYTES) -> None:
     """Write a WARC record per row of ``pages`` (``page_id``, ``url``, ``html``)
-    to gzip files in the new folder ``path``.
+    to files in the new folder ``path``, each record a gzip member of its own.
 
     The payload is ``html`` in UTF-8, empty if null.  Of equal payloads of at
     least ``min_bytes`` the page with the largest id is stored as response and
@@ -87,28 +114,30 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = MIN_REVISIT_BYT
     )
     block = F.when(revisit, http).otherwise(F.concat(http, "payload"))
     original = F.when(revisit, _record_id(F.col("original"), F.col("digest")))
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     record = F.concat(
         F.lit("WARC/1.1\r\n"),
         _header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         _header("WARC-Record-ID", _record_id(F.col("page_id"), F.col("digest"))),
-        _header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        _header("WARC-Date", F.lit(now)),
         _header("WARC-Target-URI", F.col("url")),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         _header("WARC-Refers-To", original),
         _header("WARC-Profile", F.when(revisit, _REVISIT_PROFILE)),
         _header("Page-ID", F.col("page_id")),
+        _header("Refers-To-Page-ID", F.when(revisit, F.col("original"))),
         F.lit("Content-Type: application/http; msgtype=response\r\n"),
         _header("Content-Length", F.octet_length(block)),
         F.lit("\r\n"),
         block,
-        # The writer ends each record with the last of its line breaks.
-        F.lit("\r\n\r"),
+        F.lit("\r\n\r\n"),
     )
+    pieces = joined.select(record.cast("binary").alias("record")).mapInArrow(_compress, "piece binary")
     (
-        joined.select(record.alias("record"))
-        .write.option("compression", "gzip")
-        .option("lineSep", "\n")
-        .option("maxRecordsPerFile", RECORDS_PER_FILE)
+        pieces.select(F.col("piece").cast("string"))
+        .write.option("compression", "none")
+        .option("lineSep", "\0")
+        .option("maxRecordsPerFile", PIECES_PER_FILE)
         .text(path)
     )
 
@@ -123,7 +152,7 @@ def _records(archive: io.BufferedIOBase) -> Iterator[dict]:
             name, _, value = line.partition(b":")
             headers[name.decode().lower()] = value.strip().decode("utf-8", "replace")
         block = archive.read(int(headers["content-length"]))
-        _, _, payload = block.partition(b"\r\n\r\n")
+        http, _, payload = block.partition(b"\r\n\r\n")
         yield {
             "record_id": headers["warc-record-id"],
             "record_type": headers["warc-type"],
@@ -131,17 +160,19 @@ def _records(archive: io.BufferedIOBase) -> Iterator[dict]:
             "target_uri": headers.get("warc-target-uri"),
             "payload_digest": headers.get("warc-payload-digest", "").removeprefix("sha1:") or None,
             "refers_to": headers.get("warc-refers-to"),
+            "refers_to_page": headers.get("refers-to-page-id"),
+            "payload_bytes": int(http.rpartition(b"Content-Length: ")[2]),
             "payload": payload if headers["warc-type"] == "response" else None,
         }
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all gzip WARC files in a folder, one row each, with the
-    HTTP payload of responses (null for revisits)."""
-    kinds = {name: pa.binary() if name == "payload" else pa.string() for name in (
-        "record_id", "record_type", "page_id", "target_uri", "payload_digest", "refers_to", "payload"
-    )}
-    schema = pa.schema(list(kinds.items()))
+    """The records in a folder that ``write_archives`` wrote, one row each, with
+    the HTTP payload of responses (null for revisits) and its size.  Revisits
+    have the record and the page of the response that they refer to."""
+    other = {"payload_bytes": pa.int64(), "payload": pa.binary()}
+    names = [field.split()[0] for field in _RECORD_SCHEMA.split(", ")]
+    schema = pa.schema([(name, other.get(name, pa.string())) for name in names])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
@@ -155,23 +186,5 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                         rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
     return files.select("content").mapInArrow(parse, _RECORD_SCHEMA)
-
-
-def resolve_revisits(headers: DataFrame) -> DataFrame:
-    """``headers`` (``record_id``, ``record_type``, ``page_id``, ``refers_to``,
-    ``payload_bytes``) with revisits completed from the responses they refer
-    to: ``refers_to`` becomes the response's page and ``payload_bytes`` its
-    size.  A revisit of a response that is not there keeps nulls."""
-    responses = (
-        headers.where("record_type = 'response'")
-        .groupBy("record_id")
-        .agg(F.first("page_id").alias("original"), F.first("payload_bytes").alias("original_bytes"))
-    )
-    return (
-        headers.join(responses.withColumnRenamed("record_id", "refers_to"), "refers_to", "left")
-        .withColumn("payload_bytes", F.coalesce("payload_bytes", "original_bytes"))
-        .withColumn("refers_to", F.col("original"))
-        .drop("original", "original_bytes")
-    )

@@ -1,6 +1,9 @@
 """WARC archives and HTML extraction."""
 
+import datetime as dt
 import hashlib
+import re
+import zlib
 
 from roadside.llm import html_extraction, warc
 
@@ -26,12 +29,38 @@ def test_archives_round_trip(spark, tmp_path):
         assert record["payload_digest"] == hashlib.sha1(data).hexdigest()
         if record["record_type"] == "response":
             assert bytes(record["payload"]) == data
-    headers = records.selectExpr(
-        "record_id", "record_type", "page_id", "refers_to", "octet_length(payload) AS payload_bytes"
-    )
-    resolved = {r["page_id"]: r for r in warc.resolve_revisits(headers).collect()}
-    assert resolved["1"]["refers_to"] == "3" and resolved["1"]["payload_bytes"] == len(long_text.encode())
-    assert resolved["4"]["refers_to"] is None
+    assert by_id["1"]["refers_to_page"] == "3" and by_id["1"]["refers_to"] == by_id["3"]["record_id"]
+    assert by_id["1"]["payload_bytes"] == len(long_text.encode())
+    assert by_id["4"]["refers_to_page"] is None
+
+
+def test_archive_format(spark, tmp_path):
+    """Each record is a gzip member of its own, dated in UTC wherever the
+    session is; a very long record is followed by an empty member."""
+    rows = [(1, "http://a/1", "x" * (17 << 20)), (2, "http://a/2", "y"), (3, "http://a/3", "z" * (17 << 20))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        warc.write_archives(pages, str(tmp_path / "a"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    members = []
+    for file in (tmp_path / "a").glob("part-*"):
+        rest = file.read_bytes()
+        while rest:
+            reader = zlib.decompressobj(wbits=31)
+            members.append(reader.decompress(rest))
+            assert reader.eof
+            rest = reader.unused_data
+    records = [m for m in members if m]
+    assert len(records) == 3 and all(m.startswith(b"WARC/1.1\r\n") and m.endswith(b"\r\n\r\n") for m in records)
+    date = re.search(rb"WARC-Date: (.*)Z\r", records[0])[1].decode()
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    assert abs(now - dt.datetime.fromisoformat(date)) < dt.timedelta(minutes=10)
+    assert {r["page_id"]: r["payload_bytes"] for r in warc.read_archives(spark, str(tmp_path / "a")).collect()} == {
+        "1": 17 << 20, "2": 1, "3": 17 << 20
+    }
 
 
 def test_archives_of_no_pages(spark, tmp_path):
