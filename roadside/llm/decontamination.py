@@ -23,6 +23,9 @@ WINDOW = 10
 # larger benchmark is looked up in several passes.
 BLOCK_BYTES = 16 << 20
 
+# Matching places that are looked at together.
+_PLACES_AT_ONCE = 1 << 20
+
 _MATCHES = "array<struct<item_id: string, item_start: int, doc_start: int, length: int>>"
 
 
@@ -143,6 +146,44 @@ def _bounds(order: np.ndarray, words: np.ndarray, items: Items) -> tuple[np.ndar
     return side(False), side(True)
 
 
+def _match_ends(
+    order: np.ndarray, n_words: int, low: np.ndarray, high: np.ndarray, owners: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where matches begin and end, each as rows of (window, place in the text).
+
+    Windows that follow each other in an item and in the text are one match.
+    Whether a neighbour matches too shows in its range of the suffix array, so
+    the places are gone through in parts and only the ends are kept.  One word
+    repeated throughout an item and a text has millions of places.
+    """
+    rank = np.full(n_words + 2, -1)
+    rank[order + 1] = np.arange(len(order))
+
+    def alone(window: np.ndarray, at: np.ndarray, step: int) -> np.ndarray:
+        next_ = np.clip(window + step, 0, len(owners) - 1)
+        place = rank[at + 1 + step]
+        matches = (low[next_] <= place) & (place < high[next_]) & (owners[next_] == owners[window])
+        return ~matches | (next_ == window)
+
+    matching = np.flatnonzero(high > low)
+    counts = (high - low)[matching]
+    total = np.cumsum(counts)
+    begins, ends = [np.zeros((0, 2), np.int64)], [np.zeros((0, 2), np.int64)]
+    first = 0
+    while first < len(matching):
+        done = total[first] - counts[first]
+        last = max(first + 1, int(np.searchsorted(total, done + _PLACES_AT_ONCE, side="right")))
+        part = slice(first, last)
+        window = np.repeat(matching[part], counts[part])
+        within = np.arange(len(window)) - np.repeat(total[part] - counts[part] - done, counts[part])
+        at = order[low[window] + within]
+        pairs = np.stack([window, at], axis=1)
+        begins.append(pairs[alone(window, at, -1)])
+        ends.append(pairs[alone(window, at, 1)])
+        first = last
+    return np.concatenate(begins), np.concatenate(ends)
+
+
 def longest_matches(texts: pa.Array, items: Items) -> list[list[dict]]:
     """For each text, the longest verbatim matches with the items, each at
     least a window long, with their places in the item and in the text."""
@@ -153,31 +194,22 @@ def longest_matches(texts: pa.Array, items: Items) -> list[list[dict]]:
     if not len(order) or not depth:
         return found
     low, high = _bounds(order, words, items)
-    counts = high - low
-    window = np.repeat(np.arange(len(counts)), counts)
-    if not len(window):
+    begins, ends = _match_ends(order, len(words), low, high, items.owners)
+    if not len(begins):
         return found
-    first = np.concatenate([[0], np.cumsum(counts)])[:-1]
-    at = order[low[window] + np.arange(len(window)) - first[window]]
-    # Windows that follow each other in the item and in the text are one match.
-    start = items.starts[window]
-    diagonal = at - start
-    rank = np.lexsort((start, diagonal))
-    at, start, diagonal, window = at[rank], start[rank], diagonal[rank], window[rank]
-    begins = np.ones(len(at), bool)
-    begins[1:] = (
-        (diagonal[1:] != diagonal[:-1])
-        | (start[1:] != start[:-1] + 1)
-        | (items.owners[window[1:]] != items.owners[window[:-1]])
+    # On one diagonal, matches follow each other: the first begin belongs to the
+    # first end.
+    begins, ends = (
+        pairs[np.lexsort((items.starts[pairs[:, 0]], pairs[:, 1] - items.starts[pairs[:, 0]]))]
+        for pairs in (begins, ends)
     )
-    begin = np.flatnonzero(begins)
-    run = np.diff(np.append(begin, len(at)))
-    text = np.searchsorted(starts, at[begin], side="right") - 1
-    owner = items.owners[window[begin]]
-    length = items.lengths[window[begin]] + run - 1
+    window, at = begins.T
+    text = np.searchsorted(starts, at, side="right") - 1
+    owner = items.owners[window]
+    length = items.lengths[window] + ends[:, 1] - at
     places = zip(
-        text.tolist(), owner.tolist(), (start[begin] - items.item_starts[owner]).tolist(),
-        (at[begin] - starts[text]).tolist(), length.tolist(),
+        text.tolist(), owner.tolist(), (items.starts[window] - items.item_starts[owner]).tolist(),
+        (at - starts[text]).tolist(), length.tolist(),
     )
     for i, j, item_start, doc_start, n in places:
         for name in items.names[j]:

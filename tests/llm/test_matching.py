@@ -1,6 +1,7 @@
 """Licence scan, near duplicates and decontamination against brute force."""
 
 import random
+import tracemalloc
 import re
 
 import pyarrow as pa
@@ -158,7 +159,20 @@ def test_texts_that_share_an_id_are_judged_apart(spark):
     assert sorted(tuple(r) for r in kept) == [(0, "first"), (1, copied), (1, clean)]
 
 
-def test_suffix_array_matches_equal_brute_force():
+def test_one_repeated_word_takes_little_memory():
+    """Made up for the test: 40 million places where a window matches."""
+    items = decontamination.prepare_items([("i", "spam " * 2000)])
+    tracemalloc.start()
+    (found,) = decontamination.longest_matches(pa.array(["spam " * 20_000]), items)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300 << 20
+    assert len(found) == 20_000 + 2000 - 2 * 10 + 1 and max(m["length"] for m in found) == 2000
+
+
+@pytest.mark.parametrize("places_at_once", [7, 1 << 20])
+def test_suffix_array_matches_equal_brute_force(monkeypatch, places_at_once):
+    monkeypatch.setattr(decontamination, "_PLACES_AT_ONCE", places_at_once)
     rng = random.Random(3)
     for _ in range(150):
         texts = [" ".join(rng.choice("abcd") for _ in range(rng.randint(0, 50))) for _ in range(6)] + [None]
