@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadside.functions import units
 from roadside.operators import (
-    allocation, analytics, metrics, modeling, planning, pos, quality, runlog, sessions, sketches,
+    allocation, analytics, metrics, modeling, planning, pos, quality, runlog, sessions, sketches, suggestions,
 )
 from roadside.session import written_once
 from roadside.sources.raw import Sources, scan_year_partitions
@@ -351,3 +351,11 @@ def ingredient_demand(spark: SparkSession, root: str) -> DataFrame:
     """Monthly portions of every ingredient per truck city."""
     src = Sources(spark, root)
     return planning.ingredient_demand(_sales_lines(src), src.menu)
+
+
+def member_item_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Menu items to suggest to each loyalty member."""
+    src = Sources(spark, root)
+    return suggestions.member_item_suggestions(
+        src.order_header, src.order_detail, src.customer_loyalty, src.menu
+    )

@@ -31,6 +31,9 @@ from roadside.plans import jobs
 from roadside.plans.lake import Lake
 from roadside.sources import loading
 
+# Parquet files that one micro-batch takes in.
+MAX_BATCH_BYTES = 256 << 30
+
 STREAMED_TABLES = ("order_header", "order_detail")
 DAILY_SALES = ("analytics", "daily_city_sales")
 HOURLY_SALES = ("analytics", "hourly_truck_sales")
@@ -50,12 +53,14 @@ def drain_order_files(
     checkpoint_dir: str,
     schemas: dict[str, StructType],
     consumers: Iterable[Callable[[Lake], object]],
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> int:
     """Process every order file not yet seen, then stop (``availableNow``).
 
     ``landing_root`` holds ``order_header/`` and ``order_detail/`` with any
-    number of sub-folders of Parquet files.  Returns the number of
-    micro-batches run.
+    number of sub-folders of Parquet files.  A backlog is taken in micro-batches
+    of about ``max_batch_bytes``, at least one file each, so that a stop loses
+    one batch's work at most.  Returns the number of micro-batches run.
     """
     spark = lake.spark
     consumers = list(consumers)
@@ -64,6 +69,7 @@ def drain_order_files(
         stream = (
             spark.readStream.schema(schemas[table])
             .option("recursiveFileLookup", "true")
+            .option("maxBytesPerTrigger", max_batch_bytes)
             .parquet(f"{landing_root}/{table}")
             .withColumn(loading.FILE_COL, F.col("_metadata.file_path"))
         )

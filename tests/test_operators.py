@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from roadside.operators import modeling, sessions, sketches
+from roadside.operators import modeling, sessions, sketches, suggestions
 from roadside.plans import reports
 from roadside.sources.raw import Sources
 
@@ -210,3 +210,24 @@ def test_waits_by_open_orders(spark):
     assert sorted(tuple(r) for r in sessions.truck_wait_times(header).collect()) == [
         (1, 0, 1, 172800.0, 172800.0), (1, 1, 3, 30.5 / 3, 30.0), (2, 0, 1, 60.0, 60.0),
     ]
+
+
+def test_suggestions_follow_taste(spark):
+    """Made up for the test: members who eat soups or cakes are offered the
+    item of their kind that they have not bought; a new member, what is popular."""
+    soups, cakes = [1, 2, 3], [11, 12, 13]
+    bought = {m: [i for i in (soups if m % 2 else cakes) if i % 10 != m % 3 + 1] for m in range(1, 13)}
+    bought[13] = soups
+    orders = [(m, m) for m in bought]
+    lines = [(100 * m + i, m, i, 1) for m, items in bought.items() for i in items] + [(9999, 2, 1, -1)]
+    got = suggestions.member_item_suggestions(
+        spark.createDataFrame(orders, "order_id long, customer_id long"),
+        spark.createDataFrame(lines, "order_detail_id long, order_id long, menu_item_id long, quantity long"),
+        spark.createDataFrame([(m,) for m in [*bought, 99]], "customer_id long"),
+        spark.createDataFrame([(i, str(i)) for i in soups + cakes], "menu_item_id long, menu_item_name string"),
+        suggestions=2,
+    ).collect()
+    offers = {m: [r["menu_item_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["customer_id"] == m] for m in [*bought, 99]}
+    for m, items in bought.items():
+        assert offers[m] == [i for i in (soups if m % 2 else cakes) if i not in items]
+    assert offers[99] == [1, 2]

@@ -25,8 +25,11 @@ def test_streamed_orders_equal_the_flattened_lines(spark, data_root, tmp_path):
     land(years[:2])
     first = refresh.drain_order_files(lake, landing, checkpoint, schemas, [refresh.orders_consumer()])
     land(years[2:])
-    second = refresh.drain_order_files(lake, landing, checkpoint, schemas, [refresh.orders_consumer()])
-    assert first > 0 and second > 0
+    second = refresh.drain_order_files(
+        lake, landing, checkpoint, schemas, [refresh.orders_consumer()], max_batch_bytes=1
+    )
+    # A backlog beyond the batch size arrives as several batches.
+    assert first == 2 and second >= 2 * len(years[2:]) > 2
     assert refresh.drain_order_files(lake, landing, checkpoint, schemas, [refresh.orders_consumer()]) == 0
     orders = jobs.orders_table(lake).drop("meta_updated_at")
     expected = reports.pos_flattened(spark, root).distinct()
