@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadside.operators.pos import distinct_headers, distinct_lines
+from roadside.operators.pos import distinct_orders
 
 # Amounts have four decimal places; shares are computed in whole steps of
 # 0.0001, so that no division rounds.
@@ -27,12 +27,14 @@ def order_totals_by_line(header: DataFrame, detail: DataFrame) -> DataFrame:
 
     Lines are shuffled once, by order, for the join and both windows.
     """
-    lines = distinct_lines(detail.select("order_detail_id", "order_id", "menu_item_id", "price"))
+    lines, headers = distinct_orders(
+        detail.select("order_detail_id", "order_id", "menu_item_id", "price"), header.select("order_id", "order_total")
+    )
     order = Window.partitionBy("order_id")
     price = F.coalesce(_steps("price"), F.lit(0).cast("decimal(38,0)"))
     prices = F.sum("price").over(order).cast("decimal(38,0)")
     weighted = (
-        lines.join(distinct_headers(header.select("order_id", "order_total")), "order_id")
+        lines.join(headers, "order_id")
         .withColumn("price", price)
         .withColumn("prices", prices)
         .withColumn("weight", F.when(F.col("prices") == 0, 1).otherwise(F.col("price") * F.signum("prices").cast("int")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadside.functions.joins import broadcast_small
 from roadside.operators import metrics
-from roadside.operators.pos import distinct_headers, distinct_lines
+from roadside.operators.pos import distinct_orders
 
 
 def periods(deliveries: DataFrame, key: str, since: str) -> DataFrame:
@@ -51,7 +51,10 @@ def daily_sales_in_force(
         locations.select("location_id").distinct(),
         menu.select("menu_item_id").distinct(),
     )
-    headers = distinct_headers(header.select("order_id", "truck_id", "location_id", "order_ts"))
+    lines, headers = distinct_orders(
+        detail.select("order_detail_id", "order_id", "menu_item_id", "price"),
+        header.select("order_id", "truck_id", "location_id", "order_ts"),
+    )
     in_force = (
         (headers["truck_id"] == trucks["truck_id"])
         & (F.col("valid_from").isNull() | (F.col("order_ts") >= F.col("valid_from")))
@@ -63,5 +66,4 @@ def daily_sales_in_force(
         .join(places, "location_id", "left_semi")
         .select("order_id", F.to_date("order_ts").alias("order_ts_date"), "primary_city", "country")
     )
-    lines = distinct_lines(detail.select("order_detail_id", "order_id", "menu_item_id", "price"))
     return metrics.daily_sales(lines.join(items, "menu_item_id", "left_semi").join(sales, "order_id"))

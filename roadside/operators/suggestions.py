@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadside.functions.joins import broadcast_small
-from roadside.operators.pos import distinct_headers, distinct_lines
+from roadside.operators.pos import distinct_orders
 
 # Suggestions per member, and similar items that each bought item speaks for.
 SUGGESTIONS = 5
@@ -62,8 +62,10 @@ def member_item_suggestions(
         members.select("customer_id").distinct(),
         menu.groupBy("menu_item_id").agg(F.min("menu_item_name").alias("menu_item_name")),
     )
-    lines = distinct_lines(detail.select("order_detail_id", "order_id", "menu_item_id", "quantity"))
-    orders = distinct_headers(header.select("order_id", "customer_id")).where("customer_id IS NOT NULL")
+    lines, orders = distinct_orders(
+        detail.select("order_detail_id", "order_id", "menu_item_id", "quantity"), header.select("order_id", "customer_id")
+    )
+    orders = orders.where("customer_id IS NOT NULL")
     baskets = (
         lines.where("quantity > 0")
         .join(names, "menu_item_id", "left_semi")
