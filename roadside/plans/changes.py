@@ -24,16 +24,23 @@ from roadside.operators.pos import INPUT_COLUMNS, POS_COLUMNS, dimension_frames,
 from roadside.plans.lake import Lake
 from roadside.session import written_once
 from roadside.sources.loading import (
+    LOAD_COL,
     LOAD_LOG,
     committed_load_id,
     committed_row_counts,
+    loaded_order_ids,
     raw_changes,
     raw_rows,
+    raw_table,
+    replaced_since,
 )
 
 # Inputs of the flattened view, in the order of the telescoping sum.
 VIEW_INPUTS = ["order_detail", "order_header", "truck", "franchise", "locations", "menu"]
 FACT_TABLES = {"order_detail": "order_header", "order_header": "order_detail"}
+# New order lines or headers, up to which they are sent to every task that reads
+# the other table, instead of shuffling both.
+SMALL_LOAD = 250_000
 
 
 def _changed_tables(lake: Lake, after: int, upto: int) -> set[str]:
@@ -64,11 +71,34 @@ def view_rows(lake: Lake, upto: int | None = None, lines: DataFrame | None = Non
     only of the order lines whose ``order_detail_id`` is in ``lines``."""
     upto = committed_load_id(lake) if upto is None else upto
     frames = _snapshot(lake, upto)
+    frames["order_header"] = _joined_by_order(frames["order_header"])
     if lines is not None:
         frames["order_detail"] = frames["order_detail"].join(lines, "order_detail_id", "left_semi")
     return flatten_orders(*[frames[t] for t in VIEW_INPUTS], dims=_dims(lake, frames, upto))
 
 
+def _joined_by_order(header: DataFrame) -> DataFrame:
+    """``header``, to be joined by a shuffle of both sides.  The wide rows of the
+    view are then dealt out by order already when equal ones are counted."""
+    return header.hint("merge")
+
+
+def _new_orders(lake: Lake, after: int, upto: int) -> DataFrame:
+    """Rows that the view gained from load ``after`` to ``upto``, where these only
+    added order lines and headers: one join of both tables, of whose rows
+    those count that have a new line or a new header."""
+    frames = _snapshot(lake, upto)
+    ranges = [loaded_order_ids(lake, table, after, upto) for table in FACT_TABLES]
+    ends = None if None in ranges else [i for ids in ranges for i in ids if i is not None]
+    for table in FACT_TABLES:
+        rows = raw_table(lake, table, upto).withColumn("_new", F.col(LOAD_COL) > after)
+        # Loads are written sorted by order_id and ids grow over time, so this
+        # skips old files.
+        frames[table] = rows.where(F.col("order_id").between(min(ends), max(ends))) if ends else rows
+    frames["order_header"] = _joined_by_order(frames["order_header"])
+    return flatten_orders(*[frames[t] for t in VIEW_INPUTS], dims=_dims(lake, frames, upto), marked="_new")
+
+
 # How an order table is reached from each dimension: its keys, from the
 # dimension on, and the tables they lead to.
 _PATHS = {
@@ -79,14 +109,17 @@ _PATHS = {
 }
 
 
-def _term(lake: Lake, table: str, delta: DataFrame, frames: dict[str, DataFrame], upto: int) -> DataFrame:
-    """The view over ``frames``, with ``delta`` in place of ``table``."""
+def _term(
+    lake: Lake, table: str, delta: DataFrame, frames: dict[str, DataFrame], upto: int, ids: tuple | None = None
+) -> DataFrame:
+    """The view over ``frames``, with ``delta`` in place of ``table``.  ``ids``
+    is the range of its order ids, where it is known."""
     frames = frames | {table: delta}
     if table in FACT_TABLES:
         # Lines and headers join on order_id, so the other fact table only
         # needs the delta's id range.  Loads are written sorted by
         # order_id and ids grow over time, so this skips old files.
-        lo, hi = delta.agg(F.min("order_id"), F.max("order_id")).first()
+        lo, hi = ids or delta.agg(F.min("order_id"), F.max("order_id")).first()
         other = FACT_TABLES[table]
         frames[other] = (
             frames[other].where(F.col("order_id").between(lo, hi)) if lo is not None else frames[other].limit(0)
@@ -117,6 +150,12 @@ def view_delta(lake: Lake, after: int, upto: int) -> DataFrame | None:
     changed = _changed_tables(lake, after, upto)
     if not changed & set(VIEW_INPUTS):
         return None
+    changed &= set(VIEW_INPUTS)
+    counts, before = committed_row_counts(lake, upto), committed_row_counts(lake, after)
+    small = all(counts.get(t, 0) - before.get(t, 0) <= SMALL_LOAD for t in FACT_TABLES)
+    added_only = changed <= set(FACT_TABLES) and not any(replaced_since(lake, t, after, upto) for t in changed)
+    if added_only and not small:
+        return _new_orders(lake, after, upto).select("*", *inserts)
     old, new = _snapshot(lake, after), _snapshot(lake, upto)
     gained, lost = [], []
     for i, table in enumerate(VIEW_INPUTS):
@@ -124,12 +163,15 @@ def view_delta(lake: Lake, after: int, upto: int) -> DataFrame | None:
             continue
         frames = {t: old[t] if j < i else new[t] for j, t in enumerate(VIEW_INPUTS)}
         added, removed = raw_changes(lake, table, after, upto, INPUT_COLUMNS[table])
+        ids = loaded_order_ids(lake, table, after, upto) if table in FACT_TABLES and removed is None else None
+        if added_only:
+            added = F.broadcast(added)
         if removed is not None:
             # Comparing two versions is done once, and Spark then knows how
             # small the difference is.
             added, removed = written_once(added, f"{table}-gained"), written_once(removed, f"{table}-lost")
             lost.append(_term(lake, table, removed, frames, upto))
-        gained.append(_term(lake, table, added, frames, upto))
+        gained.append(_term(lake, table, added, frames, upto, ids))
     rows = reduce(DataFrame.unionAll, gained)
     if not lost:
         return rows.select("*", *inserts)

@@ -21,6 +21,7 @@ import datetime as dt
 import re
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -45,9 +46,9 @@ from roadside.plans.changes import (
     view_inputs_ready,
     view_rows,
 )
-from roadside.plans.lake import Lake
+from roadside.plans.lake import COMPRESSION, Lake
 from roadside.plans.upsert import plan_upsert
-from roadside.session import written_once
+from roadside.session import tasks_sized_for, written_once
 from roadside.sources import loading
 from roadside.sources.raw import Sources
 
@@ -201,8 +202,13 @@ def _upsert_pending(lake: Lake, as_of) -> dict | None:
     """Run the orders refresh if the view's feed has rows, and return the
     batch's manifest; without rows nothing changes and None is returned.
 
-    The feed's join runs once: its rows are written before they are counted.
+    The feed's join runs once: its rows are counted while they are written.
     """
+    with tasks_sized_for(lake.spark, loading.committed_row_counts(lake).get("order_detail", 0)):
+        return _upsert(lake, as_of)
+
+
+def _upsert(lake: Lake, as_of) -> dict | None:
     last = _last(lake, ORDERS_LOG)
     batch = int(last.get("batch", 0)) + 1
     staged = lake.staged_complete(*ORDERS, f"batch-{batch}")
@@ -213,10 +219,13 @@ def _upsert_pending(lake: Lake, as_of) -> dict | None:
         stamp = as_of_time(as_of)
         src_path = lake.staging_path(*ORDERS, f"batch-{batch}") + "/_source"
         images = rows.groupBy(*POS_COLUMNS, "_action", "_is_update").agg(F.count("*").alias("_copies"))
-        images.write.mode("overwrite").parquet(src_path)
-        images = lake.spark.read.parquet(src_path)
         lost = F.expr("_action = 'DELETE' AND NOT _is_update")
-        n_pending, n_lost = images.agg(F.sum("_copies"), F.count_if(lost)).first()
+        seen = Observation(f"pending_{uuid.uuid4().hex}")
+        images.observe(seen, F.sum("_copies").alias("rows"), F.count_if(lost).alias("lost")).write.mode(
+            "overwrite"
+        ).option("compression", COMPRESSION).parquet(src_path)
+        images = lake.spark.read.schema(images.schema).parquet(src_path)
+        n_pending, n_lost = seen.get.get("rows"), seen.get.get("lost")
         if not n_pending:
             return None
         create_orders_table(lake)
@@ -225,12 +234,18 @@ def _upsert_pending(lake: Lake, as_of) -> dict | None:
         target = lake.table(*ORDERS)
         plan = plan_upsert(target, source, ORDER_KEYS, PART, STAMP, stamp, batch,
                            source_is_distinct=True, withdrawn=withdrawn)
-        merged_path, _, present = lake.stage(
-            _by_month(plan["merged"], ORDER_KEYS), *ORDERS, f"batch-{batch}/merged", PART
-        )
-        images_path, n_images, _ = lake.stage(
-            plan["images"], *ORDERS_CHANGES, f"batch-{batch}", "_batch_id"
-        )
+        if plan["replaces"]:
+            merged = _by_month(plan["merged"], ORDER_KEYS)
+        else:
+            # Stored rows are in order already, and go back without a shuffle.
+            merged = plan["kept"].unionByName(_by_month(plan["written"], ORDER_KEYS))
+            merged = merged.sortWithinPartitions(PART, *ORDER_KEYS)
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            writes = [
+                pool.submit(lake.stage, merged, *ORDERS, f"batch-{batch}/merged", PART),
+                pool.submit(lake.stage, plan["images"], *ORDERS_CHANGES, f"batch-{batch}", "_batch_id"),
+            ]
+            (merged_path, _, present), (images_path, n_images, _) = [w.result() for w in writes]
         plan["old"].unpersist()
         staged = {
             "batch": batch,
@@ -283,13 +298,28 @@ def _readings(lake: Lake, weather_root: str) -> DataFrame:
     return metrics.city_weather_readings(history, src.postal_codes, src.country)
 
 
-def recompute_metrics(orders: DataFrame, readings: DataFrame, keys: DataFrame) -> DataFrame:
-    """daily_city_metrics for the city-days in ``keys`` (date, city_name,
-    country_desc), from the whole orders table and the weather."""
+def _write_keys(lake: Lake, layer: str, table: str, keys: DataFrame, date_col: str) -> tuple[DataFrame, int, list]:
+    """The distinct ``keys`` as written to a new folder, their number and the
+    months of their dates."""
+    path = lake.staging_path(layer, table, f"keys-{uuid.uuid4().hex}")
+    seen = Observation(f"keys_{uuid.uuid4().hex}")
+    keys = keys.distinct()
+    keys.observe(
+        seen, F.count("*").alias("n"), F.collect_set(month_of(date_col)).alias("months")
+    ).write.parquet(path)
+    stored = lake.spark.read.schema(keys.schema).parquet(path)
+    return stored, seen.get.get("n") or 0, sorted(seen.get.get("months") or [])
+
+
+def recompute_metrics(
+    orders: DataFrame, readings: DataFrame, keys: DataFrame, n_keys: int, months: list[dt.date]
+) -> DataFrame:
+    """daily_city_metrics for the ``n_keys`` city-days in ``keys`` (date,
+    city_name, country_desc), which lie in ``months``, from the whole orders
+    table and the weather."""
     k = keys.select(
         F.col("date").alias("_d"), F.col("city_name").alias("_c"), F.col("country_desc").alias("_k")
-    ).distinct()
-    n_keys, months = k.agg(F.count("*"), F.collect_set(month_of("_d"))).first()
+    )
     if n_keys <= MAX_BROADCAST_ROWS:
         k = F.broadcast(k)
     lines = orders.where(F.col(PART).isin(months)) if PART in orders.columns else orders
@@ -317,6 +347,7 @@ def replace_groups(
     batch: int,
     extra: dict,
     only_existing: bool = False,
+    months: list[dt.date] | None = None,
 ) -> None:
     """Replace the rows of the groups in ``keys`` with ``fresh`` rows,
     stamped, in a table partitioned by the month of ``date_col``; commit
@@ -326,17 +357,14 @@ def replace_groups(
     its rows when they move to another day).  With ``only_existing`` no group
     is added.  The fresh rows are a pure recomputation, so a retry after a
     failure simply recomputes them; each attempt stages into its own folder,
-    so a folder that readers may already see is never rewritten.
+    so a folder that readers may already see is never rewritten.  ``months``
+    are those of ``keys`` that are written and distinct already.
     """
     label = f"batch-{batch}-{uuid.uuid4().hex[:8]}"
     target = lake.table(layer, table)
-    keys_path = lake.staging_path(layer, table, label) + "/_keys"
-    months = Observation(f"months_{uuid.uuid4().hex}")
-    keys.select(*key_cols).distinct().observe(
-        months, F.collect_set(month_of(date_col)).alias("m")
-    ).write.mode("overwrite").parquet(keys_path)
-    touched = sorted(months.get.get("m") or [])
-    keys = lake.spark.read.parquet(keys_path)
+    touched = months
+    if touched is None:
+        keys, _, touched = _write_keys(lake, layer, table, keys.select(*key_cols), date_col)
     if only_existing:
         fresh = fresh.join(keys, key_cols, "left_semi")
     data_cols = [c for c in target.columns if c not in (STAMP, PART)]
@@ -360,9 +388,9 @@ def replace_groups(
 
 
 def _merge_metrics(lake: Lake, keys, fresh, stamp, batch: int, extra: dict,
-                   only_existing: bool = False) -> str:
+                   only_existing: bool = False, months: list[dt.date] | None = None) -> str:
     replace_groups(lake, *METRICS, METRICS_LOG, METRICS_KEYS, "date", keys, fresh, stamp,
-                   batch, extra, only_existing)
+                   batch, extra, only_existing, months)
     return f"{lake.name(*METRICS)}: refreshed by batch {batch}"
 
 
@@ -392,9 +420,17 @@ def daily_city_metrics_update(lake: Lake, weather_root: str, as_of=None,
         keys = keys.unionByName(
             lake.table(*METRICS).where(F.col("date").isin(extra)).select(*METRICS_KEYS)
         )
-    fresh = recompute_metrics(lake.table(*ORDERS), _readings(lake, weather_root), keys)
-    return _merge_metrics(lake, keys, fresh, as_of_time(as_of), batch,
-                          {"orders_position": position})
+    return _recompute(lake, weather_root, keys, as_of, batch, position)
+
+
+def _recompute(lake: Lake, weather_root: str, keys: DataFrame, as_of, batch: int, position: int,
+               only_existing: bool = False) -> str:
+    """Recompute the city-days in ``keys`` and store them as ``batch``."""
+    with tasks_sized_for(lake.spark, loading.committed_row_counts(lake).get("order_detail", 0)):
+        keys, n_keys, months = _write_keys(lake, *METRICS, keys, "date")
+        fresh = recompute_metrics(lake.table(*ORDERS), _readings(lake, weather_root), keys, n_keys, months)
+        return _merge_metrics(lake, keys, fresh, as_of_time(as_of), batch,
+                              {"orders_position": position}, only_existing, months)
 
 
 def refresh_metrics_for_dates(lake: Lake, weather_root: str, dates: Iterable[dt.date],
@@ -406,10 +442,7 @@ def refresh_metrics_for_dates(lake: Lake, weather_root: str, dates: Iterable[dt.
     batch = int(last.get("batch", 0)) + 1
     dates = [d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in dates]
     keys = lake.table(*METRICS).where(F.col("date").isin(dates)).select(*METRICS_KEYS)
-    fresh = recompute_metrics(lake.table(*ORDERS), _readings(lake, weather_root), keys)
-    return _merge_metrics(lake, keys, fresh, as_of_time(as_of), batch,
-                          {"orders_position": last.get("orders_position", 0)},
-                          only_existing=True)
+    return _recompute(lake, weather_root, keys, as_of, batch, last.get("orders_position", 0), only_existing=True)
 
 
 def late_weather_refresh(lake: Lake, weather_root: str, revisions: DataFrame, as_of=None) -> DataFrame:
@@ -655,10 +688,10 @@ def backfill_by_month(lake: Lake, source_root: str, as_of=None) -> DataFrame:
         plan = {"steps": [m.isoformat() for m in months]}
         lake.commit("backfill_plan", 0, plan)
     steps = [dt.date.fromisoformat(m) for m in plan["steps"]] + [None]
+    planned = {table: spark.read.parquet(f"{plan_root}/{table}") for table in ("order_header", "order_detail")}
     for step in steps:
         frames = {}
-        for table in ("order_header", "order_detail"):
-            df = spark.read.parquet(f"{plan_root}/{table}")
+        for table, df in planned.items():
             df = df.where(F.col("_step").isNull() if step is None else F.col("_step") == step)
             frames[table] = df.drop("_step").withColumn(
                 loading.FILE_COL, F.lit(f"{plan_root}/{table}#{step or 'unmatched'}")

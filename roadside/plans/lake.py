@@ -25,6 +25,9 @@ from pyspark.sql.types import StructType
 
 from roadside.session import checkpoint_root
 
+# Change feeds and rewritten months repeat much text, which zstd stores in about
+# half of what Spark's default takes.
+COMPRESSION = "zstd"
 LAYERS = ("raw_pos", "raw_customer", "harmonized", "analytics")
 
 
@@ -128,7 +131,7 @@ class Lake:
         """Write ``df`` to a new folder, make it the whole content of an
         unpartitioned table, and return the table."""
         name, path = self.name(layer, table), self.staging_path(layer, table, uuid.uuid4().hex)
-        df.write.parquet(path)
+        df.write.option("compression", COMPRESSION).parquet(path)
         self.ensure_database(layer)
         if self.exists(layer, table):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
@@ -152,7 +155,7 @@ class Lake:
         obs = Observation(f"stage_{uuid.uuid4().hex}")
         df.observe(
             obs, F.count(F.lit(1)).alias("n"), F.collect_set(partition_col).alias("parts")
-        ).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        ).write.mode("overwrite").option("compression", COMPRESSION).partitionBy(partition_col).parquet(path)
         stats = obs.get
         return path, int(stats.get("n", 0)), set(stats.get("parts") or [])
 
@@ -232,9 +235,10 @@ class Lake:
         again is harmless: readers keep one record per sequence number."""
         name = self.log_table()
         text = json.dumps(payload, default=_json_default, sort_keys=True)
-        self.spark.createDataFrame(
-            [(log, int(seq), text)], "log string, seq bigint, payload string"
-        ).write.insertInto(name)
+        self.spark.sql(
+            f"INSERT INTO {name} VALUES (:log, CAST(:seq AS BIGINT), :payload)",
+            args={"log": log, "seq": int(seq), "payload": text},
+        )
         self._records.setdefault(log, {})[int(seq)] = json.loads(text)
 
 

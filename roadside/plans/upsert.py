@@ -69,8 +69,9 @@ def plan_upsert(
     new rows with the same columns except the stamp (exact repeats count
     once; pass ``source_is_distinct`` when they are already removed).
     ``withdrawn`` has keys, none of them in ``source``, whose rows go.  Returns the merged rows
-    of the touched partitions, the change images, the touched partition
-    values and those left empty.
+    of the touched partitions, also apart as ``kept`` and ``written`` ones, the
+    change images, the touched partition values and whether stored rows are
+    replaced.  Where none is, the kept rows and the images need no join.
     """
     if not source_is_distinct:
         source = source.distinct()
@@ -97,7 +98,17 @@ def plan_upsert(
     old = scan.join(src_keys, keys, "left_semi").persist()
     old_parts = {r[0] for r in old.select(partition_col).distinct().collect()}
     touched = sorted(profile["partitions"] | old_parts)
-    kept = target.where(F.col(partition_col).isin(touched)).join(src_keys, keys, "left_anti")
+    kept = target.where(F.col(partition_col).isin(touched))
+    if not old_parts:
+        images = stamped.select(
+            "*",
+            F.lit("INSERT").alias("_action"),
+            F.lit(False).alias("_is_update"),
+            F.lit(batch_id).cast("bigint").alias("_batch_id"),
+        )
+        return {"merged": kept.unionByName(stamped), "kept": kept, "written": stamped, "images": images,
+                "touched": touched, "old": old, "replaces": False}
+    kept = kept.join(src_keys, keys, "left_anti")
     merged = kept.unionByName(stamped)
     matched = old.select(*keys).withColumn("_matched", F.lit(True))
     inserts = stamped.join(matched, keys, "left").select(
@@ -114,4 +125,5 @@ def plan_upsert(
     images = inserts.unionByName(deletes).withColumn(
         "_batch_id", F.lit(batch_id).cast("bigint")
     )
-    return {"merged": merged, "images": images, "touched": touched, "old": old}
+    return {"merged": merged, "kept": kept, "written": stamped, "images": images,
+            "touched": touched, "old": old, "replaces": True}

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadside.functions.joins import broadcast_small
-from roadside.plans.lake import Lake
+from roadside.plans.lake import COMPRESSION, Lake
 from roadside.sources.raw import RAW_TABLES, read_source, source_path
 
 LOAD_LOG = "loads"
@@ -96,6 +96,20 @@ def committed_row_counts(lake: Lake, upto: int | None = None) -> dict[str, int]:
     return counts
 
 
+def loaded_order_ids(lake: Lake, table: str, after: int, upto: int) -> tuple[int | None, int | None] | None:
+    """Smallest and largest order id that loads in (after, upto] brought to
+    ``table``, from the log; None when a load did not note them."""
+    loads = [
+        rec["tables"][table]
+        for rec in lake.log_records(LOAD_LOG)
+        if after < int(rec["load_id"]) <= upto and rec["tables"].get(table, {}).get("rows")
+    ]
+    if not all("order_ids" in info for info in loads):
+        return None
+    ids = [i for info in loads for i in info["order_ids"] if i is not None]
+    return (min(ids), max(ids)) if ids else (None, None)
+
+
 def raw_table(lake: Lake, table: str, upto: int | None = None, after: int | None = None) -> DataFrame:
     """A raw table as of load ``upto`` (by default the latest), optionally only
     what loads after ``after`` brought; the bookkeeping columns are kept."""
@@ -129,6 +143,11 @@ def _not_replaced(lake: Lake, table: str, upto: int | None) -> Column:
     return valid
 
 
+def replaced_since(lake: Lake, table: str, after: int, upto: int) -> bool:
+    """Whether a load in (after, upto] replaced rows of ``table``."""
+    return max(_replacements(lake, table, upto).values(), default=0) > after
+
+
 def raw_changes(
     lake: Lake, table: str, after: int, upto: int, columns: list[str]
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -138,7 +157,7 @@ def raw_changes(
     Only replaced rows and those that came instead are compared.
     """
     gained = raw_table(lake, table, upto, after).select(*columns)
-    if max(_replacements(lake, table, upto).values(), default=0) <= after:
+    if not replaced_since(lake, table, after, upto):
         return gained, None
     replaced = raw_table(lake, table, after).where(~_not_replaced(lake, table, upto)).select(*columns)
     return gained.exceptAll(replaced), replaced.exceptAll(gained)
@@ -235,24 +254,31 @@ def load_tables(
                     sort_keys=True,
                 ),
             )
-        units_df = spark.createDataFrame(new_units, ", ".join(
-            f"{c} {'string' if c == FILE_COL else 'int'}" for c in unit_cols
-        ))
-        (units_df,) = broadcast_small(units_df)
-        same_unit = reduce(and_, (src[c].eqNullSafe(units_df[c]) for c in unit_cols))
-        rows = align_by_name(src.join(units_df, same_unit, "left_semi"), target_schema)
+        if len(new_units) < len(candidates):
+            units_df = spark.createDataFrame(new_units, ", ".join(
+                f"{c} {'string' if c == FILE_COL else 'int'}" for c in unit_cols
+            ))
+            (units_df,) = broadcast_small(units_df)
+            same_unit = reduce(and_, (src[c].eqNullSafe(units_df[c]) for c in unit_cols))
+            src = src.join(units_df, same_unit, "left_semi")
+        rows = align_by_name(src, target_schema)
         obs = Observation(f"{job}_{table}_{load_id}")
-        rows = rows.observe(obs, F.count(F.lit(1)).alias("n"))
+        seen = [F.count(F.lit(1)).alias("n")]
+        if "order_id" in rows.columns:
+            seen += [F.min("order_id").alias("first"), F.max("order_id").alias("last")]
+        rows = rows.observe(obs, *seen)
         staged = lake.staging_path(layer, table, f"load-{load_id}")
         rows = rows.withColumn(LOAD_COL, F.lit(load_id).cast("bigint"))
         if "order_id" in rows.columns:
             # Sorted by order id, each file covers a narrow id range, so a
             # later delta join can skip old files by row-group statistics.
             rows = rows.sortWithinPartitions(LOAD_COL, "order_id")
-        rows.write.mode("overwrite").partitionBy(LOAD_COL).parquet(staged)
+        rows.write.mode("overwrite").option("compression", COMPRESSION).partitionBy(LOAD_COL).parquet(staged)
         n = int(obs.get.get("n", 0))
         lake.publish(layer, table, LOAD_COL, staged, [load_id] if n else [])
         info = {"rows": n, "units": [list(u) for u in new_units]}
+        if "order_id" in rows.columns:
+            info["order_ids"] = [obs.get.get("first"), obs.get.get("last")]
         if replace:
             years = {unit[1] for unit in new_units} if _is_yearly(table) else ()
             info["replaces"] = [_year_name(year) for year in years] or [WHOLE_TABLE]
