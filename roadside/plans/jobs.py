@@ -46,9 +46,9 @@ from roadside.plans.changes import (
     view_inputs_ready,
     view_rows,
 )
-from roadside.plans.lake import COMPRESSION, Lake
+from roadside.plans.lake import Lake
 from roadside.plans.upsert import plan_upsert
-from roadside.session import tasks_sized_for, written_once
+from roadside.session import COMPRESSION, tasks_sized_for, written_once
 from roadside.sources import loading
 from roadside.sources.raw import Sources
 
@@ -565,9 +565,10 @@ def read_orders_changes(lake: Lake, reader: str, net: bool = False) -> int:
         )
         lake.create_table(*table, received.schema, "_read", "string")
         read = f"{reader}-{number}"
-        path, n, _ = lake.stage(
-            received.withColumn("_read", F.lit(read)), *table, f"{read}-{uuid.uuid4().hex[:8]}", "_read"
-        )
+        with tasks_sized_for(lake.spark, loading.committed_row_counts(lake).get("order_detail", 0)):
+            path, n, _ = lake.stage(
+                received.withColumn("_read", F.lit(read)), *table, f"{read}-{uuid.uuid4().hex[:8]}", "_read"
+            )
         lake.publish(*table, "_read", path, [read] if n else [], [] if n else [read])
     lake.commit(_reader_log(reader), number, {"reads": number, "position": position})
     return number

@@ -23,11 +23,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadside.session import checkpoint_root
+from roadside.session import COMPRESSION, checkpoint_root
 
-# Change feeds and rewritten months repeat much text, which zstd stores in about
-# half of what Spark's default takes.
-COMPRESSION = "zstd"
 LAYERS = ("raw_pos", "raw_customer", "harmonized", "analytics")
 
 

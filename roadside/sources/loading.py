@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadside.functions.joins import broadcast_small
-from roadside.plans.lake import COMPRESSION, Lake
+from roadside.plans.lake import Lake
+from roadside.session import COMPRESSION
 from roadside.sources.raw import RAW_TABLES, read_source, source_path
 
 LOAD_LOG = "loads"
