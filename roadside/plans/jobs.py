@@ -48,7 +48,7 @@ from roadside.plans.changes import (
 )
 from roadside.plans.lake import Lake
 from roadside.plans.upsert import plan_upsert
-from roadside.session import COMPRESSION, tasks_sized_for, written_once
+from roadside.session import tasks_sized_for, written_once
 from roadside.sources import loading
 from roadside.sources.raw import Sources
 
@@ -217,15 +217,17 @@ def _upsert(lake: Lake, as_of) -> dict | None:
         if rows is None:
             return None
         stamp = as_of_time(as_of)
-        src_path = lake.staging_path(*ORDERS, f"batch-{batch}") + "/_source"
         images = rows.groupBy(*POS_COLUMNS, "_action", "_is_update").agg(F.count("*").alias("_copies"))
+        images = images.withColumn(STAMP, timestamp_literal(stamp))
         lost = F.expr("_action = 'DELETE' AND NOT _is_update")
-        seen = Observation(f"pending_{uuid.uuid4().hex}")
-        images.observe(seen, F.sum("_copies").alias("rows"), F.count_if(lost).alias("lost")).write.mode(
-            "overwrite"
-        ).option("compression", COMPRESSION).parquet(src_path)
-        images = lake.spark.read.schema(images.schema).parquet(src_path)
-        n_pending, n_lost = seen.get.get("rows"), seen.get.get("lost")
+        # Where no stored row is replaced, these are the feed's images already.
+        images_path, n_images, seen = lake.stage_one(
+            images, *ORDERS_CHANGES, f"batch-{batch}/new", "_batch_id", batch,
+            F.sum("_copies").alias("rows"), F.count_if(lost).alias("lost"),
+            F.count_if(F.expr("_action = 'DELETE' OR _is_update")).alias("other"),
+        )
+        images = lake.spark.read.schema(images.schema).parquet(f"{images_path}/_batch_id={batch}")
+        n_pending, n_lost = seen.get("rows"), seen.get("lost")
         if not n_pending:
             return None
         create_orders_table(lake)
@@ -238,14 +240,15 @@ def _upsert(lake: Lake, as_of) -> dict | None:
             merged = _by_month(plan["merged"], ORDER_KEYS)
         else:
             # Stored rows are in order already, and go back without a shuffle.
-            merged = plan["kept"].unionByName(_by_month(plan["written"], ORDER_KEYS))
+            merged = plan["kept"].unionByName(plan["written"].repartitionByRange(PART, *ORDER_KEYS))
             merged = merged.sortWithinPartitions(PART, *ORDER_KEYS)
         with ThreadPoolExecutor(max_workers=2) as pool:
-            writes = [
-                pool.submit(lake.stage, merged, *ORDERS, f"batch-{batch}/merged", PART),
-                pool.submit(lake.stage, plan["images"], *ORDERS_CHANGES, f"batch-{batch}", "_batch_id"),
-            ]
-            (merged_path, _, present), (images_path, n_images, _) = [w.result() for w in writes]
+            write = pool.submit(lake.stage, merged, *ORDERS, f"batch-{batch}/merged", PART)
+            if plan["replaces"] or seen.get("other"):
+                images_path, n_images, _ = lake.stage_one(
+                    plan["images"], *ORDERS_CHANGES, f"batch-{batch}/merged", "_batch_id", batch
+                )
+            merged_path, _, present = write.result()
         plan["old"].unpersist()
         staged = {
             "batch": batch,
@@ -566,9 +569,7 @@ def read_orders_changes(lake: Lake, reader: str, net: bool = False) -> int:
         lake.create_table(*table, received.schema, "_read", "string")
         read = f"{reader}-{number}"
         with tasks_sized_for(lake.spark, loading.committed_row_counts(lake).get("order_detail", 0)):
-            path, n, _ = lake.stage(
-                received.withColumn("_read", F.lit(read)), *table, f"{read}-{uuid.uuid4().hex[:8]}", "_read"
-            )
+            path, n, _ = lake.stage_one(received, *table, f"{read}-{uuid.uuid4().hex[:8]}", "_read", read)
         lake.publish(*table, "_read", path, [read] if n else [], [] if n else [read])
     lake.commit(_reader_log(reader), number, {"reads": number, "position": position})
     return number
@@ -598,8 +599,7 @@ def archive_view_changes(lake: Lake) -> int:
         return 0
     schema = StructType([f for f in rows.schema.fields if f.name != "_batch_id"])
     lake.create_table(*VIEW_CHANGES, schema, "_batch_id", "bigint")
-    obs_rows = rows.select(*[f.name for f in schema.fields], "_batch_id")
-    staged, n, _ = lake.stage(obs_rows, *VIEW_CHANGES, f"batch-{seq}", "_batch_id")
+    staged, n, _ = lake.stage_one(rows, *VIEW_CHANGES, f"batch-{seq}", "_batch_id", upto)
     lake.publish(*VIEW_CHANGES, "_batch_id", staged, [upto] if n else [])
     lake.commit(VIEW_CHANGES_LOG, seq, {"seq": seq, "view_position": upto, "rows": n})
     return n
@@ -632,10 +632,10 @@ def emit_new_lines(lake: Lake) -> DataFrame | None:
             .select(*POS_COLUMNS)
             .dropDuplicates(["order_detail_id"])
             .join(emitted, "order_detail_id", "left_anti")
-            .select(*POS_COLUMNS, F.lit(seq).cast("bigint").alias("_batch_id"))
-            .sortWithinPartitions("_batch_id", "order_ts_date")
+            .select(*POS_COLUMNS)
+            .sortWithinPartitions("order_ts_date")
         )
-        path, n, _ = lake.stage(new, *POS_LINES, label, "_batch_id")
+        path, n, _ = lake.stage_one(new, *POS_LINES, label, "_batch_id", seq)
         staged = {"seq": seq, "view_position": upto, "path": path, "rows": n}
         lake.mark_staged(*POS_LINES, label, staged)
     lake.publish(*POS_LINES, "_batch_id", staged["path"], [seq] if staged["rows"] else [])

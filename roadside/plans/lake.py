@@ -19,7 +19,7 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -156,6 +156,23 @@ class Lake:
         stats = obs.get
         return path, int(stats.get("n", 0)), set(stats.get("parts") or [])
 
+    def stage_one(
+        self, df: DataFrame, layer: str, table: str, batch: str, partition_col: str, value, *seen: Column
+    ) -> tuple[str, int, dict]:
+        """As ``stage`` for rows that all go to partition ``value``.  They are
+        written as they come: a write to several partitions sorts them first,
+        for which a task needs memory, and disk beyond that, for all its rows.
+
+        Returns (path, rows written, values of the aggregates ``seen``).
+        """
+        path = self.staging_path(layer, table, batch)
+        obs = Observation(f"stage_{uuid.uuid4().hex}")
+        df.drop(partition_col).observe(obs, F.count(F.lit(1)).alias("n"), *seen).write.mode("overwrite").option(
+            "compression", COMPRESSION
+        ).parquet(f"{path}/{partition_col}={_dir_value(value)}")
+        stats = obs.get
+        return path, int(stats.get("n") or 0), stats
+
     def publish(
         self,
         layer: str,

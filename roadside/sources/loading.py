@@ -21,13 +21,13 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadside.functions.joins import broadcast_small
 from roadside.plans.lake import Lake
-from roadside.session import COMPRESSION
+from roadside.session import tasks_sized_for
 from roadside.sources.raw import RAW_TABLES, read_source, source_path
 
 LOAD_LOG = "loads"
@@ -263,23 +263,17 @@ def load_tables(
             same_unit = reduce(and_, (src[c].eqNullSafe(units_df[c]) for c in unit_cols))
             src = src.join(units_df, same_unit, "left_semi")
         rows = align_by_name(src, target_schema)
-        obs = Observation(f"{job}_{table}_{load_id}")
-        seen = [F.count(F.lit(1)).alias("n")]
-        if "order_id" in rows.columns:
-            seen += [F.min("order_id").alias("first"), F.max("order_id").alias("last")]
-        rows = rows.observe(obs, *seen)
-        staged = lake.staging_path(layer, table, f"load-{load_id}")
-        rows = rows.withColumn(LOAD_COL, F.lit(load_id).cast("bigint"))
+        seen = []
         if "order_id" in rows.columns:
             # Sorted by order id, each file covers a narrow id range, so a
             # later delta join can skip old files by row-group statistics.
-            rows = rows.sortWithinPartitions(LOAD_COL, "order_id")
-        rows.write.mode("overwrite").option("compression", COMPRESSION).partitionBy(LOAD_COL).parquet(staged)
-        n = int(obs.get.get("n", 0))
+            rows = rows.sortWithinPartitions("order_id")
+            seen = [F.min("order_id").alias("first"), F.max("order_id").alias("last")]
+        staged, n, stats = lake.stage_one(rows, layer, table, f"load-{load_id}", LOAD_COL, load_id, *seen)
         lake.publish(layer, table, LOAD_COL, staged, [load_id] if n else [])
         info = {"rows": n, "units": [list(u) for u in new_units]}
         if "order_id" in rows.columns:
-            info["order_ids"] = [obs.get.get("first"), obs.get.get("last")]
+            info["order_ids"] = [stats.get("first"), stats.get("last")]
         if replace:
             years = {unit[1] for unit in new_units} if _is_yearly(table) else ()
             info["replaces"] = [_year_name(year) for year in years] or [WHOLE_TABLE]
@@ -288,7 +282,8 @@ def load_tables(
     # Tables load independently, so their jobs run side by side: small
     # dimension loads overlap the large fact-table loads.
     selection = list(selection)
-    with ThreadPoolExecutor(max_workers=max(1, min(PARALLEL_LOADS, len(selection)))) as pool:
+    workers = max(1, min(PARALLEL_LOADS, len(selection)))
+    with tasks_sized_for(spark), ThreadPoolExecutor(max_workers=workers) as pool:
         outcomes = list(pool.map(load_one, selection))
     results = [(table, n) for table, n, _ in outcomes]
     record_tables = {table: info for table, _, info in outcomes if info is not None}

@@ -69,3 +69,26 @@ def test_loads_note_their_order_ids(spark, data_root):
         new = loading.raw_table(lake, "order_header", 2, after)
         ends = tuple(new.agg(F.min("order_id"), F.max("order_id")).first())
         assert loading.loaded_order_ids(lake, "order_header", after, 2) == ends
+
+
+def test_one_partition_is_written_as_it_comes(spark, data_root):
+    """Sorting rows by a partition that they all share takes memory for nothing."""
+    lake = Lake.fresh(spark, "test-stage-one")
+    rows = spark.range(1000).select((-F.col("id")).alias("id"), F.lit(7).alias("part"))
+    path, n, seen = lake.stage_one(rows.coalesce(1), "harmonized", "t", "batch", "part", 7, F.max("id").alias("most"))
+    assert (n, seen["most"]) == (1000, 0)
+    stored = spark.read.parquet(path)
+    assert stored.where("part = 7").count() == 1000
+    assert stored.first()["id"] == 0
+
+
+def test_new_images_are_written_once(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    lake = Lake.fresh(spark, "test-images-once")
+    loading.load_raw_tables(lake, root)
+    jobs.orders_update(lake)
+    images = jobs.orders_changes_table(lake)
+    stored = lake.spark.read.option("recursiveFileLookup", "true").parquet(lake.staging_path(*jobs.ORDERS_CHANGES, ""))
+    assert images.count() == stored.count() == jobs.orders_table(lake).count()
+    assert images.where("_action = 'INSERT' AND NOT _is_update AND _batch_id = 1").count() == images.count()
+    _same_bag(images.select(*jobs.ORDERS_COLUMNS), jobs.orders_table(lake))
