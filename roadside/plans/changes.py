@@ -20,6 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadside.functions.joins import MAX_BROADCAST_ROWS
 from roadside.operators.pos import INPUT_COLUMNS, POS_COLUMNS, dimension_frames, flatten_orders
 from roadside.plans.lake import Lake
 from roadside.sources.loading import (
@@ -82,10 +83,11 @@ def _joined_by_order(header: DataFrame) -> DataFrame:
     return header.hint("merge")
 
 
-def _new_orders(lake: Lake, after: int, upto: int) -> DataFrame:
+def _new_orders(lake: Lake, after: int, upto: int, few: bool) -> DataFrame:
     """Rows that the view gained from load ``after`` to ``upto``, where these only
     added order lines and headers: one join of both tables, of whose rows
-    those count that have a new line or a new header."""
+    those count that have a new line or a new header.  With ``few`` of these, their
+    order ids are sent to every task, and only rows of these orders are shuffled."""
     frames = _snapshot(lake, upto)
     ranges = [loaded_order_ids(lake, table, after, upto) for table in FACT_TABLES]
     ends = None if None in ranges else [i for ids in ranges for i in ids if i is not None]
@@ -94,6 +96,10 @@ def _new_orders(lake: Lake, after: int, upto: int) -> DataFrame:
         # Loads are written sorted by order_id and ids grow over time, so this
         # skips old files.
         frames[table] = rows.where(F.col("order_id").between(min(ends), max(ends))) if ends else rows
+    if few:
+        ids = reduce(DataFrame.unionAll, [frames[t].where("_new").select("order_id") for t in FACT_TABLES]).distinct()
+        for table in FACT_TABLES:
+            frames[table] = frames[table].join(F.broadcast(ids), "order_id", "left_semi")
     frames["order_header"] = _joined_by_order(frames["order_header"])
     return flatten_orders(*[frames[t] for t in VIEW_INPUTS], dims=_dims(lake, frames, upto), marked="_new")
 
@@ -151,10 +157,10 @@ def view_delta(lake: Lake, after: int, upto: int) -> DataFrame | None:
         return None
     changed &= set(VIEW_INPUTS)
     counts, before = committed_row_counts(lake, upto), committed_row_counts(lake, after)
-    small = all(counts.get(t, 0) - before.get(t, 0) <= SMALL_LOAD for t in FACT_TABLES)
+    most = max(counts.get(t, 0) - before.get(t, 0) for t in FACT_TABLES)
     added_only = changed <= set(FACT_TABLES) and not any(replaced_since(lake, t, after, upto) for t in changed)
-    if added_only and not small:
-        return _new_orders(lake, after, upto).select("*", *inserts)
+    if added_only and most > SMALL_LOAD:
+        return _new_orders(lake, after, upto, most <= MAX_BROADCAST_ROWS).select("*", *inserts)
     old, new = _snapshot(lake, after), _snapshot(lake, upto)
     gained, lost = [], []
     for i, table in enumerate(VIEW_INPUTS):

@@ -59,6 +59,16 @@ def test_new_rows_leave_stored_ones_in_place(spark):
     assert again["replaces"] and again["merged"].count() == 2
 
 
+def test_few_new_orders_shuffle_only_their_rows(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    lake = Lake.fresh(spark, "test-few-orders")
+    loading.load_raw_tables(lake, root)
+    loading.load_next_year(lake, root, 2024)
+    few, many = (changes._new_orders(lake, 1, 2, few) for few in (True, False))
+    assert _plan(few).count("LeftSemi") == 2 and "LeftSemi" not in _plan(many)
+    _same_bag(few, many)
+
+
 def test_loads_note_their_order_ids(spark, data_root):
     """Refreshes then need no job to find which orders a load can concern."""
     root = f"{data_root}/sf0.001"
