@@ -63,6 +63,9 @@ PART = "_month"
 UNDATED = dt.date(1900, 1, 1)
 STAMP = "meta_updated_at"
 ORDER_KEYS = ["order_detail_id"]
+# Lines of an order share most of their columns, so they take less space, stored
+# and shuffled, next to each other.  Both ids grow over time.
+STORED_ORDER = ["order_id", *ORDER_KEYS]
 METRICS_KEYS = metrics.KEYS
 ORDERS_COLUMNS = POS_COLUMNS + [STAMP]
 METRICS_TABLE_COLUMNS = metrics.METRICS_COLUMNS + [STAMP]
@@ -236,12 +239,12 @@ def _upsert(lake: Lake, as_of) -> dict | None:
         target = lake.table(*ORDERS)
         plan = plan_upsert(target, source, ORDER_KEYS, PART, STAMP, stamp, batch,
                            source_is_distinct=True, withdrawn=withdrawn)
-        if plan["replaces"]:
-            merged = _by_month(plan["merged"], ORDER_KEYS)
-        else:
+        if plan["in_place"]:
             # Stored rows are in order already, and go back without a shuffle.
-            merged = plan["kept"].unionByName(plan["written"].repartitionByRange(PART, *ORDER_KEYS))
-            merged = merged.sortWithinPartitions(PART, *ORDER_KEYS)
+            merged = plan["kept"].unionByName(plan["written"].repartitionByRange(PART, *STORED_ORDER))
+            merged = merged.sortWithinPartitions(PART, *STORED_ORDER)
+        else:
+            merged = _by_month(plan["merged"], STORED_ORDER)
         with ThreadPoolExecutor(max_workers=2) as pool:
             write = pool.submit(lake.stage, merged, *ORDERS, f"batch-{batch}/merged", PART)
             if plan["replaces"] or seen.get("other"):

@@ -6,6 +6,8 @@ by key.  Keys compare with plain
 equality, so a NULL key never matches and is always inserted.  Only the
 partitions that hold a source row, or a target row a source row replaces,
 are rewritten; the rest of the table is not read beyond its key column.
+Stored rows are wide, so which of them are replaced is found by key alone, and
+they are only shuffled where too many are for their keys to reach every task.
 """
 
 from __future__ import annotations
@@ -14,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from roadside.functions.joins import MAX_BROADCAST_ROWS
 from roadside.functions.text import timestamp_literal
+from roadside.session import written_once
 
 
 class DuplicateSourceKeyError(ValueError):
@@ -66,8 +70,9 @@ def plan_upsert(
     once; pass ``source_is_distinct`` when they are already removed).
     ``withdrawn`` has keys, none of them in ``source``, whose rows go.  Returns the merged rows
     of the touched partitions, also apart as ``kept`` and ``written`` ones, the
-    change images, the touched partition values and whether stored rows are
-    replaced.  Where none is, the kept rows and the images need no join.
+    change images, the touched partition values, whether stored rows are
+    replaced and whether the kept ones come ``in_place``, as they are stored.
+    Where none is replaced, the kept rows and the images need no join.
     """
     if not source_is_distinct:
         source = source.distinct()
@@ -91,11 +96,11 @@ def plan_upsert(
         # statistics skip everything outside the source's key range.
         lo, hi = profile["range"]
         scan = target.where(F.col(keys[0]).between(lo, hi)) if lo is not None else target.limit(0)
-    old = scan.join(src_keys, keys, "left_semi").persist()
-    old_parts = {r[0] for r in old.select(partition_col).distinct().collect()}
-    touched = sorted(profile["partitions"] | old_parts)
+    found = scan.select(*keys, partition_col).join(src_keys, keys, "left_semi").persist()
+    replaced = {r[0]: r[1] for r in found.groupBy(partition_col).count().collect()}
+    touched = sorted(profile["partitions"] | set(replaced))
     kept = target.where(F.col(partition_col).isin(touched))
-    if not old_parts:
+    if not replaced:
         images = stamped.select(
             "*",
             F.lit("INSERT").alias("_action"),
@@ -103,10 +108,17 @@ def plan_upsert(
             F.lit(batch_id).cast("bigint").alias("_batch_id"),
         )
         return {"merged": kept.unionByName(stamped), "kept": kept, "written": stamped, "images": images,
-                "touched": touched, "old": old, "replaces": False}
-    kept = kept.join(src_keys, keys, "left_anti")
+                "touched": touched, "old": found, "replaces": False, "in_place": True}
+    matched = found.select(*keys).distinct().withColumn("_matched", F.lit(True))
+    in_place = sum(replaced.values()) <= MAX_BROADCAST_ROWS
+    if in_place:
+        matched = F.broadcast(matched)
+    marked = kept.join(matched, keys, "left")
+    if not in_place:
+        marked = written_once(marked, "replaced-rows")
+    kept = marked.where("_matched IS NULL").select(*target.columns)
+    old = marked.where("_matched").select(*target.columns)
     merged = kept.unionByName(stamped)
-    matched = old.select(*keys).withColumn("_matched", F.lit(True))
     inserts = stamped.join(matched, keys, "left").select(
         *stamped.columns,
         F.lit("INSERT").alias("_action"),
@@ -122,4 +134,4 @@ def plan_upsert(
         "_batch_id", F.lit(batch_id).cast("bigint")
     )
     return {"merged": merged, "kept": kept, "written": stamped, "images": images,
-            "touched": touched, "old": old, "replaces": True}
+            "touched": touched, "old": found, "replaces": True, "in_place": in_place}

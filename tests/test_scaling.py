@@ -1,13 +1,14 @@
 """Refreshes and reports keep their tasks small and their steps few when tables grow."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from roadside import session
 from roadside.operators import pos
-from roadside.plans import changes, jobs, reports
+from roadside.plans import changes, jobs, reports, upsert
 from roadside.plans.lake import Lake
 from roadside.plans.upsert import plan_upsert
 from roadside.sources import loading
@@ -59,6 +60,40 @@ def test_new_rows_leave_stored_ones_in_place(spark):
     assert again["replaces"] and again["merged"].count() == 2
 
 
+def test_replaced_rows_are_found_by_key_alone(spark):
+    """Stored rows are wide: shuffling them to find replaced ones costs more than
+    the rest of a refresh."""
+    day, stamp = dt.date(2024, 1, 1), dt.datetime(2024, 1, 2)
+    target = spark.createDataFrame([(1, "a", stamp, day), (2, "b", stamp, day)], "k int, v string, stamp timestamp_ntz, m date")
+    new = spark.createDataFrame([(2, "c", day), (3, "d", day)], "k int, v string, m date")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_upsert(target, new, ["k"], "m", "stamp", stamp, 1, source_is_distinct=True)
+        assert plan["old"].columns == ["k", "m"]
+        assert re.search(r"BroadcastHashJoin .*LeftOuter", _plan(plan["merged"]))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert {(r["k"], r["v"]) for r in plan["merged"].collect()} == {(1, "a"), (2, "c"), (3, "d")}
+
+
+@pytest.mark.parametrize("most", [0, 10**6])
+def test_many_and_few_replaced_rows_merge_alike(spark, monkeypatch, most):
+    monkeypatch.setattr(upsert, "MAX_BROADCAST_ROWS", most)
+    days, stamp = [dt.date(2024, 1, 1), dt.date(2024, 2, 1)], dt.datetime(2024, 1, 2)
+    old = [(1, "a", stamp, days[0]), (2, "b", stamp, days[0]), (None, "n", stamp, days[0]), (4, "x", stamp, days[1])]
+    target = spark.createDataFrame(old, "k int, v string, stamp timestamp_ntz, m date")
+    new = spark.createDataFrame([(2, "c", days[1]), (None, "o", days[0])], "k int, v string, m date")
+    gone = spark.createDataFrame([(1,)], "k int")
+    plan = plan_upsert(target, new, ["k"], "m", "stamp", stamp, 1, withdrawn=gone)
+    assert plan["in_place"] == (most > 0)
+    merged = {(r["k"], r["v"], r["m"]) for r in plan["merged"].collect()}
+    assert merged == {(2, "c", days[1]), (None, "n", days[0]), (None, "o", days[0]), (4, "x", days[1])}
+    images = {(r["k"], r["v"], r["_action"], r["_is_update"]) for r in plan["images"].collect()}
+    assert images == {
+        (2, "c", "INSERT", True), (None, "o", "INSERT", False), (2, "b", "DELETE", True), (1, "a", "DELETE", False),
+    }
+
+
 def test_few_new_orders_shuffle_only_their_rows(spark, data_root):
     root = f"{data_root}/sf0.001"
     lake = Lake.fresh(spark, "test-few-orders")
