@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadside.functions.joins import MAX_BROADCAST_ROWS
+from roadside.functions.keysets import KeySet
 from roadside.operators.pos import INPUT_COLUMNS, POS_COLUMNS, dimension_frames, flatten_orders
 from roadside.plans.lake import Lake
 from roadside.sources.loading import (
@@ -86,8 +87,9 @@ def _joined_by_order(header: DataFrame) -> DataFrame:
 def _new_orders(lake: Lake, after: int, upto: int, few: bool) -> DataFrame:
     """Rows that the view gained from load ``after`` to ``upto``, where these only
     added order lines and headers: one join of both tables, of whose rows
-    those count that have a new line or a new header.  With ``few`` of these, their
-    order ids are sent to every task, and only rows of these orders are shuffled."""
+    those count that have a new line or a new header.  The order ids of these are
+    sent to every task, as they are with ``few`` of them, and only rows of these
+    orders are shuffled."""
     frames = _snapshot(lake, upto)
     ranges = [loaded_order_ids(lake, table, after, upto) for table in FACT_TABLES]
     ends = None if None in ranges else [i for ids in ranges for i in ids if i is not None]
@@ -96,10 +98,13 @@ def _new_orders(lake: Lake, after: int, upto: int, few: bool) -> DataFrame:
         # Loads are written sorted by order_id and ids grow over time, so this
         # skips old files.
         frames[table] = rows.where(F.col("order_id").between(min(ends), max(ends))) if ends else rows
+    ids = reduce(DataFrame.unionAll, [frames[t].where("_new").select("order_id") for t in FACT_TABLES])
     if few:
-        ids = reduce(DataFrame.unionAll, [frames[t].where("_new").select("order_id") for t in FACT_TABLES]).distinct()
         for table in FACT_TABLES:
-            frames[table] = frames[table].join(F.broadcast(ids), "order_id", "left_semi")
+            frames[table] = frames[table].join(F.broadcast(ids.distinct()), "order_id", "left_semi")
+    elif (concerned := KeySet(ids, ["order_id"], MAX_BROADCAST_ROWS)).is_small:
+        for table in FACT_TABLES:
+            frames[table] = concerned.mark(frames[table], "_concerned").where("_new OR _concerned")
     frames["order_header"] = _joined_by_order(frames["order_header"])
     return flatten_orders(*[frames[t] for t in VIEW_INPUTS], dims=_dims(lake, frames, upto), marked="_new")
 
@@ -138,6 +143,46 @@ def _term(
     return flatten_orders(*[frames[t] for t in VIEW_INPUTS], dims=_dims(lake, frames, upto))
 
 
+def _redescribed_orders(lake: Lake, after: int, upto: int, changed: set[str]) -> DataFrame:
+    """Rows that the view gained and lost from load ``after`` to ``upto``, where
+    only the dimensions in ``changed`` did.
+
+    Order lines and headers are joined once, and each line that refers to a
+    changed row is looked up in both versions of the dimensions.  A line keeps its
+    order, so its two versions meet where the join left them.
+    """
+    old, new = _snapshot(lake, after), _snapshot(lake, upto)
+    before, now = committed_row_counts(lake, after), committed_row_counts(lake, upto)
+
+    def sent_if_few(rows: DataFrame, table: str) -> DataFrame:
+        n = now.get(table, 0) + (before.get(table, 0) if table in changed else 0)
+        return F.broadcast(rows) if n <= MAX_BROADCAST_ROWS else rows
+
+    frames = {t: new[t].withColumn("_changed", F.lit(False)) for t in FACT_TABLES}
+    for table in changed:
+        versions = raw_changes(lake, table, after, upto, INPUT_COLUMNS[table])
+        rows = reduce(DataFrame.unionAll, [df for df in versions if df is not None])
+        *between, (key, referring) = _PATHS[table]
+        for through, table in between:
+            rows = old[table].unionAll(new[table]).join(rows.select(through), through, "left_semi")
+        ids = sent_if_few(rows.select(key).dropna().distinct().withColumn("_refers", F.lit(True)), table)
+        frames[referring] = frames[referring].join(ids, key, "left").withColumn(
+            "_changed", F.col("_changed") | F.coalesce("_refers", F.lit(False))
+        ).drop("_refers")
+    frames["order_header"] = _joined_by_order(frames["order_header"])
+    versions = [dimension_frames(*[f[t] for t in VIEW_INPUTS[2:]], max_broadcast_rows=None) for f in (old, new)]
+    dims = []
+    for table, was, is_now in zip(VIEW_INPUTS[2:], *versions):
+        if table in changed:
+            is_now = was.withColumn("_now", F.lit(False)).unionAll(is_now.withColumn("_now", F.lit(True)))
+        dims.append(sent_if_few(is_now, table))
+    rows = flatten_orders(
+        *[frames.get(t, new[t]) for t in VIEW_INPUTS], dims=tuple(dims), marked="_changed", version="_now"
+    )
+    signed = rows.withColumn("_n", F.when(F.col("_now"), 1).otherwise(-1))
+    return _remaining(signed, "order_id", "order_detail_id")
+
+
 def view_delta(lake: Lake, after: int, upto: int) -> DataFrame | None:
     """Rows the view gained and lost from load ``after`` to load ``upto`` (a
     bag), as INSERT and DELETE in ``_action``; None when no input changed.
@@ -161,6 +206,8 @@ def view_delta(lake: Lake, after: int, upto: int) -> DataFrame | None:
     added_only = changed <= set(FACT_TABLES) and not any(replaced_since(lake, t, after, upto) for t in changed)
     if added_only and most > SMALL_LOAD:
         return _new_orders(lake, after, upto, most <= MAX_BROADCAST_ROWS).select("*", *inserts)
+    if not changed & set(FACT_TABLES):
+        return _redescribed_orders(lake, after, upto, changed)
     old, new = _snapshot(lake, after), _snapshot(lake, upto)
     gained, lost = [], []
     for i, table in enumerate(VIEW_INPUTS):
@@ -187,8 +234,13 @@ def _net_changes(gained: DataFrame, lost: DataFrame) -> DataFrame:
     by the view's columns.
     """
     signed = gained.withColumn("_n", F.lit(1)).unionAll(lost.withColumn("_n", F.lit(-1)))
-    net = signed.repartition("order_detail_id").groupBy(*POS_COLUMNS).agg(F.sum("_n").alias("_n")).where("_n <> 0")
-    line = Window.partitionBy("order_detail_id")
+    return _remaining(signed.repartition("order_detail_id"), "order_detail_id")
+
+
+def _remaining(signed: DataFrame, *line_keys: str) -> DataFrame:
+    """What is left of rows that count ``_n`` times.  ``line_keys`` tell lines apart."""
+    net = signed.groupBy(*POS_COLUMNS).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+    line = Window.partitionBy(*line_keys)
     both = F.col("order_detail_id").isNotNull() & (F.max("_n").over(line) > 0) & (F.min("_n").over(line) < 0)
     return net.withColumn("_is_update", both).select(
         *POS_COLUMNS,

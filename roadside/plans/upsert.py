@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from roadside.functions.joins import MAX_BROADCAST_ROWS
+from roadside.functions.keysets import KeySet
 from roadside.functions.text import timestamp_literal
 from roadside.session import written_once
 
@@ -25,28 +26,18 @@ class DuplicateSourceKeyError(ValueError):
     """Two different source rows share a non-NULL key."""
 
 
-def _all_keys_present(keys: list[str]):
-    cond = None
-    for k in keys:
-        c = F.col(k).isNotNull()
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def source_profile(source: DataFrame, keys: list[str], partition_col: str) -> dict:
-    """Whether a non-NULL key repeats in the (distinct) source rows, the key
-    range of a single numeric key, and the partition values present.
-    Partition values are few (months), so collecting them is bounded.
-
-    Only keys are shuffled: in one pass, each would carry a set of partitions."""
-    present = _all_keys_present(keys)
-    aggs = [F.count(F.when(present, 1)).alias("keyed_rows"), F.collect_set(partition_col).alias("partitions")]
+    """How many source rows have a key, the key range of a single numeric key,
+    and the partition values present.  Partition values are few (months), so
+    collecting them is bounded."""
+    present = F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    aggs = [F.count_if(present).alias("keyed_rows"), F.collect_set(partition_col).alias("partitions")]
     numeric = len(keys) == 1 and isinstance(source.schema[keys[0]].dataType, NumericType)
     if numeric:
         aggs += [F.min(keys[0]).alias("lo"), F.max(keys[0]).alias("hi")]
     row = source.agg(*aggs).first()
     return {
-        "duplicates": row["keyed_rows"] != source.where(present).select(*keys).distinct().count(),
+        "keyed_rows": row["keyed_rows"],
         "partitions": set(row["partitions"]),
         "range": (row["lo"], row["hi"]) if numeric else None,
     }
@@ -77,15 +68,16 @@ def plan_upsert(
     if not source_is_distinct:
         source = source.distinct()
     profile = source_profile(source, keys, partition_col)
-    if profile["duplicates"]:
+    new = KeySet(source, keys, MAX_BROADCAST_ROWS)
+    if new.count != profile["keyed_rows"]:
         raise DuplicateSourceKeyError(f"different source rows share a key {keys}")
     stamped = source.withColumn(stamp_col, timestamp_literal(as_of)).select(
         *target.columns
     )
-    src_keys = stamped.where(_all_keys_present(keys)).select(*keys).distinct()
+    wanted = new
     if withdrawn is not None:
         withdrawn = withdrawn.select(*keys)
-        src_keys = src_keys.unionByName(withdrawn)
+        wanted = KeySet(source.select(*keys).unionByName(withdrawn), keys, MAX_BROADCAST_ROWS)
         if profile["range"] is not None:
             ends = [*profile["range"], *withdrawn.agg(F.min(keys[0]), F.max(keys[0])).first()]
             ends = [end for end in ends if end is not None]
@@ -96,11 +88,11 @@ def plan_upsert(
         # statistics skip everything outside the source's key range.
         lo, hi = profile["range"]
         scan = target.where(F.col(keys[0]).between(lo, hi)) if lo is not None else target.limit(0)
-    found = scan.select(*keys, partition_col).join(src_keys, keys, "left_semi").persist()
-    replaced = {r[0]: r[1] for r in found.groupBy(partition_col).count().collect()}
-    touched = sorted(profile["partitions"] | set(replaced))
+    found = wanted.mark(scan.select(*keys, partition_col), "_found").where("_found").drop("_found").persist()
+    stored_in = {r[0] for r in found.groupBy(partition_col).count().collect()}
+    touched = sorted(profile["partitions"] | stored_in)
     kept = target.where(F.col(partition_col).isin(touched))
-    if not replaced:
+    if not stored_in:
         images = stamped.select(
             "*",
             F.lit("INSERT").alias("_action"),
@@ -109,29 +101,19 @@ def plan_upsert(
         )
         return {"merged": kept.unionByName(stamped), "kept": kept, "written": stamped, "images": images,
                 "touched": touched, "old": found, "replaces": False, "in_place": True}
-    matched = found.select(*keys).distinct().withColumn("_matched", F.lit(True))
-    in_place = sum(replaced.values()) <= MAX_BROADCAST_ROWS
-    if in_place:
-        matched = F.broadcast(matched)
-    marked = kept.join(matched, keys, "left")
-    if not in_place:
+    replaced = KeySet(found, keys, MAX_BROADCAST_ROWS)
+    marked = replaced.mark(kept, "_matched")
+    if not replaced.is_small:
         marked = written_once(marked, "replaced-rows")
-    kept = marked.where("_matched IS NULL").select(*target.columns)
+    kept = marked.where("NOT _matched").select(*target.columns)
     old = marked.where("_matched").select(*target.columns)
     merged = kept.unionByName(stamped)
-    inserts = stamped.join(matched, keys, "left").select(
-        *stamped.columns,
-        F.lit("INSERT").alias("_action"),
-        F.coalesce(F.col("_matched"), F.lit(False)).alias("_is_update"),
-    )
+    inserts = replaced.mark(stamped, "_is_update").withColumn("_action", F.lit("INSERT"))
     deletes = old.withColumn("_action", F.lit("DELETE")).withColumn("_is_update", F.lit(True))
     if withdrawn is not None:
-        gone = withdrawn.withColumn("_gone", F.lit(True))
-        deletes = (
-            deletes.join(gone, keys, "left").withColumn("_is_update", F.col("_gone").isNull()).drop("_gone")
-        )
+        deletes = new.mark(deletes.drop("_is_update"), "_is_update")
     images = inserts.unionByName(deletes).withColumn(
         "_batch_id", F.lit(batch_id).cast("bigint")
     )
     return {"merged": merged, "kept": kept, "written": stamped, "images": images,
-            "touched": touched, "old": found, "replaces": True, "in_place": in_place}
+            "touched": touched, "old": found, "replaces": True, "in_place": replaced.is_small}

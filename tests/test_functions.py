@@ -3,8 +3,10 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from roadside.functions.keysets import KeySet
 from roadside.functions import text, units
 
 
@@ -120,3 +122,20 @@ def test_recommended_session_settings_apply(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("max_rows", [100, 1])
+def test_key_sets_hold_exactly_their_keys(spark, max_rows):
+    """Packed or not, whatever the size and sign of the keys."""
+    rows = spark.createDataFrame([(k,) for k in (-5000, -1, 0, 63, 63, 64, 1023, None)], "k bigint")
+    asked = [-5000, -4999, -1, 0, 1, 63, 64, 1023, 1024, 9_000_000_001, None]
+    keys = KeySet(rows, ["k"], max_rows)
+    assert (keys.count, keys.packed) == (6, max_rows > 1)
+    found = keys.mark(spark.createDataFrame([(k,) for k in asked], "k bigint"), "found")
+    assert {r["k"] for r in found.where("found").collect()} == {-5000, -1, 0, 63, 64, 1023}
+    assert found.count() == len(asked)
+
+
+def test_many_neighbouring_keys_take_few_rows(spark):
+    keys = KeySet(spark.range(50_000), ["id"], 1000)
+    assert keys.is_small and keys.count == 50_000 and keys.members.count() == 49

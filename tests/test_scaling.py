@@ -12,6 +12,7 @@ from roadside.plans import changes, jobs, reports, upsert
 from roadside.plans.lake import Lake
 from roadside.plans.upsert import plan_upsert
 from roadside.sources import loading
+from roadside.sources.raw import Sources
 
 
 def _same_bag(a, b):
@@ -163,3 +164,27 @@ def test_gained_and_lost_lines_are_shuffled_once(spark):
         ("1", "new", "INSERT", True, 1), ("1", "old", "DELETE", True, 1),
         ("3", "more", "INSERT", False, 2), ("4", "gone", "DELETE", False, 1),
     }
+
+
+def test_corrected_dimensions_shuffle_only_lines_and_headers(spark, data_root):
+    """The wide rows before and after a correction meet without a shuffle."""
+    root = f"{data_root}/sf0.001"
+    lake = Lake.fresh(spark, "test-redescribed")
+    loading.load_raw_tables(lake, root)
+    before = changes.view_rows(lake, 1)
+    menu = Sources(spark, root).menu
+    menu.withColumn("menu_item_name", F.when(F.col("menu_item_id") % 2 == 0, "new").otherwise(F.col("menu_item_name"))).write.parquet(
+        f"{lake.root}/corrected/menu.parquet"
+    )
+    loading.replace_dimensions(lake, f"{lake.root}/corrected", ["menu"])
+    delta = changes.view_delta(lake, 1, 2)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#", _plan(changes.view_delta(lake, 1, 2)))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert shuffles.count("order_id") == 2 and "order_detail_id" not in shuffles
+    after = changes.view_rows(lake, 2)
+    assert delta.count() > 0 and delta.where("NOT _is_update").isEmpty()
+    for action, rows, others in (("INSERT", after, before), ("DELETE", before, after)):
+        _same_bag(delta.where(F.col("_action") == action).select(*pos.POS_COLUMNS), rows.exceptAll(others))
